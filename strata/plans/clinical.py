@@ -33,7 +33,7 @@ from strata.operators.clean import (
 )
 from strata.operators.profile import distinct_values, null_profile
 from strata.operators.ranking import roc_auc, roc_curve
-from strata.session import materialize, output_path
+from strata.session import lake_path, materialize
 from strata.sources.sinks import write_layer, write_report_rows
 from strata.sources.tables import read_table
 
@@ -266,7 +266,7 @@ def cleanse_clinical(spark: SparkSession, root: str, target: str | None = None)
     profile and class balance of the result, and a run summary. Returns the
     published table.
     """
-    target = target or output_path(spark, "cleanse", "clinical")
+    target = target or lake_path(spark, root, "cleanse", "clinical")
     raw = read_biopsy(spark, root)
     out, report = cleanse_labelled(raw)
     ordered = [c for c in out.columns]

@@ -39,7 +39,7 @@ from strata.operators.models import assign_clusters, fit_kmeans, kmeans_inertia,
 from strata.operators.profile import duplicate_row_count, null_profile, range_violations, schema_rows
 from strata.operators.quantiles import approx_quantiles, exact_quantiles
 from strata.operators.reshape import unpivot_features
-from strata.session import materialize, output_path
+from strata.session import lake_path, materialize
 from strata.sources.sinks import append_run_summary, write_json_document, write_layer, write_report_rows
 from strata.sources.tables import read_merged, read_table, table_path
 
@@ -186,7 +186,7 @@ def validate_cohort_parquet(spark: SparkSession, root: str, target: str | None =
     violations, exact repeats and NULLs, saves a schema snapshot and a run
     summary beside the other reports.
     """
-    target = target or output_path(spark, "validate", "cohort")
+    target = target or lake_path(spark, root, "validate", "cohort")
     df = read_merged(spark, table_path(root, TABLE))
     checks, conformed = validate_cohort(df)
     checks = checks.cache()
@@ -220,7 +220,7 @@ def cleanse_wide(df: DataFrame, job: str = JOB_CLEANSE, ts: str | None = None, r
 
 def cleanse_cohort(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Cleanse the cohort table and publish it partitioned by molecular subtype."""
-    target = target or output_path(spark, "cleanse", "cohort")
+    target = target or lake_path(spark, root, "cleanse", "cohort")
     out, report = cleanse_wide(read_cohort(spark, root))
     cols = out.columns
     write_layer(out, target + "/table", partition_by=SUBTYPE)
@@ -340,7 +340,7 @@ def meta_columns(df: DataFrame) -> list[str]:
 
 def curate_cohort_anomalies(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Curated anomaly table: samples whose 5-component norm is in the top 1%."""
-    target = target or output_path(spark, "curated", "cohort_anomalies")
+    target = target or lake_path(spark, root, "curated", "cohort_anomalies")
     df = curated_input(spark, root)
     meta = meta_columns(df)
     sc = anomaly_scores(df, meta)
@@ -363,7 +363,7 @@ def segments(df: DataFrame, keys: list[str], k: int = 3, seed: int = 42):
 
 def curate_cohort_clusters(spark: SparkSession, root: str, target: str | None = None, k: int = 3) -> DataFrame:
     """Curated segment table: two PCA scores and a k-means cluster per sample."""
-    target = target or output_path(spark, "curated", "cohort_clusters")
+    target = target or lake_path(spark, root, "curated", "cohort_clusters")
     df = curated_input(spark, root)
     meta = meta_columns(df)
     out, _, _ = segments(df, meta, k)

@@ -8,6 +8,8 @@ a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,17 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([lake_root(spark), *parts])
 
 
+def lake_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """Default output folder for a job reading lake folder ``source``.
+
+    Outputs of different sources are kept apart by a short digest of the
+    source path, so one session can process several inputs.
+    """
+    tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:10]
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", source.rstrip("/").split("/")[-1]) or "root"
+    return output_path(spark, f"{name}-{tag}", *parts)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path for an intermediate table written to cut lineage."""
     return f"{checkpoint_dir(spark)}/scratch/{name}-{uuid.uuid4().hex[:12]}"

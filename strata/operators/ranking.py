@@ -47,6 +47,9 @@ def cumulative_counts(
     ``cum_c`` for each.
     """
     keys = list(keys)
+    if not keys:
+        out = cumulative_counts(df.withColumn("__all", F.lit(0)), ["__all"], value, counts, descending, buckets)
+        return out.drop("__all")
     per_value = df.groupBy(*keys, value).agg(*[F.sum(c).alias(c) for c in counts])
     fracs = [i / buckets for i in range(1, buckets)]
     cuts = per_value.groupBy(*keys).agg(
@@ -91,6 +94,8 @@ def roc_auc(df: DataFrame, keys: Sequence[str], label: Column, score: str = "sco
     each distinct score. NULL when either class is absent.
     """
     keys = list(keys)
+    if not keys:
+        return roc_auc(df.withColumn("__all", F.lit(0)), ["__all"], label, score).drop("__all")
     lc = _label_counts(df, keys, label, score)
     cum = cumulative_counts(lc, keys, "score", ["pos", "neg"])
     contrib = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.lit(0.5) * F.col("neg"))
@@ -111,6 +116,8 @@ def roc_curve(df: DataFrame, label: Column, score: str = "score", keys: Sequence
     threshold. Collinear points are kept. The origin row has a NULL threshold.
     """
     keys = list(keys)
+    if not keys:
+        return roc_curve(df.withColumn("__all", F.lit(0)), label, score, ["__all"]).drop("__all")
     lc = _label_counts(df, keys, label, score)
     cum = cumulative_counts(lc, keys, "score", ["pos", "neg"], descending=True)
     tot = lc.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))

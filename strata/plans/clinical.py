@@ -292,3 +292,226 @@ def cleansed_biopsy(spark: SparkSession, root: str) -> DataFrame:
     """
     out, _ = cleanse_labelled(read_biopsy(spark, root))
     return materialize(out, "cleansed-biopsy")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw table (a view named biopsy_measures) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+
+def _nan_free(cols) -> str:
+    return ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in cols)
+
+
+_FEATURE_LIST = ", ".join(FEATURES)
+_POSITIONS = "SELECT * FROM (VALUES " + ", ".join(f"('{f}', {i})" for i, f in enumerate(FEATURES)) + ") t(feature, position)"
+_LABELLED_LONG = f"""
+lab AS (
+  SELECT id,
+         CASE WHEN upper(trim(diagnosis)) IN ('M', 'B') THEN upper(trim(diagnosis)) END AS diagnosis,
+         {_nan_free(FEATURES)}
+  FROM biopsy_measures
+),
+long AS (
+  SELECT diagnosis, feature, value
+  FROM (UNPIVOT (SELECT diagnosis, {_FEATURE_LIST} FROM lab WHERE diagnosis IS NOT NULL)
+        ON {_FEATURE_LIST} INTO NAME feature VALUE value)
+),
+pos AS ({_POSITIONS}),
+classes AS (SELECT DISTINCT diagnosis FROM lab WHERE diagnosis IS NOT NULL)
+"""
+
+FISHER_RATIO_RANKING_SQL = f"""
+WITH {_LABELLED_LONG},
+st AS (
+  SELECT feature,
+         count(value) FILTER (WHERE diagnosis = 'M') AS n_m, count(value) FILTER (WHERE diagnosis = 'B') AS n_b,
+         avg(value) FILTER (WHERE diagnosis = 'M') AS m_m, avg(value) FILTER (WHERE diagnosis = 'B') AS m_b,
+         var_samp(value) FILTER (WHERE diagnosis = 'M') AS v_m, var_samp(value) FILTER (WHERE diagnosis = 'B') AS v_b
+  FROM long GROUP BY feature
+),
+r AS (
+  SELECT pos.feature, pos.position,
+         CASE WHEN n_m >= 2 AND n_b >= 2 THEN power(m_m - m_b, 2) / (v_m + v_b + 1e-9) END AS fisher_ratio
+  FROM pos LEFT JOIN st USING (feature)
+)
+SELECT feature, fisher_ratio,
+       CAST(row_number() OVER (ORDER BY fisher_ratio DESC NULLS LAST, position) AS INTEGER) AS rank
+FROM r
+"""
+
+CLASS_FEATURE_SUMMARY_SQL = f"""
+WITH {_LABELLED_LONG},
+grid AS (SELECT classes.diagnosis, pos.feature FROM classes CROSS JOIN pos)
+SELECT g.diagnosis, g.feature, CAST(count(l.value) AS BIGINT) AS "values",
+       avg(l.value) AS mean, stddev_samp(l.value) AS std, min(l.value) AS min,
+       quantile_cont(l.value, 0.25) AS q1, quantile_cont(l.value, 0.5) AS median,
+       quantile_cont(l.value, 0.75) AS q3, max(l.value) AS max
+FROM grid g LEFT JOIN long l ON g.diagnosis = l.diagnosis AND g.feature = l.feature
+GROUP BY g.diagnosis, g.feature
+"""
+
+CLASS_FEATURE_BOX_SQL = f"""
+WITH {_LABELLED_LONG},
+q AS (
+  SELECT diagnosis, feature, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+         quantile_cont(value, 0.75) AS q3
+  FROM long GROUP BY diagnosis, feature
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q),
+w AS (
+  SELECT f.diagnosis, f.feature, any_value(f.q1) AS q1, any_value(f.median) AS median, any_value(f.q3) AS q3,
+         min(l.value) FILTER (WHERE l.value >= f.lf) AS lower_whisker,
+         max(l.value) FILTER (WHERE l.value <= f.uf) AS upper_whisker
+  FROM f JOIN long l ON f.diagnosis = l.diagnosis AND f.feature = l.feature
+  GROUP BY f.diagnosis, f.feature
+)
+SELECT w.diagnosis, w.feature, w.q1, w.median, w.q3, w.lower_whisker, w.upper_whisker,
+       CAST(count(l.value) FILTER (WHERE l.value < w.lower_whisker OR l.value > w.upper_whisker) AS BIGINT) AS outliers
+FROM w JOIN long l ON w.diagnosis = l.diagnosis AND w.feature = l.feature
+GROUP BY ALL
+"""
+
+CLASS_KERNEL_DENSITY_SQL = f"""
+WITH {_LABELLED_LONG},
+span AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM long GROUP BY feature),
+bw AS (
+  SELECT diagnosis, feature, count(value) AS n, stddev_samp(value) AS s
+  FROM long GROUP BY diagnosis, feature HAVING count(value) >= 2 AND stddev_samp(value) > 0
+),
+grid AS (
+  SELECT b.diagnosis, b.feature, b.n, 1.06 * b.s * power(b.n, -0.2) AS h, k.point_index,
+         s.lo + k.point_index * (s.hi - s.lo) / 99.0 AS x
+  FROM bw b JOIN span s USING (feature) CROSS JOIN range(0, 100) k(point_index)
+)
+SELECT g.diagnosis, g.feature, CAST(g.point_index AS INTEGER) AS point_index, g.x,
+       sum(exp(-0.5 * power((g.x - l.value) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM grid g JOIN long l ON g.diagnosis = l.diagnosis AND g.feature = l.feature
+GROUP BY g.diagnosis, g.feature, g.point_index, g.x, g.n, g.h
+"""
+
+CLASS_SCATTER_POINTS_SQL = f"""
+WITH {_LABELLED_LONG}
+SELECT id, diagnosis, radius_mean AS x, texture_mean AS y
+FROM lab WHERE diagnosis IS NOT NULL AND radius_mean IS NOT NULL AND texture_mean IS NOT NULL
+"""
+
+STANDARDIZED_CLASS_MEANS_SQL = f"""
+WITH {_LABELLED_LONG},
+g AS (SELECT feature, avg(value) AS mu, stddev_pop(value) AS sigma FROM long GROUP BY feature),
+c AS (SELECT diagnosis, feature, avg(value) AS m, count(value) AS n FROM long GROUP BY diagnosis, feature),
+grid AS (SELECT classes.diagnosis, pos.feature FROM classes CROSS JOIN pos)
+SELECT grid.diagnosis, grid.feature,
+       CASE WHEN c.n > 0 AND g.sigma > 0 THEN (c.m - g.mu) / g.sigma END AS mean_scaled_value
+FROM grid LEFT JOIN c ON grid.diagnosis = c.diagnosis AND grid.feature = c.feature
+LEFT JOIN g ON grid.feature = g.feature
+"""
+
+FEATURE_AUC_SQL = f"""
+WITH {_LABELLED_LONG},
+cnt AS (
+  SELECT feature, count(*) FILTER (WHERE diagnosis = 'M') AS positives,
+         count(*) FILTER (WHERE diagnosis = 'B') AS negatives
+  FROM long GROUP BY feature
+),
+u AS (
+  SELECT p.feature,
+         sum(CASE WHEN p.value > n.value THEN 1.0 WHEN p.value = n.value THEN 0.5 ELSE 0.0 END) AS u
+  FROM long p JOIN long n ON p.feature = n.feature AND p.diagnosis = 'M' AND n.diagnosis = 'B'
+  GROUP BY p.feature
+)
+SELECT cnt.feature,
+       CASE WHEN positives > 0 AND negatives > 0 THEN u.u / (positives * negatives) END AS auc,
+       CAST(positives AS BIGINT) AS positives, CAST(negatives AS BIGINT) AS negatives
+FROM cnt LEFT JOIN u USING (feature)
+"""
+
+FEATURE_ROC_POINTS_SQL = f"""
+WITH {_LABELLED_LONG},
+s AS (SELECT diagnosis, radius_worst AS score FROM lab WHERE diagnosis IS NOT NULL AND radius_worst IS NOT NULL),
+tot AS (SELECT count(*) FILTER (WHERE diagnosis = 'M') AS p, count(*) FILTER (WHERE diagnosis = 'B') AS n FROM s),
+t AS (SELECT DISTINCT score AS threshold FROM s)
+SELECT t.threshold,
+       (SELECT count(*) FROM s WHERE diagnosis = 'B' AND score >= t.threshold) / nullif(tot.n, 0) AS fpr,
+       (SELECT count(*) FROM s WHERE diagnosis = 'M' AND score >= t.threshold) / nullif(tot.p, 0) AS tpr
+FROM t, tot
+UNION ALL
+SELECT NULL, CASE WHEN n > 0 THEN 0.0 END, CASE WHEN p > 0 THEN 0.0 END FROM tot
+"""
+
+_ALL_ROWS_LONG = f"""
+base AS (SELECT row_number() OVER () AS rid, {_nan_free(FEATURES)} FROM biopsy_measures),
+long AS (SELECT rid, feature, value FROM (UNPIVOT base ON {_FEATURE_LIST} INTO NAME feature VALUE value)),
+pos AS ({_POSITIONS}),
+pairs AS (
+  SELECT a.feature AS fa, b.feature AS fb, a.value AS x, b.value AS y
+  FROM long a JOIN long b ON a.rid = b.rid
+),
+m AS (
+  SELECT fa, fb, count(*) AS n,
+         CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+              THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS r
+  FROM pairs GROUP BY fa, fb
+),
+matrix AS (
+  SELECT a.feature AS feature_a, b.feature AS feature_b, a.position AS pa, b.position AS pb,
+         m.r, CAST(coalesce(m.n, 0) AS BIGINT) AS n
+  FROM pos a CROSS JOIN pos b LEFT JOIN m ON m.fa = a.feature AND m.fb = b.feature
+)
+"""
+
+FEATURE_CORRELATION_MATRIX_SQL = f"""
+WITH {_ALL_ROWS_LONG}
+SELECT feature_a, feature_b, r, n FROM matrix
+"""
+
+HIGHLY_CORRELATED_PAIRS_SQL = f"""
+WITH {_ALL_ROWS_LONG}
+SELECT feature_a AS var1, feature_b AS var2, r FROM matrix WHERE pa > pb AND abs(r) > 0.9
+"""
+
+
+def null_profile_sql(table: str) -> str:
+    """NULL count and share per column of ``table`` plus the all-cells row, for any schema."""
+    return f"""
+WITH nn AS (UNPIVOT (SELECT count(COLUMNS(*)) AS "\\0" FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE nonnull),
+r AS (SELECT count(*) AS rows FROM {table}),
+per AS (SELECT column_name, rows, rows - nonnull AS null_count FROM nn, r)
+SELECT column_name, CAST(rows AS BIGINT) AS rows, CAST(null_count AS BIGINT) AS null_count,
+       CASE WHEN rows > 0 THEN round(100.0 * null_count / rows, 2) ELSE 0.0 END::DOUBLE AS null_pct
+FROM per
+UNION ALL
+SELECT NULL, CAST(max(rows) * count(*) AS BIGINT), CAST(sum(null_count) AS BIGINT),
+       CASE WHEN max(rows) > 0 THEN round(100.0 * sum(null_count) / (max(rows) * count(*)), 2) ELSE 0.0 END::DOUBLE
+FROM per
+"""
+
+
+BIOPSY_NULL_PROFILE_SQL = null_profile_sql("biopsy_measures")
+
+RAW_DIAGNOSIS_VALUES_SQL = "SELECT DISTINCT diagnosis FROM biopsy_measures"
+
+DIAGNOSIS_CLASS_SHARE_SQL = """
+WITH c AS (
+  SELECT CASE WHEN upper(trim(diagnosis)) IN ('M', 'B') THEN upper(trim(diagnosis)) END AS diagnosis
+  FROM biopsy_measures
+)
+SELECT diagnosis, CAST(count(*) AS BIGINT) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM c GROUP BY diagnosis
+"""
+
+IQR_OUTLIER_REPORT_SQL = f"""
+WITH base AS (SELECT {_nan_free(FEATURES)} FROM biopsy_measures),
+long AS (SELECT feature, value FROM (UNPIVOT base ON {_FEATURE_LIST} INTO NAME feature VALUE value)),
+q AS (SELECT feature, quantile_disc(value, 0.25) AS q1, quantile_disc(value, 0.75) AS q3 FROM long GROUP BY feature),
+f AS (SELECT feature, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q WHERE q3 - q1 <> 0),
+c AS (
+  SELECT f.feature, round(any_value(f.lf), 4) AS lower_fence, round(any_value(f.uf), 4) AS upper_fence,
+         count(*) FILTER (WHERE l.value < f.lf OR l.value > f.uf) AS outliers
+  FROM f JOIN long l USING (feature) GROUP BY f.feature
+  HAVING count(*) FILTER (WHERE l.value < f.lf OR l.value > f.uf) > 0
+)
+SELECT feature, lower_fence, upper_fence, CAST(outliers AS BIGINT) AS outliers FROM c
+UNION ALL
+SELECT NULL, NULL, NULL, CAST(coalesce(sum(outliers), 0) AS BIGINT) FROM c
+"""

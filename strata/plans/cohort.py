@@ -438,3 +438,104 @@ def cohort_isolation_forest(spark: SparkSession, root: str, seed: int = 42) -> D
     df = dedup_exact(read_cohort(spark, root))
     scored = isolation_forest(iforest_input(df), ID, "pcs", trees=100, max_samples=256, contamination=0.01, seed=seed)
     return scored.select(ID, "decision_score", "is_anomaly")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw table (a view named cohort_profiles) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+_STRING_COLUMNS = ("population", "country", "batch", "molecular_subtype", "vital_status", "recurrence_event", "distant_metastasis")
+_NUMERIC = f"COLUMNS(lambda c: c NOT IN ('sample_id', {', '.join(repr(s) for s in _STRING_COLUMNS)}))"
+_NORM_COUNTRY = "coalesce(nullif(upper(trim(country)), ''), 'UNKNOWN')"
+
+COHORT_SCHEMA_ROWS_SQL = """
+SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name AS name,
+       CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'BOOLEAN' THEN 'boolean'
+                        ELSE lower(column_type) END AS type,
+       "null" = 'YES' AS nullable
+FROM (DESCRIBE cohort_profiles)
+"""
+
+COHORT_NULL_PROFILE_SQL = """
+WITH nn AS (UNPIVOT (SELECT count(COLUMNS(*)) AS "\\0" FROM cohort_profiles) ON COLUMNS(*) INTO NAME column_name VALUE nonnull),
+r AS (SELECT count(*) AS rows FROM cohort_profiles),
+per AS (SELECT column_name, rows, rows - nonnull AS null_count FROM nn, r)
+SELECT column_name, CAST(rows AS BIGINT) AS rows, CAST(null_count AS BIGINT) AS null_count,
+       CASE WHEN rows > 0 THEN round(100.0 * null_count / rows, 2) ELSE 0.0 END::DOUBLE AS null_pct
+FROM per
+UNION ALL
+SELECT NULL, CAST(max(rows) * count(*) AS BIGINT), CAST(sum(null_count) AS BIGINT),
+       CASE WHEN max(rows) > 0 THEN round(100.0 * sum(null_count) / (max(rows) * count(*)), 2) ELSE 0.0 END::DOUBLE
+FROM per
+"""
+
+COUNTRY_SHARE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cohort_profiles)
+SELECT {_NORM_COUNTRY} AS country, CAST(count(*) AS BIGINT) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM d GROUP BY 1
+"""
+
+LOCATION_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cohort_profiles)
+SELECT replace({_NORM_COUNTRY}, '_', ' ') AS location, CAST(count(*) AS BIGINT) AS rows FROM d GROUP BY 1
+"""
+
+COUNTRY_FEATURE_STATS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cohort_profiles),
+b AS (
+  SELECT {_NORM_COUNTRY} AS country,
+         {", ".join(f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}" for c in FIRST_FIVE)}
+  FROM d
+),
+long AS (SELECT country, feature, value FROM (UNPIVOT b ON {", ".join(FIRST_FIVE)} INTO NAME feature VALUE value))
+SELECT country, feature, CAST(count(value) AS BIGINT) AS "values", avg(value) AS mean, stddev_samp(value) AS std
+FROM long GROUP BY country, feature
+"""
+
+SUBTYPE_COUNTRY_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cohort_profiles),
+n AS (SELECT coalesce(nullif(upper(trim(molecular_subtype)), ''), 'UNKNOWN') AS molecular_subtype, {_NORM_COUNTRY} AS country FROM d),
+s AS (SELECT DISTINCT molecular_subtype FROM n),
+c AS (SELECT DISTINCT country FROM n),
+k AS (SELECT molecular_subtype, country, count(*) AS rows FROM n GROUP BY ALL)
+SELECT s.molecular_subtype, c.country, CAST(coalesce(k.rows, 0) AS BIGINT) AS rows
+FROM s CROSS JOIN c LEFT JOIN k ON k.molecular_subtype = s.molecular_subtype AND k.country = c.country
+"""
+
+_QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
+_NUMERIC_LONG = f"""
+b AS (SELECT CAST({_NUMERIC} AS DOUBLE) FROM cohort_profiles),
+long AS (
+  SELECT column_name, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+  FROM b UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+)
+"""
+
+EXACT_COLUMN_QUANTILES_SQL = f"""
+WITH {_NUMERIC_LONG}
+""" + "UNION ALL\n".join(
+    f"""SELECT column_name, CAST({p} AS DOUBLE) AS p, quantile_disc(value, {p}) AS observed, quantile_cont(value, {p}) AS interpolated
+FROM long GROUP BY column_name
+"""
+    for p in _QUANTILE_PROBS
+)
+
+COHORT_VALIDATION_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cohort_profiles)
+SELECT 'rows_read' AS "check", NULL AS column_name, CAST(count(*) AS BIGINT) AS value FROM cohort_profiles
+UNION ALL
+SELECT 'extra_columns', NULL, CAST(count(*) - {len(REQUIRED)} AS BIGINT) FROM (DESCRIBE cohort_profiles)
+UNION ALL
+""" + "UNION ALL\n".join(
+    f"""SELECT 'range_violations', '{c}', CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND (isnan({c}) OR {c} < {lo} OR {c} > {hi})) AS BIGINT) FROM cohort_profiles
+"""
+    for c, (lo, hi) in RANGES.items()
+) + """UNION ALL
+SELECT 'duplicate_rows', NULL, CAST((SELECT count(*) FROM cohort_profiles) - (SELECT count(*) FROM d) AS BIGINT)
+UNION ALL
+""" + "UNION ALL\n".join(
+    f"""SELECT 'null_count', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM d
+"""
+    for c in REQUIRED
+)

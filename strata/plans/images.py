@@ -360,3 +360,66 @@ def cleanse_image_catalog(spark: SparkSession, root: str, target: str | None = N
     write_layer(out, target + "/table", partition_by="category")
     append_run_summary(spark, target + "/runs", JOB_CLEANSE, "SUCCESS", report["rows_in"], report["rows_out"])
     return spark.read.parquet(target + "/table").select(*[col(c) for c in cols])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the catalog (a view named image_catalog) stating what the
+# catalog jobs above return; the test suite compares each job with its statement.
+
+_CATALOG = "(SELECT DISTINCT * FROM image_catalog)"
+
+CATALOG_CLASS_SHARE_SQL = f"""
+SELECT category, CAST(count(*) AS BIGINT) AS images, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM {_CATALOG} GROUP BY category
+"""
+
+CATALOG_DIMENSION_SUMMARY_SQL = f"""
+WITH b AS (SELECT category, CAST(width AS DOUBLE) AS width, CAST(height AS DOUBLE) AS height FROM {_CATALOG}),
+long AS (SELECT category, dimension, value FROM (UNPIVOT b ON width, height INTO NAME dimension VALUE value))
+SELECT category, dimension, CAST(count(value) AS BIGINT) AS "values", avg(value) AS mean,
+       stddev_samp(value) AS std, min(value) AS min, max(value) AS max
+FROM long GROUP BY category, dimension
+"""
+
+CATALOG_ASPECT_RATIO_SQL = f"""
+WITH r AS (SELECT CAST(width AS DOUBLE) / height AS r FROM {_CATALOG} WHERE width IS NOT NULL AND height IS NOT NULL AND height <> 0)
+SELECT CAST(count(r) AS BIGINT) AS images, avg(r) AS mean, stddev_samp(r) AS std, min(r) AS min, max(r) AS max,
+       CAST(count(*) FILTER (WHERE r < 0.5 OR r > 2.0) AS BIGINT) AS outside
+FROM r
+"""
+
+CATALOG_INTENSITY_SUMMARY_SQL = f"""
+WITH v AS (SELECT category, CASE WHEN isnan(mean_intensity) THEN NULL ELSE mean_intensity END AS v FROM {_CATALOG})
+SELECT category, CAST(count(v) AS BIGINT) AS "values", avg(v) AS mean, stddev_samp(v) AS std
+FROM v WHERE v IS NOT NULL GROUP BY category
+"""
+
+CATALOG_INTENSITY_BOX_SQL = f"""
+WITH v AS (
+  SELECT category, CASE WHEN isnan(mean_intensity) THEN NULL ELSE mean_intensity END AS v FROM {_CATALOG}
+),
+l AS (SELECT * FROM v WHERE v IS NOT NULL),
+q AS (
+  SELECT category, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+  FROM l GROUP BY category
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q),
+w AS (
+  SELECT f.category, any_value(f.q1) AS q1, any_value(f.median) AS median, any_value(f.q3) AS q3,
+         min(l.v) FILTER (WHERE l.v >= f.lf) AS lower_whisker, max(l.v) FILTER (WHERE l.v <= f.uf) AS upper_whisker
+  FROM f JOIN l ON f.category IS NOT DISTINCT FROM l.category GROUP BY f.category
+)
+SELECT w.category, w.q1, w.median, w.q3, w.lower_whisker, w.upper_whisker,
+       CAST(count(*) FILTER (WHERE l.v < w.lower_whisker OR l.v > w.upper_whisker) AS BIGINT) AS outliers
+FROM w JOIN l ON w.category IS NOT DISTINCT FROM l.category GROUP BY ALL
+"""
+
+CATALOG_SCATTER_POINTS_SQL = f"""
+SELECT path, category, width, height FROM {_CATALOG} WHERE width IS NOT NULL AND height IS NOT NULL
+"""
+
+CATALOG_SHARED_HASH_PAIRS_SQL = f"""
+WITH d AS (SELECT * FROM {_CATALOG} WHERE file_hash IS NOT NULL),
+f AS (SELECT file_hash, min(path) AS original FROM d GROUP BY file_hash)
+SELECT d.path AS duplicate, f.original, d.file_hash FROM d JOIN f USING (file_hash) WHERE d.path <> f.original
+"""

@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error if none is set."""
+    """The session's shared checkpoint folder.
+
+    Read from the session (``SparkContext.getCheckpointDir`` or the
+    ``spark.checkpoint.dir`` setting). Only when neither is set does the
+    library set one itself, inside the session's warehouse folder, which a
+    cluster keeps on shared storage.
+    """
     d = None
     try:
         d = spark.sparkContext.getCheckpointDir()
@@ -25,9 +31,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_strata_checkpoints")
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import col
 from strata.operators.ranking import sample_n
+from strata.session import ship_package
 
 
 # ---------------------------------------------------------------- random forest
@@ -157,6 +158,7 @@ def silhouette_sample(
     each task scores its rows against it.
     """
     spark = df.sparkSession
+    ship_package(spark)
     s = sample_n(df.select(id_col, label, arr), sample, id_col, seed)
     local = s.toPandas()  # bounded by ``sample`` rows
     if local.empty:

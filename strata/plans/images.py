@@ -35,7 +35,7 @@ from strata.operators.clean import (
     filter_positive,
     run_timestamp,
 )
-from strata.session import lake_path, materialize
+from strata.session import lake_path, materialize, ship_package
 from strata.sources.sinks import append_run_summary, write_json_document, write_layer, write_report_rows, write_snapshot
 from strata.sources.tables import read_table
 
@@ -74,6 +74,7 @@ def describe_files(files: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
     'corrupt' (no header opens) or 'valid'. Hashes are the lower-case MD5 of
     the whole file.
     """
+    ship_package(files.sparkSession)
     path = F.col("path")
     content = F.col("content")
     ext = extension(path)

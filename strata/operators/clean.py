@@ -63,19 +63,20 @@ def nan_as_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*[nan_to_null(col(c)).alias(c) if c in cs else col(c) for c in df.columns])
 
 
-def empty_columns(df: DataFrame) -> list[str]:
-    """Names of columns that hold no non-NULL value; none for an empty table.
-
-    One aggregation counts all columns at once.
-    """
-    if not df.columns:
-        return []
+def column_counts(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """Row count and non-NULL count of every column, in one aggregation."""
     row = df.agg(
         F.count(F.lit(1)).alias("__rows"), *[F.count(col(c)).alias(f"__c{i}") for i, c in enumerate(df.columns)]
     ).collect()[0]
-    if row["__rows"] == 0:
+    return int(row["__rows"]), {c: int(row[f"__c{i}"]) for i, c in enumerate(df.columns)}
+
+
+def empty_columns(df: DataFrame) -> list[str]:
+    """Names of columns that hold no non-NULL value; none for an empty table."""
+    if not df.columns:
         return []
-    return [c for i, c in enumerate(df.columns) if row[f"__c{i}"] == 0]
+    rows, counts = column_counts(df)
+    return [] if rows == 0 else [c for c in df.columns if counts[c] == 0]
 
 
 def drop_empty_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:

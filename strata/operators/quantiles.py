@@ -19,13 +19,16 @@ Two families:
 
   A bracket that misses its rank (possible only with a sketch error) is retried
   with the whole value range for that target alone, so results are always exact.
+
+  Groups small enough to buffer (``SMALL_GROUP`` values) skip the bracket:
+  each is sorted whole in one aggregation, which needs fewer stages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import join_keys
@@ -55,36 +58,32 @@ def approx_quantiles(
     )
 
 
-def _target_ranks(kind: str):
-    """Expressions for the 1-based ranks a quantile needs, given n and p."""
-    n = F.col("n")
-    p = F.col("p")
-    if kind == "observed":
-        # smallest v with at least p*n values <= v
-        r1 = F.greatest(F.lit(1), F.ceil(p * n - F.lit(1e-9))).cast("long")
-        r1 = F.least(r1, n)
-        return r1, r1, F.lit(0.0)
-    if kind == "interpolated":
-        pos = p * (n - 1)
-        lo = F.floor(pos + F.lit(1e-12))
-        r1 = (lo + 1).cast("long")
-        r2 = F.least(r1 + 1, n)
-        return r1, r2, F.greatest(pos - lo, F.lit(0.0))
-    raise ValueError(f"unknown quantile kind {kind!r}")
-
-
-def _select_ranks(values: DataFrame, keys: list[str], bounds: DataFrame, value: str) -> DataFrame:
-    """For each (keys, p) bound row, the r1-th and r2-th smallest value.
-
-    ``bounds`` has keys, p, lo, hi, r1, r2, frac. Returns keys, p, frac, v1, v2, ok
-    where ``ok`` says the bracket really contained both ranks.
+def _ranks(n: Column, p: Column):
+    """1-based ranks for the observed quantile (``r0``) and the two order
+    statistics around the interpolation position (``r1``, ``r2``), plus the
+    interpolation fraction."""
+    r0 = F.least(F.greatest(F.lit(1), F.ceil(p * n - F.lit(1e-9))).cast("long"), n)
+    pos = p * (n - 1)
+    lo = F.floor(pos + F.lit(1e-12))
+    r1 = (lo + 1).cast("long")
+    r2 = F.least(r1 + 1, n)
+    return r0, r1, r2, F.greatest(pos - lo, F.lit(0.0))
+
+
+def _select_ranks(values: DataFrame, keys: list[str], bounds: DataFrame) -> DataFrame:
+    """For each (keys, p) bound row, the r0-th, r1-th and r2-th smallest values.
+
+    ``bounds`` has keys, p, lo, hi, r0, r1, r2, frac. Two aggregations: the
+    first counts values below each bracket and each distinct value inside it
+    (map-side combined, so ties collapse); the second gathers the few
+    in-bracket (value, count) pairs per target, and a JVM-side fold over the
+    sorted pairs finds the ranks. ``ok`` says the bracket held every rank.
     """
     bounds_arr = bounds.groupBy(*keys).agg(
-        F.collect_list(F.struct("p", "lo", "hi")).alias("__bs")
+        F.collect_list(F.struct("p", "lo", "hi", "r0", "r1", "r2", "frac")).alias("__bs")
     )
-    v = F.col(value)
-    exploded = join_keys(values.select(*keys, value), bounds_arr, keys).select(
-        *keys, v.alias("__v"), F.explode("__bs").alias("__b")
+    exploded = join_keys(values.select(*keys, "value"), bounds_arr, keys).select(
+        *keys, F.col("value").alias("__v"), F.explode("__bs").alias("__b")
     )
     side = (
         F.when(F.col("__v") < F.col("__b.lo"), F.lit(-1))
@@ -92,50 +91,83 @@ def _select_ranks(values: DataFrame, keys: list[str], bounds: DataFrame, value:
         .otherwise(F.lit(0))
     )
     counted = (
-        exploded.select(*keys, F.col("__b.p").alias("p"), side.alias("side"), F.col("__v"))
-        .select(*keys, "p", "side", F.when(F.col("side") == 0, F.col("__v")).alias("v"))
-        .groupBy(*keys, "p", "side", "v")
+        exploded.select(*keys, F.col("__b").alias("b"), side.alias("side"), F.col("__v"))
+        .select(*keys, "b", "side", F.when(F.col("side") == 0, F.col("__v")).alias("v"))
+        .groupBy(*keys, "b", "side", "v")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    below = counted.filter("side = -1").select(*keys, "p", F.col("c").alias("c_lt"))
-    inside = counted.filter("side = 0")
-    w = Window.partitionBy(*keys, "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("cum", F.sum("c").over(w)).withColumn("cum_prev", F.col("cum") - F.col("c"))
-    j = join_keys(
-        join_keys(inside, bounds.select(*keys, "p", "r1", "r2", "frac"), [*keys, "p"]),
-        below,
-        [*keys, "p"],
-        "left",
-    ).withColumn("c_lt", F.coalesce("c_lt", F.lit(0)))
-    hit1 = (F.col("c_lt") + F.col("cum_prev") < F.col("r1")) & (F.col("r1") <= F.col("c_lt") + F.col("cum"))
-    hit2 = (F.col("c_lt") + F.col("cum_prev") < F.col("r2")) & (F.col("r2") <= F.col("c_lt") + F.col("cum"))
-    picked = j.groupBy(*keys, "p").agg(
-        F.first("frac").alias("frac"),
-        F.min(F.when(hit1, F.col("v"))).alias("v1"),
-        F.min(F.when(hit2, F.col("v"))).alias("v2"),
+    per_target = counted.groupBy(*keys, "b").agg(
+        F.coalesce(F.sum(F.when(F.col("side") == -1, F.col("c"))), F.lit(0)).alias("c_lt"),
+        F.array_sort(F.collect_list(F.when(F.col("side") == 0, F.struct("v", "c")))).alias("inb"),
     )
-    return join_keys(bounds.select(*keys, "p", "frac"), picked.drop("frac"), [*keys, "p"], "left").withColumn(
-        "ok", F.col("v1").isNotNull() & F.col("v2").isNotNull()
+
+    def pick(rank):
+        start = F.struct(F.col("c_lt").cast("long").alias("acc"), F.lit(None).cast("double").alias("pick"))
+        return F.aggregate(
+            "inb",
+            start,
+            lambda s, x: F.struct(
+                (s["acc"] + x["c"]).alias("acc"),
+                F.coalesce(s["pick"], F.when(s["acc"] + x["c"] >= rank, x["v"])).alias("pick"),
+            ),
+            lambda s: s["pick"],
+        )
+
+    out = per_target.select(
+        *keys,
+        F.col("b.p").alias("p"),
+        F.col("b.frac").alias("frac"),
+        pick(F.col("b.r0")).alias("v0"),
+        pick(F.col("b.r1")).alias("v1"),
+        pick(F.col("b.r2")).alias("v2"),
+        (F.col("c_lt") < F.least(F.col("b.r0"), F.col("b.r1"))).alias("__below_ok"),
     )
+    ok = F.col("__below_ok") & F.col("v0").isNotNull() & F.col("v1").isNotNull() & F.col("v2").isNotNull()
+    return out.withColumn("ok", ok).drop("__below_ok")
 
 
-def exact_quantiles(
+# Groups with at most this many values are sorted whole in one task (a bounded
+# buffer); larger groups use bracketed selection, whose memory does not grow
+# with the group.
+SMALL_GROUP = 100_000
+
+
+def _sorted_groups(vals: DataFrame, keys: list[str], probs: list[float]) -> DataFrame:
+    """Both quantile kinds from each group's sorted values (groups known to be small)."""
+    g = vals.groupBy(*keys).agg(F.array_sort(F.collect_list("value")).alias("__s"), F.count(F.lit(1)).alias("n"))
+    per_p = g.select(*keys, "__s", "n", F.explode(F.array(*[F.lit(p) for p in probs])).alias("p"))
+    r0, r1, r2, frac = _ranks(F.col("n"), F.col("p"))
+    v1 = F.element_at("__s", r1.cast("int"))
+    v2 = F.element_at("__s", r2.cast("int"))
+    return per_p.select(
+        *keys,
+        "p",
+        F.element_at("__s", r0.cast("int")).alias("observed"),
+        (v1 + frac * (v2 - v1)).alias("interpolated"),
+    )
+
+
+def exact_quantile_table(
     values: DataFrame,
     keys: Sequence[str],
     probs: Sequence[float],
-    kind: str = "interpolated",
     value: str = "value",
     accuracy: int = DEFAULT_ACCURACY,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
-    """Exact quantiles ``(keys..., p, quantile)`` of non-NULL ``value`` per group.
+    """Exact quantiles ``(keys..., p, observed, interpolated)`` of non-NULL ``value`` per group.
 
-    ``kind="observed"``: smallest v with at least ``p*n`` values <= v.
-    ``kind="interpolated"``: linear between order statistics at ``p*(n-1)``.
+    ``observed``: smallest v with at least ``p*n`` values <= v.
+    ``interpolated``: linear between order statistics at ``p*(n-1)``.
     Groups with no value are absent; callers left-join to keep them.
+
+    One aggregation measures the groups (count and sketch). When no group has
+    more than ``small_group`` values, each group is sorted whole in one more
+    aggregation; otherwise bracketed selection runs.
     """
     keys = list(keys)
     if not keys:
-        out = exact_quantiles(values.withColumn("__all", F.lit(0)), ["__all"], probs, kind, value, accuracy)
+        out = exact_quantile_table(values.withColumn("__all", F.lit(0)), ["__all"], probs, value, accuracy, small_group)
         return out.drop("__all")
     probs = [float(p) for p in probs]
     vals = values.select(*keys, F.col(value).cast("double").alias("value")).filter(F.col("value").isNotNull())
@@ -145,28 +177,24 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("value", F.array(*[F.lit(e) for e in edges]), accuracy).alias("__qs"),
     )
+    if small_group > 0:
+        largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+        if largest <= small_group:
+            return _sorted_groups(vals, keys, probs)
     per_p = []
     for p in probs:
         i_lo = edges.index(min(1.0, max(0.0, p - margin)))
         i_hi = edges.index(min(1.0, max(0.0, p + margin)))
-        per_p.append(
-            F.struct(
-                F.lit(p).alias("p"),
-                F.col("__qs")[i_lo].alias("lo"),
-                F.col("__qs")[i_hi].alias("hi"),
-            )
-        )
-    r1, r2, frac = _target_ranks(kind)
+        per_p.append(F.struct(F.lit(p).alias("p"), F.col("__qs")[i_lo].alias("lo"), F.col("__qs")[i_hi].alias("hi")))
+    r0, r1, r2, frac = _ranks(F.col("n"), F.col("p"))
     bounds = (
         sketch.select(*keys, "n", F.explode(F.array(*per_p)).alias("__b"))
         .select(*keys, "n", "__b.p", "__b.lo", "__b.hi")
-        .withColumn("r1", r1)
-        .withColumn("r2", r2)
-        .withColumn("frac", frac)
+        .select("*", r0.alias("r0"), r1.alias("r1"), r2.alias("r2"), frac.alias("frac"))
     )
     # The picked table is groups x probs rows; caching it lets the bracket check
     # below and the caller's action share one pass over the values.
-    picked = _select_ranks(vals, keys, bounds, "value").cache()
+    picked = _select_ranks(vals, keys, bounds).cache()
     missed = picked.filter(~F.col("ok"))
     if missed.limit(1).count() > 0:
         # retry only the missed targets, with the whole value range as bracket
@@ -175,10 +203,27 @@ def exact_quantiles(
             .withColumn("lo", F.lit(float("-inf")))
             .withColumn("hi", F.lit(float("inf")))
         )
-        fixed = _select_ranks(join_keys(vals, missed.select(*keys).distinct(), keys), keys, wide, "value")
+        fixed = _select_ranks(join_keys(vals, missed.select(*keys).distinct(), keys), keys, wide)
         picked = picked.filter(F.col("ok")).unionByName(fixed)
     return picked.select(
         *keys,
         "p",
-        (F.col("v1") + F.col("frac") * (F.col("v2") - F.col("v1"))).alias("quantile"),
+        F.col("v0").alias("observed"),
+        (F.col("v1") + F.col("frac") * (F.col("v2") - F.col("v1"))).alias("interpolated"),
     )
+
+
+def exact_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    kind: str = "interpolated",
+    value: str = "value",
+    accuracy: int = DEFAULT_ACCURACY,
+    small_group: int = SMALL_GROUP,
+) -> DataFrame:
+    """``(keys..., p, quantile)`` of one kind: ``"observed"`` or ``"interpolated"``."""
+    if kind not in ("observed", "interpolated"):
+        raise ValueError(f"unknown quantile kind {kind!r}")
+    t = exact_quantile_table(values, keys, probs, value, accuracy, small_group)
+    return t.select(*list(keys), "p", F.col(kind).alias("quantile"))

@@ -30,20 +30,12 @@ def unpivot_features(
     how every per-feature statistic here treats missing values. The feature
     name column keeps the exact column names, spaces included.
     """
-    projected = df.select(
-        *[col(i) for i in ids],
-        *[nan_to_null(col(f)).alias(f"__v{k}") for k, f in enumerate(features)],
-    )
-    stack = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(f).alias(feature_col), F.col(f"__v{k}").alias(value_col))
-                for k, f in enumerate(features)
-            ]
-        )
-    ).alias("__kv")
-    out = projected.select(*[col(i) for i in ids], stack).select(
-        *[col(i) for i in ids], F.col(f"__kv.{feature_col}"), F.col(f"__kv.{value_col}")
+    names = F.array(*[F.lit(f) for f in features])
+    # one value array per row, exploded with its position: the generated code
+    # stays small however many features there are
+    values = F.array(*[nan_to_null(col(f)) for f in features])
+    out = df.select(*[col(i) for i in ids], F.posexplode(values).alias("__pos", value_col)).select(
+        *[col(i) for i in ids], F.element_at(names, F.col("__pos") + 1).alias(feature_col), F.col(value_col)
     )
     if drop_nulls:
         out = out.filter(F.col(value_col).isNotNull())

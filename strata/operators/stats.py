@@ -124,19 +124,20 @@ def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     complete rows exist or either side is constant on them.
     """
     features = list(features)
-    vals = df.select(*[nan_to_null(col(f)).alias(f"__v{i}") for i, f in enumerate(features)])
-    pairs = []
-    for i in range(len(features)):
-        for j in range(i, len(features)):
-            pairs.append(
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.lit(j).alias("j"),
-                    F.col(f"__v{i}").alias("x"),
-                    F.col(f"__v{j}").alias("y"),
-                )
-            )
-    long = vals.select(F.explode(F.array(*pairs)).alias("__p")).select("__p.*")
+    p = len(features)
+    ii = [i for i in range(p) for j in range(i, p)]
+    jj = [j for i in range(p) for j in range(i, p)]
+    # one array per row, then one generated row per unordered pair: the
+    # generated code stays small whatever the number of features
+    vals = df.select(F.array(*[nan_to_null(col(f)) for f in features]).alias("__a"))
+    pair = F.explode(F.sequence(F.lit(0), F.lit(len(ii) - 1))).alias("__k")
+    ia = F.array(*[F.lit(i) for i in ii])
+    ja = F.array(*[F.lit(j) for j in jj])
+    long = (
+        vals.select("__a", pair)
+        .select(F.element_at(ia, F.col("__k") + 1).alias("i"), F.element_at(ja, F.col("__k") + 1).alias("j"), "__a")
+        .select("i", "j", F.element_at("__a", F.col("i") + 1).alias("x"), F.element_at("__a", F.col("j") + 1).alias("y"))
+    )
     mom = long.groupBy("i", "j").agg(
         F.count(F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.lit(1))).alias("n"),
         F.regr_sxy("y", "x").alias("sxy"),
@@ -213,20 +214,18 @@ def box_stats(df: DataFrame, group: str, features: Sequence[str], whisker: float
         .withColumn("uf", F.col("q3") + whisker * (F.col("q3") - F.col("q1")))
     )
     v = F.col("value")
+    # Values below the lower whisker are exactly those below the lower fence
+    # (the whisker is the smallest value at or above it), and likewise above,
+    # so one aggregation gives whiskers and outlier counts.
     w = join_keys(long, qs, keys).groupBy(*keys).agg(
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(v >= F.col("lf"), v)).alias("lower_whisker"),
         F.max(F.when(v <= F.col("uf"), v)).alias("upper_whisker"),
+        F.count(F.when((v < F.col("lf")) | (v > F.col("uf")), F.lit(1))).cast("long").alias("outliers"),
     )
-    # whiskers are known only after the first aggregate; the outlier count needs a second look
-    outl = join_keys(long, w.select(*keys, "lower_whisker", "upper_whisker"), keys).groupBy(*keys).agg(
-        F.count(F.when((v < F.col("lower_whisker")) | (v > F.col("upper_whisker")), F.lit(1))).alias("outliers")
-    )
-    return join_keys(w, outl, keys).select(
-        *keys, "q1", "median", "q3", "lower_whisker", "upper_whisker", F.col("outliers").cast("long")
-    )
+    return w.select(*keys, "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def kernel_density(

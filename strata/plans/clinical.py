@@ -22,11 +22,10 @@ from strata.operators.clean import (
     add_audit_columns,
     apply_clamp,
     apply_fill,
+    column_counts,
     dedup_by_key,
-    drop_empty_columns,
     fit_iqr_fences,
     fit_median,
-    null_counts,
     outside_counts,
     run_timestamp,
     select_features,
@@ -220,9 +219,10 @@ def cleanse_labelled(
     the raw scan and shuffle.
     """
     report: dict = {"job": job, "steps": []}
-    rows_in = df.count()
+    rows_in, counts = column_counts(df)
     report["rows_in"] = rows_in
-    df, dropped = drop_empty_columns(df)
+    dropped = [] if rows_in == 0 else [c for c in df.columns if counts[c] == 0]
+    df = df.drop(*dropped)
     report["dropped_columns"] = dropped
     deduped = dedup_by_key(df, id_col)
     feats = [f for f in select_features(deduped, exclude=[id_col])]
@@ -235,11 +235,11 @@ def cleanse_labelled(
         ]
     )
     stage = materialize(normalised, "cleanse-dedup")
-    rows_dedup = stage.count()
+    rows_dedup, stage_counts = column_counts(stage)
     report["steps"].append({"step": "dedup_by_key", "rows_removed": rows_in - rows_dedup})
-    invalid = stage.filter(F.col(label).isNull()).count()
+    invalid = rows_dedup - stage_counts[label]
     report["invalid_labels"] = invalid
-    nulls = null_counts(stage, feats)
+    nulls = {f: rows_dedup - stage_counts[f] for f in feats}
     medians = fit_median(stage, feats, rel_err)
     report["imputed"] = [
         {"column": f, "nulls": nulls[f], "median": medians[f]} for f in feats if nulls[f] > 0

@@ -37,7 +37,7 @@ from strata.operators.clean import (
 from strata.operators.features import Components, assemble, fit_pca, fit_standardizer, project, standardized_array
 from strata.operators.models import assign_clusters, fit_kmeans, kmeans_inertia, silhouette_sample
 from strata.operators.profile import duplicate_row_count, null_profile, range_violations, schema_rows
-from strata.operators.quantiles import approx_quantiles, exact_quantiles
+from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
 from strata.session import lake_path, materialize
 from strata.sources.sinks import append_run_summary, write_json_document, write_layer, write_report_rows
@@ -132,11 +132,10 @@ def cohort_feature_quantiles(spark: SparkSession, root: str, probs=(0.01, 0.25,
     """Exact observed and interpolated quantiles of every numeric column."""
     df = read_cohort(spark, root)
     feats = features_of(df)
-    long = unpivot_features(df, [], feats, feature_col="column_name").cache()
-    obs = exact_quantiles(long, ["column_name"], probs, "observed").withColumnRenamed("quantile", "observed")
-    itp = exact_quantiles(long, ["column_name"], probs, "interpolated").withColumnRenamed("quantile", "interpolated")
+    long = unpivot_features(df, [], feats, feature_col="column_name")
+    q = exact_quantile_table(long, ["column_name"], probs)
     grid = spark.createDataFrame([(f, float(p)) for f in feats for p in probs], "column_name string, p double")
-    return grid.join(obs, ["column_name", "p"], "left").join(itp, ["column_name", "p"], "left")
+    return grid.join(q, ["column_name", "p"], "left")
 
 
 def cohort_approx_quantiles(spark: SparkSession, root: str, probs=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:

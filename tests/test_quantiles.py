@@ -28,7 +28,9 @@ def test_exact_quantiles_match_brute_force(spark, kind):
     rows.append(("b", None))
     df = spark.createDataFrame(rows, "g string, value double")
     probs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], probs, kind, accuracy=50).collect()}
+    got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], probs, kind, accuracy=50, small_group=0).collect()}
+    small = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], probs, kind).collect()}
+    assert got == pytest.approx(small)
     ref = _observed if kind == "observed" else _interp
     for g, vs in groups.items():
         for p in probs:

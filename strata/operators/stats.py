@@ -144,8 +144,9 @@ def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
         F.regr_sxx("y", "x").alias("sxx"),
         F.regr_syy("y", "x").alias("syy"),
     )
-    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    r = F.when(F.col("n") >= 2, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    # clamp rounding overshoot; greatest/least would turn a NULL r into a bound
+    r = F.when((F.col("n") >= 2) & raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
     names = F.array(*[F.lit(f) for f in features])
     upper = mom.select("i", "j", r.alias("r"), "n")
     lower = upper.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r", "n")

@@ -64,3 +64,13 @@ def array_of(names: Iterable[str]) -> Column:
 def round_half_away(c: Column, digits: int) -> Column:
     """Round half away from zero, as report tables expect."""
     return F.round(c, digits)
+
+
+def round_half_up(x: float | None, digits: int) -> float | None:
+    """Round a Python float the way Spark's ``round`` does: half away from zero
+    on the shortest decimal form of the number (0.25605 gives 0.2561)."""
+    if x is None:
+        return None
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(float(x))).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import col, nan_to_null, normalized_label
+from strata.functions.columns import col, nan_to_null, normalized_label, round_half_up
 from strata.operators import stats
 from strata.operators.clean import (
     add_audit_columns,
@@ -173,7 +173,7 @@ def outlier_report(df: DataFrame, features: list[str], factor: float = 1.5, rel_
     fences = fit_iqr_fences(df, features, factor, rel_err)
     counts = outside_counts(df, fences)
     rows = [
-        (f, round(fences[f][0], 4), round(fences[f][1], 4), counts[f])
+        (f, round_half_up(fences[f][0], 4), round_half_up(fences[f][1], 4), counts[f])
         for f in features
         if fences.get(f) and counts.get(f, 0) > 0
     ]
@@ -248,7 +248,7 @@ def cleanse_labelled(
     fences = fit_iqr_fences(imputed, feats, factor, rel_err)
     clamped_counts = outside_counts(imputed, fences)
     report["clamped"] = [
-        {"column": f, "values": clamped_counts[f], "lower": round(fences[f][0], 4), "upper": round(fences[f][1], 4)}
+        {"column": f, "values": clamped_counts[f], "lower": round_half_up(fences[f][0], 4), "upper": round_half_up(fences[f][1], 4)}
         for f in feats
         if fences.get(f) and clamped_counts.get(f, 0) > 0
     ]

@@ -92,6 +92,74 @@ def clinical_csv_schema_report(spark: SparkSession, root: str) -> DataFrame:
     return csv_schema_report(read_records(spark, root))
 
 
+def _value_of(name: str):
+    """The field under header ``name`` (the first one when a header repeats a name)."""
+    z = F.arrays_zip(F.col("header").alias("n"), F.col("__f").alias("v"))
+    return F.try_element_at(F.filter(z, lambda p: p["n"] == F.lit(name)), F.lit(1))["v"]
+
+
+def typed_records(records: DataFrame, features: list[str] = CSV_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """``(typed, malformed)``: well-formed records as a typed labelled table, and the rest.
+
+    Each record is read against its own file's header, so column order and
+    extra columns may differ per file. Expected columns come first (absent ones
+    as NULL), then other header columns sorted by name. Feature values become
+    doubles (empty and NaN as NULL), ids bigints; feature names use ``_`` for
+    spaces, as in the typed table.
+    """
+    c = _checked(records, features).cache()
+    ok = c.filter(F.col("__count_ok") & (F.size("__bad") == 0))
+    bad = c.filter(~F.col("__count_ok") | (F.size("__bad") > 0)).select(*COPY, "record_no", "record_text")
+    # the union of header names across files is as small as the schema vocabulary
+    names = [r[0] for r in _headers(records, COPY).select(F.explode("header")).distinct().collect()]
+    extras = sorted(n for n in names if n not in EXPECTED)
+    typed_name = {f: f.replace(" ", "_") for f in features}
+
+    def as_double(v):
+        d = v.try_cast("double")
+        return F.when(F.isnan(d), F.lit(None).cast("double")).otherwise(d)
+
+    cols = [
+        _value_of("id").try_cast("bigint").alias("id"),
+        _value_of("diagnosis").alias("diagnosis"),
+        *[as_double(_value_of(f)).alias(typed_name[f]) for f in features],
+        *[_value_of(e).alias(e) for e in extras],
+    ]
+    return ok.select(*cols), bad
+
+
+JOB_INGEST = "ingest_clinical_csv"
+
+
+def ingest_clinical_csv(spark: SparkSession, root: str, target: str | None = None, force: bool = True) -> DataFrame:
+    """Raw CSV exports to a typed, deduplicated labelled table.
+
+    Quarantines malformed records, reads the rest against their file's header,
+    conforms and types the columns, keeps one row per id (rows without an id
+    lose only exact repeats), writes the NULL profile, the raw label values,
+    the schema issues and the quarantined records as reports, publishes the
+    table write-once (``force`` rewrites it) and appends a run summary.
+    """
+    from strata.operators.clean import dedup_by_key
+    from strata.operators.profile import distinct_values, null_profile
+    from strata.session import lake_path, materialize
+    from strata.sources.sinks import append_run_summary, write_report_rows, write_snapshot
+
+    target = target or lake_path(spark, root, "raw", "clinical_csv")
+    records = read_records(spark, root)
+    typed, bad = typed_records(records)
+    write_report_rows(bad, target + "/quarantine")
+    write_report_rows(csv_schema_report(records), target + "/schema_report")
+    deduped = materialize(dedup_by_key(typed, "id"), "csv-typed")
+    write_report_rows(null_profile(deduped), target + "/null_profile")
+    write_report_rows(distinct_values(deduped, "diagnosis"), target + "/diagnosis_values")
+    written = write_snapshot(deduped, target + "/table", force=force)
+    rows_in = records.filter(F.col("record_no") > 1).count()
+    rows_out = spark.read.parquet(target + "/table").count()
+    append_run_summary(spark, target + "/runs", JOB_INGEST, "SUCCESS" if written else "SKIPPED", rows_in, rows_out)
+    return spark.read.parquet(target + "/table")
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the records (a view named biopsy_csv_records) stating what the
 # jobs above return; the test suite compares each job with its statement.

@@ -185,3 +185,43 @@ def test_scan_files_reads_a_folder(spark, scratch):
     df = images.scan_files(spark, os.path.join(scratch, "landing", "images"))
     assert df.columns == ["path", "modification_time", "length", "content"]
     assert df.count() == 1
+
+
+def test_read_csv_quarantines_malformed_rows(spark, scratch):
+    path = os.path.join(scratch, "in.csv")
+    # made-up export for the test: one short row, one long row, one bad number, one quoted newline
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('id,diagnosis,radius_mean\n1,M,12.5\n2,B\n3,B,1.0,9\n4,M,abc\n5,B,"7.5"\n6,"B\nnote",3.0\n')
+    from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+    from strata.sources.csv import quarantine_corrupt, read_csv
+
+    schema = StructType([StructField("id", LongType()), StructField("diagnosis", StringType()), StructField("radius_mean", DoubleType())])
+    good, bad = quarantine_corrupt(read_csv(spark, path, schema))
+    assert sorted(r.id for r in good.collect()) == [1, 5, 6]
+    assert bad.count() == 3
+
+
+def test_read_csv_rejects_missing_input(spark, scratch):
+    from strata.sources.csv import read_csv
+
+    with pytest.raises(Exception):
+        read_csv(spark, os.path.join(scratch, "absent.csv")).collect()
+
+
+def test_typed_records_read_each_file_by_its_header(spark):
+    t = dt.datetime(2025, 1, 1)
+    # made-up records for the test: two files with different column orders
+    rows = [
+        ("a.csv", t, 1, "id,diagnosis,radius_mean"),
+        ("a.csv", t, 2, "1,M,12.5"),
+        ("a.csv", t, 3, "2,B,bad"),
+        ("b.csv", t, 1, "diagnosis,id,radius_mean,note"),
+        ("b.csv", t, 2, 'B,3,,"x,y"'),
+        ("b.csv", t, 3, "M,4,NaN,z"),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, landed_at timestamp_ntz, record_no int, record_text string")
+    typed, bad = clinical_csv.typed_records(df, ["radius_mean"])
+    got = sorted((r.id, r.diagnosis, r.radius_mean, r.note) for r in typed.collect())
+    assert got == [(1, "M", 12.5, None), (3, "B", None, "x,y"), (4, "M", None, "z")]
+    assert [r.record_no for r in bad.collect()] == [3]

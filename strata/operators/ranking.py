@@ -171,8 +171,12 @@ def exact_split(
     The cut-off hash is found by exact selection (sketch bracket, then counting),
     not by sorting the table, so no task ever holds all rows.
     """
-    # 53 bits of the seeded hash: exact as a double, so the cut-off compares exactly
-    keyed = df.withColumn("__h", F.shiftrightunsigned(F.xxhash64(F.lit(seed), col(id_col)), 11).cast("double"))
+    # 53 bits of the seeded hash: exact as a double, so the cut-off compares
+    # exactly. Rows without an id hash by their whole row, so they spread like
+    # the others instead of all tying at one value.
+    row_hash = F.xxhash64(F.lit(seed), *[col(c) for c in df.columns])
+    h = F.when(col(id_col).isNotNull(), F.xxhash64(F.lit(seed), col(id_col))).otherwise(row_hash)
+    keyed = df.withColumn("__h", F.shiftrightunsigned(h, 11).cast("double"))
     n = keyed.count()
     k = math.ceil(test * n - 1e-9)
     if k <= 0:
@@ -182,15 +186,30 @@ def exact_split(
     # the k-th smallest hash, by exact selection
     cut = exact_quantiles(keyed.select(F.col("__h").alias("value")), [], [k / n], "observed").collect()[0]["quantile"]
     need = k - keyed.filter(F.col("__h") < cut).count()
-    # Rows hashing exactly to the cut-off (repeated or NULL ids) are few; rank them by the whole row.
-    ties = keyed.filter(F.col("__h") == cut)
-    ties = ties.withColumn("__r", F.row_number().over(Window.orderBy(sort_key(seed, id_col, df)))).withColumn(
-        tag_col, F.when(F.col("__r") <= need, F.lit("test")).otherwise(F.lit("train"))
-    ).drop("__r")
+    ties = keyed.filter(F.col("__h") == cut).withColumn(
+        "__h2", F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), *[col(c) for c in df.columns]), 11).cast("double")
+    )
+    m = ties.count()
+    if need >= m:
+        ties = ties.withColumn(tag_col, F.lit("test"))
+    else:
+        # Repeated ids tie on the id hash; a second exact selection on a
+        # whole-row hash splits them. Only identical rows can still tie there,
+        # and those are numbered among themselves.
+        cut2 = exact_quantiles(ties.select(F.col("__h2").alias("value")), [], [need / m], "observed").collect()[0]["quantile"]
+        need2 = need - ties.filter(F.col("__h2") < cut2).count()
+        same = Window.partitionBy("__h2").orderBy("__h2")
+        ranked = ties.withColumn("__r", F.when(F.col("__h2") == cut2, F.row_number().over(same)))
+        ties = ranked.withColumn(
+            tag_col,
+            F.when((F.col("__h2") < cut2) | ((F.col("__h2") == cut2) & (F.col("__r") <= need2)), F.lit("test")).otherwise(
+                F.lit("train")
+            ),
+        ).drop("__r")
     rest = keyed.filter(F.col("__h") != cut).withColumn(
         tag_col, F.when(F.col("__h") < cut, F.lit("test")).otherwise(F.lit("train"))
     )
-    return rest.unionByName(ties).drop("__h")
+    return rest.unionByName(ties.drop("__h2")).drop("__h")
 
 
 def sample_n(df: DataFrame, n: int, id_col: str, seed: int = 42) -> DataFrame:

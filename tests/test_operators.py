@@ -297,3 +297,10 @@ def test_standardized_group_means_weighted_sum_is_zero(spark):
 def test_normalized_label_is_null_outside_set(spark):
     df = spark.createDataFrame([("Benign",), (" b ",)], "d string")
     assert [r.d for r in df.select(normalized_label(F.col("d"), ["M", "B"]).alias("d")).collect()] == [None, "B"]
+
+
+def test_exact_split_with_a_hot_repeated_id(spark):
+    rows = [(5, float(i)) for i in range(300)] + [(i, 0.0) for i in range(100, 200)] + [(5, 1.0)] * 3
+    df = spark.createDataFrame(rows, "id long, v double")
+    out = exact_split(df, "id", 0.3, 9).collect()
+    assert sum(1 for r in out if r.dataset_split == "test") == math.ceil(0.3 * len(rows))

@@ -47,23 +47,26 @@ def cumulative_counts(
     ``cum_c`` for each.
     """
     keys = list(keys)
-    if not keys:
-        out = cumulative_counts(df.withColumn("__all", F.lit(0)), ["__all"], value, counts, descending, buckets)
-        return out.drop("__all")
     per_value = df.groupBy(*keys, value).agg(*[F.sum(c).alias(c) for c in counts])
     fracs = [i / buckets for i in range(1, buckets)]
-    cuts = per_value.groupBy(*keys).agg(
-        F.percentile_approx(value, F.array(*[F.lit(f) for f in fracs]), 10000).alias("__cuts")
-    )
+    sketch = F.percentile_approx(value, F.array(*[F.lit(f) for f in fracs]), 10000).alias("__cuts")
     v = F.col(value)
-    bucketed = join_keys(per_value, cuts, keys).withColumn(
-        "__b", F.size(F.filter(F.col("__cuts"), lambda c: c < v))
-    ).drop("__cuts")
+    if keys:
+        cuts = per_value.groupBy(*keys).agg(sketch)
+        with_cuts = join_keys(per_value, cuts, keys)
+    else:
+        # one set of cut points: a handful of numbers, passed as literals
+        row = per_value.agg(sketch).first()
+        found = [float(c) for c in (row["__cuts"] or [])] if row is not None else []
+        with_cuts = per_value.withColumn("__cuts", F.array(*[F.lit(c) for c in found]).cast("array<double>"))
+    bucketed = with_cuts.withColumn("__b", F.size(F.filter(F.col("__cuts"), lambda c: c < v))).drop("__cuts")
     if descending:
         bucketed = bucketed.withColumn("__b", F.lit(buckets) - F.col("__b"))
     totals = bucketed.groupBy(*keys, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in counts])
-    # keys x buckets rows: a window over them is small
-    wt = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    # keys x buckets rows; without keys, one small partition of at most `buckets` rows
+    wt = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("__b").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     offsets = totals.select(
         *keys, "__b", *[F.coalesce(F.sum(f"__t_{c}").over(wt), F.lit(0)).alias(f"__o_{c}") for c in counts]
     )
@@ -94,8 +97,6 @@ def roc_auc(df: DataFrame, keys: Sequence[str], label: Column, score: str = "sco
     each distinct score. NULL when either class is absent.
     """
     keys = list(keys)
-    if not keys:
-        return roc_auc(df.withColumn("__all", F.lit(0)), ["__all"], label, score).drop("__all")
     lc = _label_counts(df, keys, label, score)
     cum = cumulative_counts(lc, keys, "score", ["pos", "neg"])
     contrib = F.col("pos") * ((F.col("cum_neg") - F.col("neg")) + F.lit(0.5) * F.col("neg"))
@@ -116,12 +117,17 @@ def roc_curve(df: DataFrame, label: Column, score: str = "score", keys: Sequence
     threshold. Collinear points are kept. The origin row has a NULL threshold.
     """
     keys = list(keys)
-    if not keys:
-        return roc_curve(df.withColumn("__all", F.lit(0)), label, score, ["__all"]).drop("__all")
     lc = _label_counts(df, keys, label, score)
     cum = cumulative_counts(lc, keys, "score", ["pos", "neg"], descending=True)
     tot = lc.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    pts = join_keys(cum, tot, keys).select(
+    if keys:
+        with_tot = join_keys(cum, tot, keys)
+    else:
+        # the two class totals are scalars
+        t = tot.first()
+        p_, n_ = int(t["P"] or 0), int(t["N"] or 0)
+        with_tot = cum.withColumn("P", F.lit(p_)).withColumn("N", F.lit(n_))
+    pts = with_tot.select(
         *keys,
         F.col("score").alias("threshold"),
         F.try_divide(F.col("cum_neg").cast("double"), F.col("N")).alias("fpr"),

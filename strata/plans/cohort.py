@@ -41,7 +41,7 @@ from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
 from strata.session import lake_path, materialize
 from strata.sources.sinks import append_run_summary, write_json_document, write_layer, write_report_rows
-from strata.sources.tables import read_merged, read_table, table_path
+from strata.sources.tables import read_merged, read_salvaged, read_table, table_path
 
 TABLE = "cohort_profiles"
 ID = "sample_id"
@@ -186,12 +186,21 @@ def validate_cohort_parquet(spark: SparkSession, root: str, target: str | None =
     summary beside the other reports.
     """
     target = target or lake_path(spark, root, "validate", "cohort")
-    df = read_merged(spark, table_path(root, TABLE))
+    path = table_path(root, TABLE)
+    detail = None
+    try:
+        df = read_merged(spark, path)
+        df.limit(1).count()
+    except Exception:
+        # a damaged delivery: keep every readable file and record the fallback
+        df, unread = read_salvaged(spark, path)
+        write_report_rows(unread, target + "/unread_files")
+        detail = "salvaged: read every readable file"
     checks, conformed = validate_cohort(df)
     checks = checks.cache()
     write_report_rows(schema_rows(conformed), target + "/schema_snapshot")
     rows = checks.filter(F.col("check") == "rows_read").first()
-    append_run_summary(spark, target + "/runs", JOB_VALIDATE, "SUCCESS", rows["value"] if rows else 0, None)
+    append_run_summary(spark, target + "/runs", JOB_VALIDATE, "SUCCESS", rows["value"] if rows else 0, None, detail)
     return checks
 
 

@@ -225,3 +225,19 @@ def test_typed_records_read_each_file_by_its_header(spark):
     got = sorted((r.id, r.diagnosis, r.radius_mean, r.note) for r in typed.collect())
     assert got == [(1, "M", 12.5, None), (3, "B", None, "x,y"), (4, "M", None, "z")]
     assert [r.record_no for r in bad.collect()] == [3]
+
+
+def test_validate_cohort_falls_back_to_salvage(spark, scratch):
+    from strata.plans import cohort
+
+    lake = os.path.join(scratch, "lake")
+    table = os.path.join(lake, "cohort_profiles.parquet")
+    spark.createDataFrame([(1, "USA", 50.0), (2, "UK", 130.0)], "sample_id long, country string, age_at_diagnosis double").coalesce(1).write.parquet(os.path.join(table, "a"))
+    with open(os.path.join(table, "broken.parquet"), "wb") as fh:
+        fh.write(b"PAR1 damaged fragment, made up for the test")
+    checks = {(r.check, r.column_name): r.value for r in cohort.validate_cohort_parquet(spark, lake, target=os.path.join(scratch, "out")).collect()}
+    assert checks[("rows_read", None)] == 2
+    assert checks[("range_violations", "age_at_diagnosis")] == 1
+    assert checks[("missing_column", "batch")] == 1
+    unread = spark.read.json(os.path.join(scratch, "out", "unread_files")).collect()
+    assert [os.path.basename(r.file) for r in unread] == ["broken.parquet"]

@@ -19,7 +19,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.columns import col
 from strata.operators.ranking import sample_n
 from strata.session import ship_package
 

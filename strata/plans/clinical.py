@@ -294,7 +294,7 @@ def cleansed_biopsy(spark: SparkSession, root: str) -> DataFrame:
     return materialize(out, "cleansed-biopsy")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB SQL over the raw table (a view named biopsy_measures) stating what the
 # jobs above return; the test suite compares each job with its statement.
 

@@ -160,7 +160,7 @@ def ingest_clinical_csv(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.parquet(target + "/table")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB SQL over the records (a view named biopsy_csv_records) stating what the
 # jobs above return; the test suite compares each job with its statement.
 

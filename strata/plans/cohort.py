@@ -448,7 +448,7 @@ def cohort_isolation_forest(spark: SparkSession, root: str, seed: int = 42) -> D
     return scored.select(ID, "decision_score", "is_anomaly")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB SQL over the raw table (a view named cohort_profiles) stating what the
 # jobs above return; the test suite compares each job with its statement.
 

@@ -363,7 +363,7 @@ def cleanse_image_catalog(spark: SparkSession, root: str, target: str | None = N
     return spark.read.parquet(target + "/table").select(*[col(c) for c in cols])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements
 # DuckDB SQL over the catalog (a view named image_catalog) stating what the
 # catalog jobs above return; the test suite compares each job with its statement.
 

@@ -1,4 +1,4 @@
-"""Every job that SQL can state exactly agrees with its reference SQL.
+"""Every job that SQL can state exactly agrees with its SQL statement.
 
 Runs on the sample with nulls, repeated rows and repeated keys (odd) and on
 the smallest scale folder.
@@ -48,7 +48,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
-def test_job_matches_reference_sql(spark, data_dir, folder, job, sql):
+def test_job_matches_sql_statement(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)
     expected = duck(root).sql(sql).df()
     assert_same(job(spark, root), expected)

@@ -19,6 +19,9 @@ Two families:
 
   A bracket that misses its rank (possible only with a sketch error) is retried
   with the whole value range for that target alone, so results are always exact.
+  A bracket holding more than ``BRACKET_CAP`` values (very large groups) is
+  first narrowed by re-sketching only its own values, so the final pick never
+  gathers more than the cap per target, whatever the table size.
 
   Groups small enough to buffer (``SMALL_GROUP`` values) skip the bracket:
   each is sorted whole in one aggregation, which needs fewer stages.
@@ -32,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.joins import join_keys
+from strata.session import materialize
 
 DEFAULT_ACCURACY = 10000
 
@@ -147,6 +151,64 @@ def _sorted_groups(vals: DataFrame, keys: list[str], probs: list[float]) -> Data
     )
 
 
+# Brackets may hold at most this many values before the final pick; larger
+# ones are narrowed first.
+BRACKET_CAP = 200_000
+REFINE_GRID = 1000
+
+
+def _bracket_counts(vals: DataFrame, keys: list[str], bounds: DataFrame) -> DataFrame:
+    """Per (keys, p): values below the bracket and values inside it (one aggregation)."""
+    bounds_arr = bounds.groupBy(*keys).agg(F.collect_list(F.struct("p", "lo", "hi")).alias("__bs"))
+    e = join_keys(vals, bounds_arr, keys).select(*keys, "value", F.explode("__bs").alias("__b"))
+    v = F.col("value")
+    return e.groupBy(*keys, F.col("__b.p").alias("p")).agg(
+        F.count(F.when(v < F.col("__b.lo"), 1)).alias("c_lt"),
+        F.count(F.when((v >= F.col("__b.lo")) & (v <= F.col("__b.hi")), 1)).alias("c_in"),
+    )
+
+
+def _refine(vals: DataFrame, keys: list[str], bounds: DataFrame, accuracy: int, cap: int) -> DataFrame:
+    """Narrow brackets holding more than ``cap`` values, round after round.
+
+    A round sketches only the values inside each wide bracket on a fixed grid
+    of probabilities and moves the bracket to the grid points around the
+    target ranks (measured from the bracket's lower end), shrinking it by
+    about the grid size per round. Brackets within the cap stay as they are.
+    """
+    grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
+    slack = 3.0 / accuracy
+    for _ in range(6):
+        # bounds is groups x probs rows; writing it each round keeps the plan
+        # from nesting the previous rounds
+        bounds = materialize(bounds, "quantile-bounds")
+        counted = materialize(join_keys(bounds, _bracket_counts(vals, keys, bounds), [*keys, "p"]), "quantile-counts")
+        if (counted.agg(F.max("c_in")).first()[0] or 0) <= cap:
+            return counted.drop("c_lt", "c_in")
+        wide = counted.filter(F.col("c_in") > cap)
+        inside = join_keys(
+            vals,
+            wide.groupBy(*keys).agg(F.collect_list(F.struct("p", "lo", "hi")).alias("__bs")),
+            keys,
+        ).select(*keys, "value", F.explode("__bs").alias("__b")).filter(
+            (F.col("value") >= F.col("__b.lo")) & (F.col("value") <= F.col("__b.hi"))
+        )
+        sk = inside.groupBy(*keys, F.col("__b.p").alias("p")).agg(
+            F.percentile_approx("value", F.array(*[F.lit(g) for g in grid]), accuracy).alias("__g")
+        )
+        lo_rank = F.least(F.col("r0"), F.col("r1")) - F.col("c_lt")
+        hi_rank = F.greatest(F.col("r0"), F.col("r2")) - F.col("c_lt")
+        lo_i = F.greatest(F.lit(0), F.floor((lo_rank / F.col("c_in") - F.lit(slack)) * REFINE_GRID - 1)).cast("int")
+        hi_i = F.least(F.lit(REFINE_GRID), F.ceil((hi_rank / F.col("c_in") + F.lit(slack)) * REFINE_GRID + 1)).cast("int")
+        narrowed = join_keys(wide, sk, [*keys, "p"]).select(
+            *keys, "n", "p", F.element_at("__g", lo_i + 1).alias("lo"), F.element_at("__g", hi_i + 1).alias("hi"),
+            "r0", "r1", "r2", "frac",
+        )
+        kept = counted.filter(F.col("c_in") <= cap).drop("c_lt", "c_in")
+        bounds = kept.unionByName(narrowed)
+    return bounds
+
+
 def exact_quantile_table(
     values: DataFrame,
     keys: Sequence[str],
@@ -154,6 +216,7 @@ def exact_quantile_table(
     value: str = "value",
     accuracy: int = DEFAULT_ACCURACY,
     small_group: int = SMALL_GROUP,
+    bracket_cap: int = BRACKET_CAP,
 ) -> DataFrame:
     """Exact quantiles ``(keys..., p, observed, interpolated)`` of non-NULL ``value`` per group.
 
@@ -163,11 +226,14 @@ def exact_quantile_table(
 
     One aggregation measures the groups (count and sketch). When no group has
     more than ``small_group`` values, each group is sorted whole in one more
-    aggregation; otherwise bracketed selection runs.
+    aggregation; otherwise bracketed selection runs, narrowing brackets that
+    hold more than ``bracket_cap`` values before the final pick.
     """
     keys = list(keys)
     if not keys:
-        out = exact_quantile_table(values.withColumn("__all", F.lit(0)), ["__all"], probs, value, accuracy, small_group)
+        out = exact_quantile_table(
+            values.withColumn("__all", F.lit(0)), ["__all"], probs, value, accuracy, small_group, bracket_cap
+        )
         return out.drop("__all")
     probs = [float(p) for p in probs]
     vals = values.select(*keys, F.col(value).cast("double").alias("value")).filter(F.col("value").isNotNull())
@@ -192,6 +258,7 @@ def exact_quantile_table(
         .select(*keys, "n", "__b.p", "__b.lo", "__b.hi")
         .select("*", r0.alias("r0"), r1.alias("r1"), r2.alias("r2"), frac.alias("frac"))
     )
+    bounds = _refine(vals, keys, bounds, accuracy, bracket_cap)
     # The picked table is groups x probs rows; caching it lets the bracket check
     # below and the caller's action share one pass over the values.
     picked = _select_ranks(vals, keys, bounds).cache()
@@ -221,9 +288,10 @@ def exact_quantiles(
     value: str = "value",
     accuracy: int = DEFAULT_ACCURACY,
     small_group: int = SMALL_GROUP,
+    bracket_cap: int = BRACKET_CAP,
 ) -> DataFrame:
     """``(keys..., p, quantile)`` of one kind: ``"observed"`` or ``"interpolated"``."""
     if kind not in ("observed", "interpolated"):
         raise ValueError(f"unknown quantile kind {kind!r}")
-    t = exact_quantile_table(values, keys, probs, value, accuracy, small_group)
+    t = exact_quantile_table(values, keys, probs, value, accuracy, small_group, bracket_cap)
     return t.select(*list(keys), "p", F.col(kind).alias("quantile"))

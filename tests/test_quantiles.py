@@ -31,6 +31,12 @@ def test_exact_quantiles_match_brute_force(spark, kind):
     got = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], probs, kind, accuracy=50, small_group=0).collect()}
     small = {(r.g, r.p): r.quantile for r in exact_quantiles(df, ["g"], probs, kind).collect()}
     assert got == pytest.approx(small)
+    # a tiny bracket cap forces the narrowing rounds
+    narrowed = {
+        (r.g, r.p): r.quantile
+        for r in exact_quantiles(df, ["g"], probs, kind, accuracy=50, small_group=0, bracket_cap=5).collect()
+    }
+    assert narrowed == pytest.approx(small)
     ref = _observed if kind == "observed" else _interp
     for g, vs in groups.items():
         for p in probs:

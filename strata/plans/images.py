@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col, nan_to_null
 from strata.functions.image_headers import (
     IMAGE_EXTENSIONS,
+    content_hash,
     extension,
     file_name,
     fixed_header,
@@ -107,7 +108,7 @@ def describe_files(files: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
         F.col("__h.mode").alias("mode"),
         F.col("__h.format").alias("format"),
         "size_bytes",
-        F.when(~F.col("__empty"), F.lower(F.md5(content))).alias("file_hash"),
+        content_hash(content, "md5").alias("file_hash"),
         status.alias("status"),
     )
 

@@ -241,3 +241,14 @@ def test_validate_cohort_falls_back_to_salvage(spark, scratch):
     assert checks[("missing_column", "batch")] == 1
     unread = spark.read.json(os.path.join(scratch, "out", "unread_files")).collect()
     assert [os.path.basename(r.file) for r in unread] == ["broken.parquet"]
+
+
+def test_content_hash_algorithms(spark):
+    import hashlib
+
+    from strata.functions.image_headers import content_hash
+
+    df = spark.createDataFrame([(b"abc",), (b"",), (None,)], "c binary")
+    for alg, fn in [("md5", hashlib.md5), ("sha1", hashlib.sha1), ("sha256", hashlib.sha256)]:
+        got = [r.h for r in df.select(content_hash(F.col("c"), alg).alias("h")).collect()]
+        assert got == [fn(b"abc").hexdigest(), None, None]

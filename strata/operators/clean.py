@@ -9,6 +9,7 @@ number of columns.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StructType
 
 from strata.functions.columns import col, nan_to_null, normalized_label, label_or_token
-from strata.operators.quantiles import approx_quantiles, exact_quantiles
+from strata.operators.quantiles import approx_quantiles, exact_quantiles, order_statistics
 from strata.operators.reshape import unpivot_features
 
 
@@ -312,3 +313,63 @@ def union_evolving(dfs: Sequence[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def fit_median_and_fences(
+    df: DataFrame, features: Sequence[str], factor: float = 1.5
+) -> tuple[dict[str, float | None], dict[str, tuple[float, float] | None], dict[str, int]]:
+    """Exact observed medians, and IQR fences of the columns *after* their NULLs
+    are filled with those medians, from one selection of order statistics.
+
+    Filling adds ``m`` copies of the median ``med`` to the ``n`` observed values,
+    so the imputed column's ``R``-th smallest value is ``s[R]`` when that is below
+    ``med``, else ``s[R - m]`` when that is above ``med``, else ``med`` (``s`` the
+    sorted observed values). Medians and quartiles therefore need only the
+    observed values' order statistics at a few ranks per column. Returns
+    ``(medians, fences, null_counts)``; fences are ``None`` for an IQR of 0 or
+    an all-NULL column.
+    """
+    spark = df.sparkSession
+    total, nonnull = column_counts(df.select(*[nan_to_null(col(f)).alias(f) for f in features]))
+    wanted = []
+    plan = {}
+    for f in features:
+        n = nonnull[f]
+        m = total - n
+        if n == 0:
+            plan[f] = None
+            continue
+        r_med = max(1, math.ceil(0.5 * n - 1e-9))
+        r1 = min(total, max(1, math.ceil(0.25 * total - 1e-9)))
+        r3 = min(total, max(1, math.ceil(0.75 * total - 1e-9)))
+        plan[f] = (m, r1, r3)
+        wanted += [(f, "med", r_med), (f, "q1", r1), (f, "q1m", r1 - m), (f, "q3", r3), (f, "q3m", r3 - m)]
+    medians: dict[str, float | None] = {f: None for f in features}
+    fences: dict[str, tuple[float, float] | None] = {f: None for f in features}
+    nulls = {f: total - nonnull[f] for f in features}
+    if not wanted:
+        return medians, fences, nulls
+    ranks = spark.createDataFrame(wanted, "feature string, t string, rank long")
+    long = unpivot_features(df, [], features)
+    got = {(r["feature"], r["t"]): r["value"] for r in order_statistics(long, ["feature"], ranks).collect()}
+
+    def imputed_at(f, name, med):
+        a = got.get((f, name))
+        b = got.get((f, name + "m"))
+        if a is not None and a < med:
+            return a
+        if b is not None and b > med:
+            return b
+        return med
+
+    for f in features:
+        if plan[f] is None:
+            continue
+        med = got[(f, "med")]
+        medians[f] = med
+        q1 = imputed_at(f, "q1", med)
+        q3 = imputed_at(f, "q3", med)
+        if q3 - q1 != 0:
+            iqr = q3 - q1
+            fences[f] = (q1 - factor * iqr, q3 + factor * iqr)
+    return medians, fences, nulls

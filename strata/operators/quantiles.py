@@ -295,3 +295,48 @@ def exact_quantiles(
         raise ValueError(f"unknown quantile kind {kind!r}")
     t = exact_quantile_table(values, keys, probs, value, accuracy, small_group, bracket_cap)
     return t.select(*list(keys), "p", F.col(kind).alias("quantile"))
+
+
+def order_statistics(
+    values: DataFrame,
+    keys: Sequence[str],
+    ranks: DataFrame,
+    value: str = "value",
+    accuracy: int = DEFAULT_ACCURACY,
+    small_group: int | None = None,
+    bracket_cap: int | None = None,
+) -> DataFrame:
+    """The ``rank``-th smallest non-NULL ``value`` (1-based) for each row of ``ranks``.
+
+    ``ranks`` has the key columns, a target name ``t`` and a ``rank``; the
+    result is ``(keys..., t, value)``, NULL when the rank is outside 1..n.
+    Small groups are sorted whole; large ones start from the whole value
+    range and are narrowed by sketch rounds before the exact pick.
+    """
+    keys = list(keys)
+    small_group = SMALL_GROUP if small_group is None else small_group
+    bracket_cap = BRACKET_CAP if bracket_cap is None else bracket_cap
+    vals = values.select(*keys, F.col(value).cast("double").alias("value")).filter(F.col("value").isNotNull())
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.agg(F.max("n")).first()[0] or 0
+    if largest <= small_group:
+        g = vals.groupBy(*keys).agg(F.array_sort(F.collect_list("value")).alias("__s"))
+        j = join_keys(ranks, g, keys, "left")
+        r = F.col("rank").cast("int")
+        pick = F.when((r >= 1) & (r <= F.size("__s")), F.element_at("__s", F.greatest(r, F.lit(1))))
+        return j.select(*keys, "t", pick.alias("value"))
+    targets = join_keys(ranks, sizes, keys).filter((F.col("rank") >= 1) & (F.col("rank") <= F.col("n")))
+    bounds = targets.select(
+        *keys,
+        "n",
+        F.col("t").alias("p"),
+        F.lit(float("-inf")).alias("lo"),
+        F.lit(float("inf")).alias("hi"),
+        F.col("rank").cast("long").alias("r0"),
+        F.col("rank").cast("long").alias("r1"),
+        F.col("rank").cast("long").alias("r2"),
+        F.lit(0.0).alias("frac"),
+    )
+    bounds = _refine(vals, keys, bounds, accuracy, bracket_cap)
+    picked = _select_ranks(vals, keys, bounds).select(*keys, F.col("p").alias("t"), F.col("v0").alias("value"))
+    return join_keys(ranks.select(*keys, "t"), picked, [*keys, "t"], "left")

@@ -26,6 +26,7 @@ from strata.operators.clean import (
     dedup_by_key,
     fit_iqr_fences,
     fit_median,
+    fit_median_and_fences,
     outside_counts,
     run_timestamp,
     select_features,
@@ -240,12 +241,16 @@ def cleanse_labelled(
     invalid = rows_dedup - stage_counts[label]
     report["invalid_labels"] = invalid
     nulls = {f: rows_dedup - stage_counts[f] for f in feats}
-    medians = fit_median(stage, feats, rel_err)
+    if rel_err is None:
+        # exact: medians and post-imputation fences from one order-statistic selection
+        medians, fences, _ = fit_median_and_fences(stage, feats, factor)
+    else:
+        medians = fit_median(stage, feats, rel_err)
+        fences = fit_iqr_fences(apply_fill(stage, medians), feats, factor, rel_err)
     report["imputed"] = [
         {"column": f, "nulls": nulls[f], "median": medians[f]} for f in feats if nulls[f] > 0
     ]
     imputed = apply_fill(stage, medians)
-    fences = fit_iqr_fences(imputed, feats, factor, rel_err)
     clamped_counts = outside_counts(imputed, fences)
     report["clamped"] = [
         {"column": f, "values": clamped_counts[f], "lower": round_half_up(fences[f][0], 4), "upper": round_half_up(fences[f][1], 4)}

@@ -304,3 +304,26 @@ def test_exact_split_with_a_hot_repeated_id(spark):
     df = spark.createDataFrame(rows, "id long, v double")
     out = exact_split(df, "id", 0.3, 9).collect()
     assert sum(1 for r in out if r.dataset_split == "test") == math.ceil(0.3 * len(rows))
+
+
+@pytest.mark.parametrize("small_group", [100_000, 0])
+def test_median_and_fences_match_two_step_fit(spark, monkeypatch, small_group):
+    from strata.operators import quantiles
+
+    monkeypatch.setattr(quantiles, "SMALL_GROUP", small_group)
+    monkeypatch.setattr(quantiles, "BRACKET_CAP", 7 if small_group == 0 else quantiles.BRACKET_CAP)
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        a = rng.choice([None, None, 5.0, rng.gauss(5, 2)])
+        b = None if i % 3 == 0 else float(rng.randint(0, 9))
+        c = None if i < 390 else float(i)
+        rows.append((a, b, c, float("nan") if i % 50 == 0 else rng.random()))
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    feats = ["a", "b", "c", "d"]
+    med, fences, nulls = clean.fit_median_and_fences(df, feats)
+    med2 = clean.fit_median(df, feats)
+    fences2 = clean.fit_iqr_fences(clean.apply_fill(df, med2), feats)
+    assert med == med2
+    assert fences == fences2
+    assert nulls["d"] == 8 and nulls["c"] == 390

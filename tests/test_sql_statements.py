@@ -46,7 +46,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_job_matches_sql_statement(spark, data_dir, folder, job, sql):
     root = os.path.join(data_dir, folder)

@@ -74,9 +74,31 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("overwrite").parquet(path)
+    _CREATED.append(path)
     return spark.read.parquet(path)
 
 
+_CREATED: list[str] = []
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the scratch tables this process wrote with ``materialize``.
+
+    Only folders this run created are removed. Call it once the results that
+    read them have been written or collected; returns how many were removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _CREATED:
+        p = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+            removed += 1
+    return removed
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -252,3 +252,12 @@ def test_content_hash_algorithms(spark):
     for alg, fn in [("md5", hashlib.md5), ("sha1", hashlib.sha1), ("sha256", hashlib.sha256)]:
         got = [r.h for r in df.select(content_hash(F.col("c"), alg).alias("h")).collect()]
         assert got == [fn(b"abc").hexdigest(), None, None]
+
+
+def test_release_scratch_removes_only_own_tables(spark):
+    from strata.session import materialize, release_scratch
+
+    kept = materialize(spark.range(5), "kept")
+    assert kept.count() == 5
+    assert release_scratch(spark) >= 1
+    assert release_scratch(spark) == 0

@@ -257,11 +257,13 @@ def export_bi_tables(spark: SparkSession, root: str, target: str | None = None)
     target = target or lake_path(spark, root, "exports", "bi")
     results = []
 
-    def attempt(name, build):
+    def attempt(name, build, writes_itself=False):
         path = f"{target}/{name}"
         try:
-            df = build()
-            export_csv(df, path)
+            if writes_itself:
+                build(path)
+            else:
+                export_csv(build(), path)
             n = spark.read.option("header", True).csv(path).count()
             results.append((name, path, n, "SUCCESS"))
         except Exception as exc:  # one dataset failing does not stop the others
@@ -273,7 +275,7 @@ def export_bi_tables(spark: SparkSession, root: str, target: str | None = None)
         imp["t"] = export_forest_importance(spark, root)
         return imp["t"]
 
-    attempt("clinical_pca", lambda: clinical_models.clinical_bi_export(spark, root, target=target + "/_clinical_pca_stage"))
+    attempt("clinical_pca", lambda path: clinical_models.clinical_bi_export(spark, root, target=path), writes_itself=True)
     attempt("feature_importance", importance)
     attempt("radar", lambda: radar_means(spark, root, imp.get("t")))
     attempt("cohort_clusters", lambda: cohort_export(spark, root))

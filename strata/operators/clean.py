@@ -373,3 +373,38 @@ def fit_median_and_fences(
             iqr = q3 - q1
             fences[f] = (q1 - factor * iqr, q3 + factor * iqr)
     return medians, fences, nulls
+
+
+def impute_median(
+    df: DataFrame, columns: Sequence[str], rel_err: float | None = None
+) -> tuple[DataFrame, list[dict]]:
+    """Fill each column's NULLs (and NaN) with its observed median; all-NULL columns stay NULL.
+
+    Returns the table and a report row per column with NULLs: column, nulls, median.
+    """
+    columns = [c for c in columns if c in df.columns]
+    nulls = null_counts(df, columns)
+    med = fit_median(df, columns, rel_err)
+    report = [{"column": c, "nulls": nulls[c], "median": med[c]} for c in columns if nulls[c] > 0]
+    return apply_fill(df, {c: med[c] for c in columns if nulls[c] > 0}), report
+
+
+def clamp_iqr(
+    df: DataFrame, columns: Sequence[str], factor: float = 1.5, rel_err: float | None = None
+) -> tuple[DataFrame, list[dict]]:
+    """Clamp each column to ``[Q1 - f*IQR, Q3 + f*IQR]`` (observed quartiles); IQR 0 leaves it alone.
+
+    NULL stays NULL and no row is dropped. Returns the table and a report row
+    per clamped column: column, values clamped, fences (4 decimals).
+    """
+    from strata.functions.columns import round_half_up
+
+    columns = [c for c in columns if c in df.columns]
+    fences = fit_iqr_fences(df, columns, factor, rel_err)
+    counts = outside_counts(df, fences)
+    report = [
+        {"column": c, "values": counts[c], "lower": round_half_up(fences[c][0], 4), "upper": round_half_up(fences[c][1], 4)}
+        for c in columns
+        if fences.get(c) and counts.get(c, 0) > 0
+    ]
+    return apply_clamp(df, fences), report

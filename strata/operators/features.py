@@ -138,3 +138,12 @@ def project(arr: Column, comps: Components, k: int | None = None, center: np.nda
 def column_means(df: DataFrame, arr: str, p: int) -> np.ndarray:
     row = df.select(*[F.avg(F.col(arr)[i]).alias(f"m{i}") for i in range(p)]).first()
     return np.array([row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(p)])
+
+
+def explained_variance(spark, comps: Components) -> DataFrame:
+    """``(component, eigenvalue, pct, cumulative_pct)`` of fitted components."""
+    ev = comps.eigenvalues
+    pct = 100.0 * comps.explained
+    cum = np.cumsum(pct)
+    rows = [(j + 1, float(ev[j]), float(pct[j]), float(cum[j])) for j in range(len(ev))]
+    return spark.createDataFrame(rows, "component int, eigenvalue double, pct double, cumulative_pct double")

@@ -178,3 +178,27 @@ def silhouette_sample(
 
     sdf = spark.createDataFrame(local[[id_col, label, arr]], s.schema)
     return sdf.repartition(max(1, min(8, len(local) // 125 + 1))).mapInPandas(score, schema)
+
+
+def confusion_matrix(df: DataFrame, label: Column, pred: Column) -> DataFrame:
+    """``(cell, count, share)`` for tn, fp, fn, tp; shares are of all rows; zero-filled."""
+    cells = confusion_counts(df, label, pred)
+    n = sum(cells.values())
+    return df.sparkSession.createDataFrame(
+        [(k, cells[k], (cells[k] / n) if n else 0.0) for k in ("tn", "fp", "fn", "tp")],
+        "cell string, count bigint, share double",
+    )
+
+
+def kmeans_sweep(
+    df: DataFrame, arr: str, id_col: str, ks=range(2, 7), sample: int = 1000, seed: int = 42
+) -> DataFrame:
+    """Elbow table ``(k, inertia, silhouette)``: k-means per k, silhouette on a seeded sample."""
+    spark = df.sparkSession
+    rows = []
+    for k in ks:
+        model = fit_kmeans(df, arr, int(k), seed)
+        lab = assign_clusters(model, df, arr).withColumn("__cl", F.col("cluster_id").cast("string"))
+        sil = silhouette_sample(lab, arr, "__cl", id_col, sample, seed).agg(F.avg("silhouette")).first()[0]
+        rows.append((int(k), kmeans_inertia(model), float(sil) if sil is not None else None))
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +33,16 @@ from strata.operators.clean import (
     run_timestamp,
     select_features,
 )
-from strata.operators.features import Components, assemble, fit_pca, fit_standardizer, project, standardized_array
-from strata.operators.models import assign_clusters, fit_kmeans, kmeans_inertia, silhouette_sample
+from strata.operators.features import (
+    Components,
+    assemble,
+    explained_variance,
+    fit_pca,
+    fit_standardizer,
+    project,
+    standardized_array,
+)
+from strata.operators.models import assign_clusters, fit_kmeans, kmeans_sweep, silhouette_sample
 from strata.operators.profile import duplicate_row_count, null_profile, range_violations, schema_rows
 from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
@@ -294,11 +301,7 @@ def cohort_explained_variance(spark: SparkSession, root: str, k: int = 10) -> Da
     df = dedup_exact(read_cohort(spark, root))
     z = standardize(df, [ID], features_of(df))
     d = z.table.select(dense().alias("__z"))
-    comps = fit_pca(d, "__z", k)
-    ev = comps.eigenvalues
-    pct = 100.0 * comps.explained
-    rows = [(j + 1, float(ev[j]), float(pct[j]), float(np.cumsum(pct)[j])) for j in range(len(ev))]
-    return spark.createDataFrame(rows, "component int, eigenvalue double, pct double, cumulative_pct double")
+    return explained_variance(spark, fit_pca(d, "__z", k))
 
 
 # ---------------------------------------------------------------- anomaly score (norm of 5 PCs)
@@ -385,13 +388,7 @@ def cohort_kmeans_sweep(spark: SparkSession, root: str, ks=range(2, 7), sample:
     z = standardize(df, [ID], features_of(df))
     scores, _ = principal_scores(z, 2)
     pts = materialize(scores.withColumnRenamed("pcs", "pca_features"), "cohort-pca2")
-    rows = []
-    for k in ks:
-        model = fit_kmeans(pts, "pca_features", k, seed)
-        lab = assign_clusters(model, pts, "pca_features").withColumn("cluster", F.col("cluster_id").cast("string"))
-        sil = silhouette_sample(lab, "pca_features", "cluster", ID, sample, seed).agg(F.avg("silhouette")).first()[0]
-        rows.append((int(k), kmeans_inertia(model), float(sil) if sil is not None else None))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double")
+    return kmeans_sweep(pts, "pca_features", ID, ks, sample, seed)
 
 
 def subtype_silhouette_sample(spark: SparkSession, root: str, sample: int = 1000, seed: int = 42) -> DataFrame:

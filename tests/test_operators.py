@@ -327,3 +327,20 @@ def test_median_and_fences_match_two_step_fit(spark, monkeypatch, small_group):
     assert med == med2
     assert fences == fences2
     assert nulls["d"] == 8 and nulls["c"] == 390
+
+
+def test_impute_and_clamp_reports(spark):
+    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 100)] + [(None,)], "v double")
+    filled, rep = clean.impute_median(df, ["v", "absent"])
+    assert rep == [{"column": "v", "nulls": 1, "median": 3.0}]
+    clamped, rep2 = clean.clamp_iqr(filled, ["v"])
+    assert rep2 and rep2[0]["column"] == "v" and rep2[0]["values"] == 1
+    assert clamped.count() == 6
+
+
+def test_confusion_matrix_shares(spark):
+    from strata.operators.models import confusion_matrix
+
+    df = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)], "y double, p double")
+    got = {r.cell: (r["count"], r.share) for r in confusion_matrix(df, F.col("y"), F.col("p")).collect()}
+    assert got == {"tn": (2, 0.5), "fp": (1, 0.25), "fn": (0, 0.0), "tp": (1, 0.25)}

@@ -34,8 +34,8 @@ from strata.operators.clean import (
 from strata.operators.profile import distinct_values, null_profile
 from strata.operators.ranking import roc_auc, roc_curve
 from strata.session import lake_path, materialize
-from strata.sources.sinks import write_layer, write_report_rows
-from strata.sources.tables import read_table
+from strata.sources.sinks import layer_is_current, write_layer, write_report_rows
+from strata.sources.tables import read_table, table_path
 
 TABLE = "biopsy_measures"
 ID = "id"
@@ -276,7 +276,7 @@ def cleanse_clinical(spark: SparkSession, root: str, target: str | None = None)
     out, report = cleanse_labelled(raw)
     ordered = [c for c in out.columns]
     write_layer(out, target + "/table", partition_by=LABEL)
-    published = spark.read.parquet(target + "/table").select(*[col(c) for c in ordered])
+    published = spark.read.schema(out.schema).parquet(target + "/table").select(*[col(c) for c in ordered])
     report["rows_out"] = published.count()
     write_report_rows(null_profile(published), target + "/null_profile")
     write_report_rows(
@@ -290,13 +290,19 @@ def cleanse_clinical(spark: SparkSession, root: str, target: str | None = None)
 
 
 def cleansed_biopsy(spark: SparkSession, root: str) -> DataFrame:
-    """The cleansed biopsy table (computed, not published), materialised once.
+    """The cleansed biopsy layer, as the model jobs start from it.
 
-    Model jobs fit several estimators on it; reading a written table avoids
-    recomputing the cleanse for each fit.
+    Reads the layer ``cleanse_clinical`` published when it is newer than the
+    raw table; otherwise runs the cleanse first (which publishes it). Jobs are
+    chained through the lake's files, so each model job does not redo the
+    cleanse.
     """
-    out, _ = cleanse_labelled(read_biopsy(spark, root))
-    return materialize(out, "cleansed-biopsy")
+    layer = lake_path(spark, root, "cleanse", "clinical") + "/table"
+    if layer_is_current(spark, layer, table_path(root, TABLE)):
+        cols = [c for c in spark.read.parquet(layer).columns if c != LABEL]
+        order = [ID, LABEL, *[c for c in cols if c != ID]]
+        return spark.read.parquet(layer).select(*[col(c) for c in order])
+    return cleanse_clinical(spark, root)
 
 
 # ---------------------------------------------------------------- SQL statements

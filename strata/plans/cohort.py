@@ -47,7 +47,7 @@ from strata.operators.profile import duplicate_row_count, null_profile, range_vi
 from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
 from strata.session import lake_path, materialize
-from strata.sources.sinks import append_run_summary, write_json_document, write_layer, write_report_rows
+from strata.sources.sinks import append_run_summary, layer_is_current, write_json_document, write_layer, write_report_rows
 from strata.sources.tables import read_merged, read_salvaged, read_table, table_path
 
 TABLE = "cohort_profiles"
@@ -239,7 +239,7 @@ def cleanse_cohort(spark: SparkSession, root: str, target: str | None = None) ->
     out, report = cleanse_wide(read_cohort(spark, root))
     cols = out.columns
     write_layer(out, target + "/table", partition_by=SUBTYPE)
-    published = spark.read.parquet(target + "/table").select(*[col(c) for c in cols])
+    published = spark.read.schema(out.schema).parquet(target + "/table").select(*[col(c) for c in cols])
     report["rows_out"] = published.count()
     write_json_document(spark, report, target + "/report")
     append_run_summary(spark, target + "/runs", JOB_CLEANSE, "SUCCESS", report["rows_in"], report["rows_out"])
@@ -338,9 +338,18 @@ def anomaly_score_histogram(spark: SparkSession, root: str, bins: int = 50) -> D
 
 
 def curated_input(spark: SparkSession, root: str) -> DataFrame:
-    """The cleansed cohort table (computed here, not published)."""
-    out, _ = cleanse_wide(read_cohort(spark, root))
-    return out
+    """The cleansed cohort layer the curation jobs start from.
+
+    Reads the layer ``cleanse_cohort`` published when it is newer than the raw
+    table; otherwise runs the cleanse first (which publishes it).
+    """
+    layer = lake_path(spark, root, "cleanse", "cohort") + "/table"
+    if layer_is_current(spark, layer, table_path(root, TABLE)):
+        raw_cols = [c for c in read_cohort(spark, root).columns]
+        published = spark.read.parquet(layer)
+        order = [c for c in raw_cols if c in published.columns] + [c for c in published.columns if c not in raw_cols]
+        return published.select(*[col(c) for c in order])
+    return cleanse_cohort(spark, root)
 
 
 def meta_columns(df: DataFrame) -> list[str]:

@@ -100,3 +100,28 @@ def append_run_summary(
         [(job, ts, status, rows_in, rows_out, detail)],
         "job string, run_ts string, status string, rows_in bigint, rows_out bigint, detail string",
     ).write.mode("append").parquet(path)
+
+
+def modification_time(spark: SparkSession, path: str) -> int | None:
+    """Latest modification time (ms) of a file or of the files under a folder; None if absent."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return None
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return int(status.getModificationTime())
+    latest = int(status.getModificationTime())
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        latest = max(latest, int(files.next().getModificationTime()))
+    return latest
+
+
+def layer_is_current(spark: SparkSession, layer: str, source: str) -> bool:
+    """True when a published layer exists and was written after its source last changed."""
+    done = modification_time(spark, layer.rstrip("/") + "/_SUCCESS")
+    src = modification_time(spark, source)
+    return done is not None and src is not None and done >= src

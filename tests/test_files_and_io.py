@@ -261,3 +261,18 @@ def test_release_scratch_removes_only_own_tables(spark):
     assert kept.count() == 5
     assert release_scratch(spark) >= 1
     assert release_scratch(spark) == 0
+
+
+def test_layer_is_current_follows_source_changes(spark, scratch):
+    import time
+
+    src = os.path.join(scratch, "src.parquet")
+    layer = os.path.join(scratch, "layer")
+    spark.range(3).write.parquet(src)
+    assert sinks.layer_is_current(spark, layer, src) is False
+    time.sleep(1.1)
+    spark.range(2).write.parquet(layer)
+    assert sinks.layer_is_current(spark, layer, src) is True
+    time.sleep(1.1)
+    spark.range(4).write.mode("overwrite").parquet(src)
+    assert sinks.layer_is_current(spark, layer, src) is False

@@ -115,47 +115,91 @@ def fisher_ratio(
     )
 
 
+def _comoment_partials(p: int, shifts: list[float]):
+    """Per-batch pairwise-complete sums for all feature pairs, by masked matrix products."""
+    import numpy as np
+    import pandas as pd
+
+    shift = np.asarray(shifts, dtype=float)
+
+    def run(batches):
+        n = np.zeros((p, p))
+        sx = np.zeros((p, p))
+        sxx = np.zeros((p, p))
+        sxy = np.zeros((p, p))
+        seen = False
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seen = True
+            x = pdf.to_numpy(dtype=float, na_value=np.nan)
+            m = ~np.isnan(x)
+            x0 = np.where(m, x - shift, 0.0)
+            mf = m.astype(float)
+            n += mf.T @ mf  # rows where both i and j are present
+            sx += x0.T @ mf  # sum of x_i over rows where j is present
+            sxx += (x0 * x0).T @ mf
+            sxy += x0.T @ x0
+        if not seen:
+            return
+        i, j = np.triu_indices(p)
+        yield pd.DataFrame(
+            {
+                "i": i.astype("int32"),
+                "j": j.astype("int32"),
+                "n": n[i, j],
+                "sx": sx[i, j],
+                "sy": sx[j, i],
+                "sxx": sxx[i, j],
+                "syy": sxx[j, i],
+                "sxy": sxy[i, j],
+            }
+        )
+
+    return run
+
+
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included), on pairwise-complete rows.
 
-    Each row emits its ``p(p+1)/2`` unordered pairs inside the scan stage; the
-    co-moments are aggregated per pair with partial aggregation, so the shuffle
-    carries one small row per pair and partition. r is NULL when fewer than 2
-    complete rows exist or either side is constant on them.
+    Each task turns its Arrow batches into pairwise-complete sums for all
+    pairs at once with masked matrix products (values shifted by each
+    feature's exact minimum, so a constant column has exactly zero spread),
+    and emits one small row per pair; Spark adds the partial sums up. r is
+    NULL when fewer than 2 complete rows exist or either side is constant on
+    them.
     """
+    from strata.session import ship_package
+
     features = list(features)
     p = len(features)
-    ii = [i for i in range(p) for j in range(i, p)]
-    jj = [j for i in range(p) for j in range(i, p)]
-    # one array per row, then one generated row per unordered pair: the
-    # generated code stays small whatever the number of features
-    vals = df.select(F.array(*[nan_to_null(col(f)) for f in features]).alias("__a"))
-    pair = F.explode(F.sequence(F.lit(0), F.lit(len(ii) - 1))).alias("__k")
-    ia = F.array(*[F.lit(i) for i in ii])
-    ja = F.array(*[F.lit(j) for j in jj])
-    long = (
-        vals.select("__a", pair)
-        .select(F.element_at(ia, F.col("__k") + 1).alias("i"), F.element_at(ja, F.col("__k") + 1).alias("j"), "__a")
-        .select("i", "j", F.element_at("__a", F.col("i") + 1).alias("x"), F.element_at("__a", F.col("j") + 1).alias("y"))
-    )
-    mom = long.groupBy("i", "j").agg(
-        F.count(F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.lit(1))).alias("n"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-    )
-    raw = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    spark = df.sparkSession
+    ship_package(spark)
+    vals = df.select(*[nan_to_null(col(f)).alias(f"v{i}") for i, f in enumerate(features)])
+    mins = vals.agg(*[F.min(f"v{i}").alias(f"m{i}") for i in range(p)]).first()
+    shifts = [float(mins[f"m{i}"]) if mins[f"m{i}"] is not None else 0.0 for i in range(p)]
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    partial = vals.mapInPandas(_comoment_partials(p, shifts), schema)
+    tot = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    n = F.col("n")
+    cxy = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    raw = F.when((vx > 0) & (vy > 0), cxy / F.sqrt(vx * vy))
     # clamp rounding overshoot; greatest/least would turn a NULL r into a bound
-    r = F.when((F.col("n") >= 2) & raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
+    r = F.when((n >= 2) & raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
     names = F.array(*[F.lit(f) for f in features])
-    upper = mom.select("i", "j", r.alias("r"), "n")
+    pairs = spark.createDataFrame([(i, j) for i in range(p) for j in range(i, p)], "i int, j int")
+    # every pair is listed, also when no partition saw a value
+    upper = pairs.join(tot, ["i", "j"], "left").select(
+        "i", "j", r.alias("r"), F.coalesce(n, F.lit(0.0)).cast("long").alias("n")
+    )
     lower = upper.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r", "n")
-    both = upper.unionByName(lower)
-    return both.select(
+    return upper.unionByName(lower).select(
         F.element_at(names, F.col("i") + 1).alias("feature_a"),
         F.element_at(names, F.col("j") + 1).alias("feature_b"),
         "r",
-        F.col("n").cast("long").alias("n"),
+        "n",
     )
 
 

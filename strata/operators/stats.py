@@ -273,6 +273,38 @@ def box_stats(df: DataFrame, group: str, features: Sequence[str], whisker: float
     return w.select(*keys, "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
+def _kernel_partials(group: str, params: dict, points: int):
+    """Per-batch Gaussian kernel sums on each (group, feature) grid, by NumPy broadcasting."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for (g, f), part in pdf.groupby([group, "feature"], dropna=False, sort=False):
+                key = (g, f)
+                if key not in params:
+                    continue
+                h, lo, step = params[key]
+                grid = lo + step * np.arange(points)
+                v = part["value"].to_numpy(dtype=float)
+                # chunks bound the (values x grid) matrix held at once
+                total = acc.get(key, np.zeros(points))
+                for k in range(0, len(v), 4096):
+                    u = (grid[None, :] - v[k : k + 4096, None]) / h
+                    total = total + np.exp(-0.5 * u * u).sum(axis=0)
+                acc[key] = total
+        if not acc:
+            return
+        rows = [(g, f, i, float(lo_step[1] + lo_step[2] * i), float(tot[i]))
+                for (g, f), tot in acc.items()
+                for lo_step in [params[(g, f)]]
+                for i in range(points)]
+        yield pd.DataFrame(rows, columns=[group, "feature", "point_index", "x", "k"])
+
+    return run
+
+
 def kernel_density(
     df: DataFrame,
     group: str,
@@ -283,11 +315,17 @@ def kernel_density(
 
     The grid spans the feature's minimum to maximum over all groups. Bandwidth
     is Silverman's rule ``1.06 * s * n^(-1/5)`` per group; groups with fewer
-    than 2 values or ``s = 0`` get no rows. Each value contributes to the
-    ``points`` grid positions inside the scan stage and partial sums are
-    aggregated per (group, feature, point).
+    than 2 values or ``s = 0`` get no rows, nor do rows with a NULL group.
+    One aggregation finds grids and
+    bandwidths (a row per group and feature, sent to the tasks); each task
+    then sums the kernels of its values on every grid point with NumPy and
+    emits one row per grid point, and Spark adds the partial sums.
     """
-    long = unpivot_features(df, [group], features)
+    from strata.session import ship_package
+
+    spark = df.sparkSession
+    ship_package(spark)
+    long = unpivot_features(df.filter(col(group).isNotNull()), [group], features)
     span = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     bw = (
         long.groupBy(group, "feature")
@@ -295,23 +333,28 @@ def kernel_density(
         .filter((F.col("n") >= 2) & (F.col("s") > 0))
         .withColumn("h", F.lit(1.06) * F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
         .join(span, "feature")
+        .collect()  # one row per group and feature
     )
-    step = F.when(F.lit(points) > 1, (F.col("hi") - F.col("lo")) / F.lit(points - 1)).otherwise(F.lit(0.0))
-    contrib = (
-        join_keys(long, bw.select(group, "feature", "h", "lo", "hi"), [group, "feature"])
-        .select(group, "feature", "value", "h", "lo", step.alias("step"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index"))
-        .withColumn("x", F.col("lo") + F.col("point_index") * F.col("step"))
-        .withColumn("u", (F.col("x") - F.col("value")) / F.col("h"))
-        .groupBy(group, "feature", "point_index")
-        .agg(F.first("x").alias("x"), F.sum(F.exp(F.lit(-0.5) * F.col("u") * F.col("u"))).alias("k"))
-    )
+    params = {}
+    norms = []
+    for r in bw:
+        step = (r["hi"] - r["lo"]) / (points - 1) if points > 1 else 0.0
+        params[(r[group], r["feature"])] = (float(r["h"]), float(r["lo"]), float(step))
+        norms.append((r[group], r["feature"], float(r["n"]) * float(r["h"])))
+    gtype = df.schema[group].dataType.simpleString()
+    schema = f"{group} {gtype}, feature string, point_index int, x double, k double"
+    if not params:
+        return spark.createDataFrame([], f"{group} {gtype}, feature string, point_index int, x double, density double")
+    partial = long.mapInPandas(_kernel_partials(group, params, points), schema)
+    sums = partial.groupBy(group, "feature", "point_index").agg(F.first("x").alias("x"), F.sum("k").alias("k"))
+    nh = spark.createDataFrame(norms, f"{group} {gtype}, feature string, nh double")
     inv_sqrt_2pi = 0.3989422804014327
-    return join_keys(contrib, bw.select(group, "feature", "n", "h"), [group, "feature"]).select(
+    return join_keys(sums, nh, [group, "feature"]).select(
         group,
         "feature",
         F.col("point_index").cast("int"),
         "x",
-        (F.col("k") * F.lit(inv_sqrt_2pi) / (F.col("n") * F.col("h"))).alias("density"),
+        (F.col("k") * F.lit(inv_sqrt_2pi) / F.col("nh")).alias("density"),
     )
 
 

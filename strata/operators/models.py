@@ -142,30 +142,22 @@ def _silhouette_rows(points: np.ndarray, labels: np.ndarray, mine_x: np.ndarray,
     return out
 
 
-def silhouette_sample(
-    df: DataFrame,
-    arr: str,
-    label: str,
-    id_col: str,
-    sample: int = 1000,
-    seed: int = 42,
-) -> DataFrame:
-    """Per-row silhouette ``(id, label, silhouette)`` over a seeded sample of ``min(sample, n)`` rows.
+def silhouette_of(sampled: DataFrame, arr: str, label: str, id_col: str) -> DataFrame:
+    """Per-row silhouette ``(id, label, silhouette)`` within an already bounded sample.
 
-    Plain Euclidean distance, distances taken within the sample; a row alone in
-    its group scores 0. The sample (at most ``sample`` rows) is broadcast and
-    each task scores its rows against it.
+    Plain Euclidean distance, distances taken within the sample; a row alone
+    in its group scores 0. The sample is broadcast and each task scores its
+    share of rows against it with NumPy.
     """
-    spark = df.sparkSession
+    spark = sampled.sparkSession
     ship_package(spark)
-    s = sample_n(df.select(id_col, label, arr), sample, id_col, seed)
-    local = s.toPandas()  # bounded by ``sample`` rows
+    local = sampled.select(id_col, label, arr).toPandas()  # bounded by the caller's sample size
+    schema = sampled.select(id_col, label).schema.add("silhouette", "double")
     if local.empty:
-        return spark.createDataFrame([], f"{id_col} bigint, {label} string, silhouette double")
+        return spark.createDataFrame([], schema)
     pts = np.vstack(local[arr].apply(lambda v: np.asarray(v, dtype=float)).to_numpy())
     labs = local[label].astype(str).to_numpy()
     bc = spark.sparkContext.broadcast((pts, labs))
-    schema = s.select(id_col, label).schema.add("silhouette", "double")
 
     def score(batches):
         P, L = bc.value
@@ -176,10 +168,23 @@ def silhouette_sample(
             sil = _silhouette_rows(P, L, X, pdf[label].astype(str).to_numpy())
             yield pd.DataFrame({id_col: pdf[id_col], label: pdf[label], "silhouette": sil})
 
-    sdf = spark.createDataFrame(local[[id_col, label, arr]], s.schema)
+    sdf = spark.createDataFrame(local[[id_col, label, arr]], sampled.select(id_col, label, arr).schema)
     return sdf.repartition(max(1, min(8, len(local) // 125 + 1))).mapInPandas(score, schema)
 
 
+def silhouette_sample(
+    df: DataFrame,
+    arr: str,
+    label: str,
+    id_col: str,
+    sample: int = 1000,
+    seed: int = 42,
+) -> DataFrame:
+    """Per-row silhouette over a seeded uniform sample of ``min(sample, n)`` rows
+    (see ``silhouette_of``); the sample bounds the quadratic cost."""
+    return silhouette_of(sample_n(df.select(id_col, label, arr), sample, id_col, seed), arr, label, id_col)
+
+
 def confusion_matrix(df: DataFrame, label: Column, pred: Column) -> DataFrame:
     """``(cell, count, share)`` for tn, fp, fn, tp; shares are of all rows; zero-filled."""
     cells = confusion_counts(df, label, pred)
@@ -195,10 +200,13 @@ def kmeans_sweep(
 ) -> DataFrame:
     """Elbow table ``(k, inertia, silhouette)``: k-means per k, silhouette on a seeded sample."""
     spark = df.sparkSession
+    # the seeded sample does not depend on k: draw it once (at most `sample` rows)
+    local = sample_n(df.select(id_col, arr), sample, id_col, seed).toPandas()
+    sampled = spark.createDataFrame(local, df.select(id_col, arr).schema)
     rows = []
     for k in ks:
         model = fit_kmeans(df, arr, int(k), seed)
-        lab = assign_clusters(model, df, arr).withColumn("__cl", F.col("cluster_id").cast("string"))
-        sil = silhouette_sample(lab, arr, "__cl", id_col, sample, seed).agg(F.avg("silhouette")).first()[0]
+        lab = assign_clusters(model, sampled, arr).withColumn("__cl", F.col("cluster_id").cast("string"))
+        sil = silhouette_of(lab, arr, "__cl", id_col).agg(F.avg("silhouette")).first()[0]
         rows.append((int(k), kmeans_inertia(model), float(sil) if sil is not None else None))
     return spark.createDataFrame(rows, "k int, inertia double, silhouette double")

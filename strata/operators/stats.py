@@ -159,39 +159,85 @@ def _comoment_partials(p: int, shifts: list[float]):
     return run
 
 
-def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
+# Below this many (row, pair) combinations the pair expansion runs in the JVM;
+# above it, per-task NumPy co-moments are cheaper.
+PAIR_ROWS_IN_JVM = 50_000_000
+
+
+def _pair_moments_jvm(vals: DataFrame, p: int) -> DataFrame:
+    """Per-pair n and co-moments by expanding each row into its unordered pairs."""
+    ii = [i for i in range(p) for j in range(i, p)]
+    jj = [j for i in range(p) for j in range(i, p)]
+    # one array per row and a generated row per pair keep the generated code small
+    arr = vals.select(F.array(*[F.col(f"v{i}") for i in range(p)]).alias("__a"))
+    pair = F.explode(F.sequence(F.lit(0), F.lit(len(ii) - 1))).alias("__k")
+    ia = F.array(*[F.lit(i) for i in ii])
+    ja = F.array(*[F.lit(j) for j in jj])
+    long = (
+        arr.select("__a", pair)
+        .select(F.element_at(ia, F.col("__k") + 1).alias("i"), F.element_at(ja, F.col("__k") + 1).alias("j"), "__a")
+        .select("i", "j", F.element_at("__a", F.col("i") + 1).alias("x"), F.element_at("__a", F.col("j") + 1).alias("y"))
+    )
+    mom = long.groupBy("i", "j").agg(
+        F.count(F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.lit(1))).cast("double").alias("n"),
+        F.regr_sxy("y", "x").alias("cxy"),
+        F.regr_sxx("y", "x").alias("vx"),
+        F.regr_syy("y", "x").alias("vy"),
+    )
+    return mom
+
+
+def _pair_moments_numpy(vals: DataFrame, p: int, shifts: list[float]) -> DataFrame:
+    """Per-pair n and co-moments from per-task masked NumPy sums."""
+    from strata.session import ship_package
+
+    ship_package(vals.sparkSession)
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    partial = vals.mapInPandas(_comoment_partials(p, shifts), schema)
+    tot = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    n = F.col("n")
+    # scaled by n^2 relative to the centred sums; the ratio below is unaffected
+    return tot.select(
+        "i",
+        "j",
+        "n",
+        (n * F.col("sxy") - F.col("sx") * F.col("sy")).alias("cxy"),
+        (n * F.col("sxx") - F.col("sx") * F.col("sx")).alias("vx"),
+        (n * F.col("syy") - F.col("sy") * F.col("sy")).alias("vy"),
+    )
+
+
+def correlation_matrix(df: DataFrame, features: Sequence[str], jvm_pair_rows: int | None = None) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included), on pairwise-complete rows.
 
-    Each task turns its Arrow batches into pairwise-complete sums for all
-    pairs at once with masked matrix products (values shifted by each
-    feature's exact minimum, so a constant column has exactly zero spread),
-    and emits one small row per pair; Spark adds the partial sums up. r is
+    One aggregation measures the table (row count and each feature's
+    minimum). Small tables expand each row into its unordered pairs in the JVM
+    and aggregate co-moments per pair. Large ones sum pairwise-complete
+    co-moments per task with masked NumPy matrix products over Arrow batches
+    (values shifted by each feature's exact minimum, so a constant column has
+    exactly zero spread) and emit one row per pair; Spark adds them up. r is
     NULL when fewer than 2 complete rows exist or either side is constant on
     them.
     """
-    from strata.session import ship_package
-
     features = list(features)
     p = len(features)
     spark = df.sparkSession
-    ship_package(spark)
+    limit = PAIR_ROWS_IN_JVM if jvm_pair_rows is None else jvm_pair_rows
     vals = df.select(*[nan_to_null(col(f)).alias(f"v{i}") for i, f in enumerate(features)])
-    mins = vals.agg(*[F.min(f"v{i}").alias(f"m{i}") for i in range(p)]).first()
-    shifts = [float(mins[f"m{i}"]) if mins[f"m{i}"] is not None else 0.0 for i in range(p)]
-    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
-    partial = vals.mapInPandas(_comoment_partials(p, shifts), schema)
-    tot = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    meas = vals.agg(F.count(F.lit(1)).alias("rows"), *[F.min(f"v{i}").alias(f"m{i}") for i in range(p)]).first()
+    if meas["rows"] * p * (p + 1) // 2 <= limit:
+        mom = _pair_moments_jvm(vals, p)
+    else:
+        shifts = [float(meas[f"m{i}"]) if meas[f"m{i}"] is not None else 0.0 for i in range(p)]
+        mom = _pair_moments_numpy(vals, p, shifts)
     n = F.col("n")
-    cxy = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    raw = F.when((vx > 0) & (vy > 0), cxy / F.sqrt(vx * vy))
+    raw = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
     # clamp rounding overshoot; greatest/least would turn a NULL r into a bound
     r = F.when((n >= 2) & raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
     names = F.array(*[F.lit(f) for f in features])
     pairs = spark.createDataFrame([(i, j) for i in range(p) for j in range(i, p)], "i int, j int")
-    # every pair is listed, also when no partition saw a value
-    upper = pairs.join(tot, ["i", "j"], "left").select(
+    # every pair is listed, also when no row has both values
+    upper = pairs.join(mom, ["i", "j"], "left").select(
         "i", "j", r.alias("r"), F.coalesce(n, F.lit(0.0)).cast("long").alias("n")
     )
     lower = upper.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r", "n")

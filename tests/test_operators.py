@@ -344,3 +344,21 @@ def test_confusion_matrix_shares(spark):
     df = spark.createDataFrame([(1.0, 1.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)], "y double, p double")
     got = {r.cell: (r["count"], r.share) for r in confusion_matrix(df, F.col("y"), F.col("p")).collect()}
     assert got == {"tn": (2, 0.5), "fp": (1, 0.25), "fn": (0, 0.0), "tp": (1, 0.25)}
+
+
+def test_correlation_paths_agree(spark):
+    rng = random.Random(12)
+    rows = [
+        (rng.gauss(0, 1), rng.gauss(5, 2) if i % 5 else None, 3.0, rng.random() if i % 7 else float("nan"))
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows, "a double, b double, k double, c double")
+    feats = ["a", "b", "k", "c"]
+    jvm = {(r.feature_a, r.feature_b): (r.r, r.n) for r in stats.correlation_matrix(df, feats, jvm_pair_rows=10**9).collect()}
+    npy = {(r.feature_a, r.feature_b): (r.r, r.n) for r in stats.correlation_matrix(df, feats, jvm_pair_rows=0).collect()}
+    assert jvm.keys() == npy.keys()
+    for key, (r1, n1) in jvm.items():
+        r2, n2 = npy[key]
+        assert n1 == n2
+        assert (r1 is None and r2 is None) or r1 == pytest.approx(r2, rel=1e-9, abs=1e-12)
+    assert jvm[("a", "k")][0] is None

@@ -109,7 +109,9 @@ def clinical_scatter_points(
     spark: SparkSession, root: str, x: str = "radius_mean", y: str = "texture_mean"
 ) -> DataFrame:
     """One point per labelled row with both coordinates present: id, class, x, y."""
-    df = labelled(read_biopsy(spark, root))
+    # the plain IS NOT NULL reaches the Parquet scan; the NaN check stays after it
+    raw = read_biopsy(spark, root).filter(col(x).isNotNull() & col(y).isNotNull())
+    df = labelled(raw)
     return df.select(col(ID).alias("id"), LABEL, col(x).alias("x"), col(y).alias("y")).filter(
         F.col("x").isNotNull() & F.col("y").isNotNull()
     )

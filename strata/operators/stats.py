@@ -269,13 +269,21 @@ def correlated_pairs(df: DataFrame, features: Sequence[str], threshold: float =
 def standardized_group_means(df: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
     """Per (group, feature): (group mean - global mean) / global population std.
 
-    One pass with grouping sets yields both the per-group and the global
-    moments. NULL when the std is 0 or the group has no value.
+    One scan: a rollup over (feature, group) yields the per-group and the
+    per-feature moments together. NULL when the std is 0 or the group has no
+    value.
     """
     long = unpivot_features(df, [group], features)
-    g = long.groupBy(group, "feature").agg(F.sum("value").alias("s"), F.count("value").alias("c"))
-    # global moments per feature from the same long view
-    glob = long.groupBy("feature").agg(F.avg("value").alias("mu"), F.stddev_pop("value").alias("sigma"))
+    moments = long.rollup("feature", group).agg(
+        F.sum("value").alias("s"),
+        F.count("value").alias("c"),
+        F.avg("value").alias("mu"),
+        F.stddev_pop("value").alias("sigma"),
+        F.grouping("feature").alias("gf"),
+        F.grouping(group).alias("gg"),
+    ).filter(F.col("gf") == 0).cache()
+    g = moments.filter(F.col("gg") == 0).select(group, "feature", "s", "c")
+    glob = moments.filter(F.col("gg") == 1).select("feature", "mu", "sigma")
     grid = feature_grid(df.select(group).distinct(), features)
     j = join_keys(grid, g, [group, "feature"], "left").join(glob, "feature", "left")
     z = F.when(

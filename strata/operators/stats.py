@@ -380,21 +380,31 @@ def kernel_density(
     spark = df.sparkSession
     ship_package(spark)
     long = unpivot_features(df.filter(col(group).isNotNull()), [group], features)
-    span = long.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
-    bw = (
-        long.groupBy(group, "feature")
-        .agg(F.count("value").alias("n"), F.stddev_samp("value").alias("s"))
-        .filter((F.col("n") >= 2) & (F.col("s") > 0))
-        .withColumn("h", F.lit(1.06) * F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-        .join(span, "feature")
-        .collect()  # one row per group and feature
+    # one scan: per-feature span and per-group bandwidth inputs from a rollup
+    moments = (
+        long.rollup("feature", group)
+        .agg(
+            F.min("value").alias("lo"),
+            F.max("value").alias("hi"),
+            F.count("value").alias("n"),
+            F.stddev_samp("value").alias("s"),
+            F.grouping("feature").alias("gf"),
+            F.grouping(group).alias("gg"),
+        )
+        .filter(F.col("gf") == 0)
+        .collect()  # one row per group and feature, plus one per feature
     )
+    span = {r["feature"]: (r["lo"], r["hi"]) for r in moments if r["gg"] == 1}
     params = {}
     norms = []
-    for r in bw:
-        step = (r["hi"] - r["lo"]) / (points - 1) if points > 1 else 0.0
-        params[(r[group], r["feature"])] = (float(r["h"]), float(r["lo"]), float(step))
-        norms.append((r[group], r["feature"], float(r["n"]) * float(r["h"])))
+    for r in moments:
+        if r["gg"] == 1 or r["n"] < 2 or r["s"] is None or not r["s"] > 0:
+            continue
+        lo, hi = span[r["feature"]]
+        h = 1.06 * float(r["s"]) * float(r["n"]) ** -0.2
+        step = (hi - lo) / (points - 1) if points > 1 else 0.0
+        params[(r[group], r["feature"])] = (h, float(lo), float(step))
+        norms.append((r[group], r["feature"], float(r["n"]) * h))
     gtype = df.schema[group].dataType.simpleString()
     schema = f"{group} {gtype}, feature string, point_index int, x double, k double"
     if not params:

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.linked_groups import connected_groups
@@ -59,14 +59,14 @@ def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray
     return sets
 
 
-def prefix_length(size: np.ndarray | int) -> np.ndarray | int:
-    """How many first tokens of a set are searched: those it may lose, and those that must be shared."""
-    return size - -(-THRESHOLD_PERCENT * size // 100) + shared_tokens(size)
+def shared_tokens(size: int | Column) -> float | Column:
+    """How many tokens linked sets share in their first parts, by the smaller set's size: 1, and 1 more for every 50."""
+    return 1 + (size - size % 50) / 50
 
 
-def shared_tokens(size):
-    """How many tokens linked sets share in their first parts, by the smaller set's size."""
-    return 1 + size // 50
+def prefix_length(size: int) -> int:
+    """How many first tokens of a set are searched: those it may lose, and those that must be shared."""
+    return size - -(-THRESHOLD_PERCENT * size // 100) + int(shared_tokens(size))
 
 
 def describe_sets(docs: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def first_tokens(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
             lists = []
             for tokens in shingle_sets(batch.column("text")):
                 rare = levels.value[(tokens >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)
-                length = int(prefix_length(len(tokens)))
+                length = prefix_length(len(tokens))
                 own = []
                 for order in range(ORDERS):
                     rank = rare | mix(tokens + np.uint64(order)) >> np.uint64(7)
@@ -223,7 +223,7 @@ def pairs_between_groups(tokens: DataFrame) -> DataFrame:
     found: list[tuple[np.ndarray, ...]] = []
     dealt = tokens.repartition("token").sortWithinPartitions("token")
     shared = dealt.mapInArrow(run, "a long, b long, order long, size long")
-    enough = [F.count_if(F.col("order") == order) >= shared_tokens(F.col("size")).cast("long") for order in range(ORDERS)]
+    enough = [F.count_if(F.col("order") == order) >= shared_tokens(F.col("size")) for order in range(ORDERS)]
     kept = enough[0]
     for condition in enough[1:]:
         kept = kept & condition

@@ -66,3 +66,21 @@ def ragged_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``start, start + 1, ...`` of every range, one range after another."""
     shift = starts - np.concatenate([[0], np.cumsum(lengths)[:-1]]) if len(starts) else starts
     return np.repeat(shift, lengths) + np.arange(int(lengths.sum()))
+
+
+def spell(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all words in a row, and where each word starts (one more entry than words)."""
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    return chars, np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))]).astype(np.int64)
+
+
+def substrings(chars: np.ndarray, bounds: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: the length, the starts of the words' substrings and their hashes."""
+    room = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(chars))
+    hashes = np.zeros(len(chars), np.uint64)
+    for length in range(1, longest + 1):
+        hashes = hashes[: len(chars) - length + 1] * np.uint64(0x100000001B3) + chars[length - 1 :] + np.uint64(1)
+        starts = np.flatnonzero(room[: len(hashes)] >= length)
+        if not len(starts):
+            return
+        yield length, starts, mix(hashes[starts])

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +24,18 @@ from strata.session import ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+#: Characters that the tokenizer's normaliser leaves alone, but for case.
+PLAIN = r"^[!-~¡-ÿ]+$"
+PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+"
+PART_END = "</w>"
 
 
 class WordEncoder:
     """Token ids of words. Each distinct word is encoded once while it is remembered.
 
-    The tokenizer must split at white space, so that a text's ids are those of
-    its words in turn. Word 0 is the end of a document.
+    The tokenizer must ignore case and split at white space, so that a text's
+    ids are those of its words in turn. Word 0 is the end of a document.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -39,6 +44,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.end_id = end_id
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for piece, i in vocabulary.items() if piece.endswith(PART_END)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -47,23 +55,49 @@ class WordEncoder:
         self.starts = np.zeros(1, np.int64)
         self.lengths = np.ones(1, np.int64)
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row and how many each word has.
+
+        Words of plain characters are encoded as one text, which is faster. The
+        tokenizer marks the last id of each part of a word, so the number of
+        parts tells where a word ends.
+        """
+        column = pa.array(words, pa.string())
+        special = pc.or_(pc.invert(pc.match_substring_regex(column, PLAIN)), pc.match_substring(column, "<|")).to_numpy(zero_copy_only=False)
+        ids, lengths = np.zeros(0, np.uint32), np.zeros(len(words), np.int64)
+        plain = column.filter(pa.array(~special))
+        if len(plain):
+            ids = np.array(self.tokenizer.encode(" ".join(plain.to_pylist()), add_special_tokens=False).ids, np.uint32)
+            parts = np.cumsum(pc.count_substring_regex(pc.ascii_lower(plain), PARTS).to_numpy())
+            lengths[~special] = np.diff(np.flatnonzero(self.last[ids])[parts - 1] + 1, prepend=0)
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast(column.filter(pa.array(special)).to_pylist(), add_special_tokens=False)]
+        lengths[special] = [len(x) for x in rest]
+        starts = np.zeros(len(words), np.int64)
+        for chosen, first in ((~special, 0), (special, len(ids))):
+            starts[chosen] = first + np.cumsum(lengths[chosen]) - lengths[chosen]
+        ids = np.concatenate([ids, np.array([i for x in rest for i in x], np.uint32)])
+        return ids[ragged_ranges(starts, lengths)], lengths
+
     def look_up(self, words: list[str]) -> np.ndarray:
         """Positions in ``starts`` and ``lengths`` of each word."""
         if len(self.index) + len(words) > REMEMBERED_WORDS:
             self.forget()
         new = [w for w in words if w not in self.index]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            ids, lengths = self.encode(new)
             first = len(self.starts)
             self.index.update(zip(new, range(first, first + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-            self.ids = np.concatenate([self.ids, flat])
+            self.ids = np.concatenate([self.ids, ids])
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
 
+def fewer_words(texts: pa.Array) -> pa.Array:
+    """Texts in lower case, as the tokenizer would have them; those that may name special tokens stay as they are."""
+    return pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """Powers of two, largest first, that add up to ``tokens``; none above ``longest``."""
     full, rest = divmod(tokens, longest)
@@ -94,7 +128,7 @@ def pack_documents(
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer.value, end_id)
         for batch in slices(batches):
-            bounds, codes, vocabulary = split_words(batch.column("text"))
+            bounds, codes, vocabulary = split_words(fewer_words(batch.column("text")))
             words = np.insert(encoder.look_up(vocabulary.to_pylist())[codes], bounds[1:], 0)
             lengths = encoder.lengths[words]
             ids = encoder.ids[ragged_ranges(encoder.starts[words], lengths)]

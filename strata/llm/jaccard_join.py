@@ -260,7 +260,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared_ids = member.join(repeated, "id").select(F.col("id").alias("a"), F.col("class").alias("b"))
     groups = connected_groups(early.union(late).union(shared_ids)).withColumnRenamed("id", "class")
     return member.join(groups, "class", "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("group", "class").alias("component_id")
+        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("group", "class")).alias("component_id")
     )
 
 

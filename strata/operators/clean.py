@@ -128,9 +128,10 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-NULL ``key`` (the smallest row, deterministically);
-    rows with a NULL key lose only exact repeats.
+def dedup_by_key(df: DataFrame, key: str, prefer: Column | None = None) -> DataFrame:
+    """One row per non-NULL ``key``: the smallest row, deterministically, of those
+    for which ``prefer`` holds if there are any. Rows with a NULL key lose only
+    exact repeats.
 
     The per-key pick is an aggregate (``min`` of the row as a struct), so a hot
     key is reduced map-side before the shuffle instead of landing whole in one task.
@@ -139,7 +140,7 @@ def dedup_by_key(df: DataFrame, key: str) -> DataFrame:
         return dedup_exact(df)
     rest = [c for c in df.columns if c != key]
     keyed = df.filter(col(key).isNotNull())
-    picked = keyed.groupBy(col(key)).agg(F.min(F.struct(*[col(c) for c in rest])).alias("__r"))
+    picked = keyed.groupBy(col(key)).agg(F.min(F.struct((F.lit(False) if prefer is None else ~prefer).alias("__other"), *[col(c) for c in rest])).alias("__r"))
     picked = picked.select(col(key), *[F.col("__r")[c].alias(c) for c in rest]).select(*[col(c) for c in df.columns])
     nulls = df.filter(col(key).isNull()).dropDuplicates()
     return picked.unionByName(nulls)

@@ -142,6 +142,36 @@ def _silhouette_rows(points: np.ndarray, labels: np.ndarray, mine_x: np.ndarray,
     return out
 
 
+def squared_silhouette(df: DataFrame, arr: str, label: str, out: str = "silhouette") -> DataFrame:
+    """Add every row's silhouette by squared Euclidean distance.
+
+    The mean squared distance from a row to a cluster follows from the
+    cluster's size, mean vector and mean squared norm, so one small aggregation
+    serves rows of any number. A row alone in its cluster scores 0, as does
+    every row of a single cluster. Labels are few: their figures become literals.
+    """
+    size = len(df.first()[arr]) if not df.isEmpty() else 0
+    norm = F.aggregate(arr, F.lit(0.0), lambda s, x: s + x * x)
+    means = F.array(*[F.avg(F.col(arr)[i]) for i in range(size)]) if size else F.array()
+    clusters = df.groupBy(label).agg(F.count(F.lit(1)).alias("n"), means.alias("mean"), F.avg(norm).alias("norm")).collect()
+
+    def apart(c) -> Column:
+        dot = F.lit(0.0)
+        for i, m in enumerate(c["mean"]):
+            dot = dot + F.col(arr)[i] * F.lit(m)
+        return F.greatest(F.lit(0.0), norm - 2 * dot + F.lit(c["norm"]))
+
+    score = F.lit(0.0)
+    for c in clusters:
+        others = [apart(o) for o in clusters if o[label] != c[label]]
+        if c["n"] > 1 and others:
+            own = apart(c) * F.lit(c["n"] / (c["n"] - 1))
+            near = F.least(*others) if len(others) > 1 else others[0]
+            most = F.greatest(own, near)
+            score = F.when(F.col(label) == c[label], F.when(most > 0, (near - own) / most).otherwise(0.0)).otherwise(score)
+    return df.withColumn(out, score)
+
+
 def silhouette_of(sampled: DataFrame, arr: str, label: str, id_col: str) -> DataFrame:
     """Per-row silhouette ``(id, label, silhouette)`` within an already bounded sample.
 

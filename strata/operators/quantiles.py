@@ -183,9 +183,11 @@ def _refine(vals: DataFrame, keys: list[str], bounds: DataFrame, accuracy: int,
         # from nesting the previous rounds
         bounds = materialize(bounds, "quantile-bounds")
         counted = materialize(join_keys(bounds, _bracket_counts(vals, keys, bounds), [*keys, "p"]), "quantile-counts")
-        if (counted.agg(F.max("c_in")).first()[0] or 0) <= cap:
+        # equal values are counted as one, so a bracket of a single value is never too wide
+        too_wide = (F.col("c_in") > cap) & (F.col("lo") < F.col("hi"))
+        if counted.filter(too_wide).isEmpty():
             return counted.drop("c_lt", "c_in")
-        wide = counted.filter(F.col("c_in") > cap)
+        wide = counted.filter(too_wide)
         inside = join_keys(
             vals,
             wide.groupBy(*keys).agg(F.collect_list(F.struct("p", "lo", "hi")).alias("__bs")),
@@ -204,7 +206,7 @@ def _refine(vals: DataFrame, keys: list[str], bounds: DataFrame, accuracy: int,
             *keys, "n", "p", F.element_at("__g", lo_i + 1).alias("lo"), F.element_at("__g", hi_i + 1).alias("hi"),
             "r0", "r1", "r2", "frac",
         )
-        kept = counted.filter(F.col("c_in") <= cap).drop("c_lt", "c_in")
+        kept = counted.filter(~too_wide).drop("c_lt", "c_in")
         bounds = kept.unionByName(narrowed)
     return bounds
 

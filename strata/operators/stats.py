@@ -64,8 +64,8 @@ def describe_by(df: DataFrame, group: str, features: Sequence[str]) -> DataFrame
 
 
 def group_stats(df: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
-    """Count, mean, sample std, min and max per (group, feature); groups with no value are left out."""
-    long = unpivot_features(df, [group], features)
+    """Count, mean, sample std, min and max per (group, feature); a group without values has a row with count 0."""
+    long = unpivot_features(df, [group], features, drop_nulls=False)
     return long.groupBy(group, "feature").agg(
         F.count("value").alias("values"),
         F.avg("value").alias("mean"),
@@ -115,56 +115,7 @@ def fisher_ratio(
     )
 
 
-def _comoment_partials(p: int, shifts: list[float]):
-    """Per-batch pairwise-complete sums for all feature pairs, by masked matrix products."""
-    import numpy as np
-    import pandas as pd
-
-    shift = np.asarray(shifts, dtype=float)
-
-    def run(batches):
-        n = np.zeros((p, p))
-        sx = np.zeros((p, p))
-        sxx = np.zeros((p, p))
-        sxy = np.zeros((p, p))
-        seen = False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = True
-            x = pdf.to_numpy(dtype=float, na_value=np.nan)
-            m = ~np.isnan(x)
-            x0 = np.where(m, x - shift, 0.0)
-            mf = m.astype(float)
-            n += mf.T @ mf  # rows where both i and j are present
-            sx += x0.T @ mf  # sum of x_i over rows where j is present
-            sxx += (x0 * x0).T @ mf
-            sxy += x0.T @ x0
-        if not seen:
-            return
-        i, j = np.triu_indices(p)
-        yield pd.DataFrame(
-            {
-                "i": i.astype("int32"),
-                "j": j.astype("int32"),
-                "n": n[i, j],
-                "sx": sx[i, j],
-                "sy": sx[j, i],
-                "sxx": sxx[i, j],
-                "syy": sxx[j, i],
-                "sxy": sxy[i, j],
-            }
-        )
-
-    return run
-
-
-# Below this many (row, pair) combinations the pair expansion runs in the JVM;
-# above it, per-task NumPy co-moments are cheaper.
-PAIR_ROWS_IN_JVM = 50_000_000
-
-
-def _pair_moments_jvm(vals: DataFrame, p: int) -> DataFrame:
+def _pair_moments(vals: DataFrame, p: int) -> DataFrame:
     """Per-pair n and co-moments by expanding each row into its unordered pairs."""
     ii = [i for i in range(p) for j in range(i, p)]
     jj = [j for i in range(p) for j in range(i, p)]
@@ -178,8 +129,9 @@ def _pair_moments_jvm(vals: DataFrame, p: int) -> DataFrame:
         .select(F.element_at(ia, F.col("__k") + 1).alias("i"), F.element_at(ja, F.col("__k") + 1).alias("j"), "__a")
         .select("i", "j", F.element_at("__a", F.col("i") + 1).alias("x"), F.element_at("__a", F.col("j") + 1).alias("y"))
     )
-    mom = long.groupBy("i", "j").agg(
-        F.count(F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.lit(1))).cast("double").alias("n"),
+    mom = long.where("x is not null and y is not null").groupBy("i", "j").agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
         F.regr_sxy("y", "x").alias("cxy"),
         F.regr_sxx("y", "x").alias("vx"),
         F.regr_syy("y", "x").alias("vy"),
@@ -187,51 +139,19 @@ def _pair_moments_jvm(vals: DataFrame, p: int) -> DataFrame:
     return mom
 
 
-def _pair_moments_numpy(vals: DataFrame, p: int, shifts: list[float]) -> DataFrame:
-    """Per-pair n and co-moments from per-task masked NumPy sums."""
-    from strata.session import ship_package
-
-    ship_package(vals.sparkSession)
-    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
-    partial = vals.mapInPandas(_comoment_partials(p, shifts), schema)
-    tot = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    n = F.col("n")
-    # scaled by n^2 relative to the centred sums; the ratio below is unaffected
-    return tot.select(
-        "i",
-        "j",
-        "n",
-        (n * F.col("sxy") - F.col("sx") * F.col("sy")).alias("cxy"),
-        (n * F.col("sxx") - F.col("sx") * F.col("sx")).alias("vx"),
-        (n * F.col("syy") - F.col("sy") * F.col("sy")).alias("vy"),
-    )
-
-
-def correlation_matrix(df: DataFrame, features: Sequence[str], jvm_pair_rows: int | None = None) -> DataFrame:
+def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included), on pairwise-complete rows.
 
-    One aggregation measures the table (row count and each feature's
-    minimum). Small tables expand each row into its unordered pairs in the JVM
-    and aggregate co-moments per pair. Large ones sum pairwise-complete
-    co-moments per task with masked NumPy matrix products over Arrow batches
-    (values shifted by each feature's exact minimum, so a constant column has
-    exactly zero spread) and emit one row per pair; Spark adds them up. r is
-    NULL when fewer than 2 complete rows exist or either side is constant on
-    them.
+    Each row is expanded into its unordered pairs, whose co-moments are
+    aggregated before the shuffle. r is NULL when fewer than 2 complete rows
+    exist or either side has a single value on them.
     """
     features = list(features)
     p = len(features)
     spark = df.sparkSession
-    limit = PAIR_ROWS_IN_JVM if jvm_pair_rows is None else jvm_pair_rows
-    vals = df.select(*[nan_to_null(col(f)).alias(f"v{i}") for i, f in enumerate(features)])
-    meas = vals.agg(F.count(F.lit(1)).alias("rows"), *[F.min(f"v{i}").alias(f"m{i}") for i in range(p)]).first()
-    if meas["rows"] * p * (p + 1) // 2 <= limit:
-        mom = _pair_moments_jvm(vals, p)
-    else:
-        shifts = [float(meas[f"m{i}"]) if meas[f"m{i}"] is not None else 0.0 for i in range(p)]
-        mom = _pair_moments_numpy(vals, p, shifts)
+    mom = _pair_moments(df.select(*[nan_to_null(col(f)).alias(f"v{i}") for i, f in enumerate(features)]), p)
     n = F.col("n")
-    raw = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
+    raw = F.when(F.col("varies") & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
     # clamp rounding overshoot; greatest/least would turn a NULL r into a bound
     r = F.when((n >= 2) & raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
     names = F.array(*[F.lit(f) for f in features])
@@ -316,7 +236,8 @@ def box_stats(df: DataFrame, group: str, features: Sequence[str], whisker: float
     # Values below the lower whisker are exactly those below the lower fence
     # (the whisker is the smallest value at or above it), and likewise above,
     # so one aggregation gives whiskers and outlier counts.
-    w = join_keys(long, qs, keys).groupBy(*keys).agg(
+    # the quartile table has a row per group and feature
+    w = join_keys(long, F.broadcast(qs), keys).groupBy(*keys).agg(
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
@@ -423,30 +344,22 @@ def kernel_density(
 
 
 def class_balance(df: DataFrame, label: Column | str, name: str = "label", count_name: str = "rows") -> DataFrame:
-    """Rows and percent of all rows per value of ``label`` (NULL is its own value)."""
+    """Rows and percent of all rows per value of ``label`` (NULL is its own value), largest first."""
     c = F.col(label) if isinstance(label, str) else label
     counts = df.groupBy(c.alias(name)).agg(F.count(F.lit(1)).alias(count_name))
     total = F.sum(count_name).over(Window.partitionBy())
-    # the window runs over one row per class, not per input row
-    return counts.select(name, F.col(count_name).cast("long"), (F.lit(100.0) * F.col(count_name) / total).alias("pct"))
+    # the window and the sort run over one row per class, not per input row
+    shares = counts.select(name, F.col(count_name).cast("long"), (F.lit(100.0) * F.col(count_name) / total).alias("pct"))
+    return shares.orderBy(F.col(count_name).desc(), name)
 
 
 def crosstab(df: DataFrame, row: str, column: str, count_name: str = "rows") -> DataFrame:
     """Counts for every (row value, column value) pair seen anywhere, zero-filled.
 
-    Uses ``pivot``: Spark first collects the distinct column values (bounded
-    by ``spark.sql.pivotMaxValues``), counts each row value's cells in one
-    aggregation, and the zero-filled wide result is unpivoted back to long
-    form. No Cartesian product of the two value sets is built.
+    One aggregation counts the pairs; the zeros come from the distinct values
+    of both columns, which are as few as the result's rows and columns.
     """
-    ctype = df.schema[column].dataType
-    wide = df.groupBy(row).pivot(column).agg(F.count(F.lit(1)))
-    values = [c for c in wide.columns if c != row]
-    cells = [
-        F.struct(
-            F.lit(v).cast(ctype).alias(column),
-            F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(count_name),
-        )
-        for v in values
-    ]
-    return wide.select(row, F.explode(F.array(*cells)).alias("__c")).select(row, f"__c.{column}", f"__c.{count_name}")
+    counts = df.groupBy(row, column).agg(F.count(F.lit(1)).alias(count_name))
+    grid = counts.select(row).distinct().crossJoin(F.broadcast(counts.select(column).distinct()))
+    cells = join_keys(grid, counts, [row, column], "left")
+    return cells.select(row, column, F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name))

@@ -129,7 +129,10 @@ def feature_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     from strata.operators.reshape import unpivot_features
 
     long = unpivot_features(df, [LABEL], features_of(df), value_col="score")
-    return roc_auc(long, ["feature"], F.col(LABEL) == POSITIVE, "score")
+    found = roc_auc(long, ["feature"], F.col(LABEL) == POSITIVE, "score")
+    # a feature without values is listed too
+    every = spark.createDataFrame([(f,) for f in features_of(df)], "feature string")
+    return every.join(found, "feature", "left").fillna(0, ["positives", "negatives"])
 
 
 def feature_roc_curve(spark: SparkSession, root: str, score: str = "radius_worst") -> DataFrame:
@@ -209,7 +212,8 @@ def cleanse_labelled(
     """Cleanse a labelled table; returns the cleansed (lazy) table and a step report.
 
     Steps, in order, each over the whole current table: drop all-NULL columns;
-    one row per non-NULL id (rows with a NULL id lose only exact repeats);
+    one row per non-NULL id, one with a valid label if there is any (rows with a
+    NULL id lose only exact repeats);
     normalise the label (trim, upper-case, outside ``classes`` -> NULL); NaN ->
     NULL; impute each feature's NULLs with its observed median; clamp each
     feature to its IQR fences (a column with IQR 0 is left alone); drop rows
@@ -227,7 +231,7 @@ def cleanse_labelled(
     dropped = [] if rows_in == 0 else [c for c in df.columns if counts[c] == 0]
     df = df.drop(*dropped)
     report["dropped_columns"] = dropped
-    deduped = dedup_by_key(df, id_col)
+    deduped = dedup_by_key(df, id_col, normalized_label(col(label), classes).isNotNull() if label in df.columns else None)
     feats = [f for f in select_features(deduped, exclude=[id_col])]
     normalised = deduped.select(
         *[

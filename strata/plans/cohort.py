@@ -42,7 +42,7 @@ from strata.operators.features import (
     project,
     standardized_array,
 )
-from strata.operators.models import assign_clusters, fit_kmeans, kmeans_sweep, silhouette_sample
+from strata.operators.models import assign_clusters, fit_kmeans, kmeans_sweep, silhouette_sample, squared_silhouette
 from strata.operators.profile import duplicate_row_count, null_profile, range_violations, schema_rows
 from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
@@ -411,15 +411,14 @@ def subtype_silhouette_sample(spark: SparkSession, root: str, sample: int = 1000
     return s.agg(F.avg("silhouette").alias("silhouette"), F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def cohort_cluster_profile(spark: SparkSession, root: str, k: int = 3, sample: int = 5000, seed: int = 42) -> DataFrame:
-    """Per k-means cluster: size, mean sampled silhouette and means of the first five unscaled features."""
+def cohort_cluster_profile(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Per k-means cluster: size, mean silhouette by squared distance and means of the first five unscaled features."""
     df = curated_input(spark, root)
     feats = [f for f in FIRST_FIVE if f in df.columns]
     keyed = df.select(ID, *[col(f) for f in features_of(df)])
     lab, _, _ = segments(keyed, [ID], k)
     lab = materialize(lab, "cohort-clusters")
-    sil = silhouette_sample(lab.withColumn("cluster", F.col("cluster_id").cast("string")), "pca_features", "cluster", ID, sample, seed)
-    per_sil = sil.groupBy(F.col("cluster").cast("int").alias("cluster_id")).agg(F.avg("silhouette").alias("mean_silhouette"))
+    per_sil = squared_silhouette(lab, "pca_features", "cluster_id").groupBy("cluster_id").agg(F.avg("silhouette").alias("mean_silhouette"))
     prof = lab.join(df.select(ID, *[col(f) for f in feats]), ID).groupBy("cluster_id").agg(
         F.count(F.lit(1)).cast("long").alias("size"), *[F.avg(col(f)).alias(f"mean_{f}") for f in feats]
     )

@@ -35,7 +35,7 @@ def sections(spark: SparkSession, parts: dict[str, DataFrame]) -> DataFrame:
     """``(section, payload)``: each (small) section's rows as one JSON array."""
     out = None
     for name, df in parts.items():
-        s = df.agg(F.to_json(F.collect_list(F.struct(*[col(c) for c in df.columns]))).alias("payload")).select(
+        s = df.agg(F.to_json(F.collect_list(F.struct(*[col(c) for c in df.columns])), {"ignoreNullFields": "false"}).alias("payload")).select(
             F.lit(name).alias("section"), "payload"
         )
         out = s if out is None else out.unionByName(s)
@@ -57,7 +57,7 @@ def chart_rows(parts: dict[str, DataFrame], target: str | None = None) -> DataFr
     for name, df in parts.items():
         if target:
             write_report_rows(df, f"{target}/{name}")
-        t = df.select(F.lit(name).alias("chart"), F.to_json(F.struct(*[col(c) for c in df.columns])).alias("row"))
+        t = df.select(F.lit(name).alias("chart"), F.to_json(F.struct(*[col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row"))
         out = t if out is None else out.unionByName(t)
     return out
 

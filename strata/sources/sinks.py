@@ -32,8 +32,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_snapshot(df: DataFrame, path: str, force: bool = False) -> bool:
-    """Write once: returns False (and writes nothing) when ``path`` exists, unless forced."""
-    if not force and path_exists(df.sparkSession, path):
+    """Write once: returns False (and writes nothing) when ``path`` holds a finished table, unless forced.
+
+    A folder that a broken-off write left behind has no ``_SUCCESS`` file and is written anew.
+    """
+    if not force and path_exists(df.sparkSession, path + "/_SUCCESS"):
         return False
     df.write.mode("overwrite").parquet(path)
     return True
@@ -76,7 +79,7 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def write_report_rows(df: DataFrame, path: str) -> None:
     """A metric table as JSON lines."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def write_json_document(spark: SparkSession, doc: dict, path: str) -> None:

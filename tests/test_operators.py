@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -346,19 +347,45 @@ def test_confusion_matrix_shares(spark):
     assert got == {"tn": (2, 0.5), "fp": (1, 0.25), "fn": (0, 0.0), "tp": (1, 0.25)}
 
 
-def test_correlation_paths_agree(spark):
-    rng = random.Random(12)
-    rows = [
-        (rng.gauss(0, 1), rng.gauss(5, 2) if i % 5 else None, 3.0, rng.random() if i % 7 else float("nan"))
-        for i in range(300)
-    ]
-    df = spark.createDataFrame(rows, "a double, b double, k double, c double")
-    feats = ["a", "b", "k", "c"]
-    jvm = {(r.feature_a, r.feature_b): (r.r, r.n) for r in stats.correlation_matrix(df, feats, jvm_pair_rows=10**9).collect()}
-    npy = {(r.feature_a, r.feature_b): (r.r, r.n) for r in stats.correlation_matrix(df, feats, jvm_pair_rows=0).collect()}
-    assert jvm.keys() == npy.keys()
-    for key, (r1, n1) in jvm.items():
-        r2, n2 = npy[key]
-        assert n1 == n2
-        assert (r1 is None and r2 is None) or r1 == pytest.approx(r2, rel=1e-9, abs=1e-12)
-    assert jvm[("a", "k")][0] is None
+def test_correlation_is_null_for_a_side_with_one_value(spark):
+    """``b`` varies, but not on the rows that ``c`` shares with it."""
+    rows = [(float(i), 0.1 if i % 2 else i * 1.7, float(i * i) if i % 2 else None) for i in range(40)]
+    found = stats.correlation_matrix(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"])
+    got = {(r.feature_a, r.feature_b): (r.r, r.n) for r in found.collect()}
+    assert got[("b", "c")] == (None, 20) and got[("c", "b")] == (None, 20)
+    odd = np.arange(1, 40, 2)
+    assert got[("a", "a")] == (pytest.approx(1.0), 40) and got[("a", "c")][0] == pytest.approx(np.corrcoef(odd, odd**2)[0, 1])
+
+
+def test_groups_without_values_are_listed(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", None)], "g string, v double")
+    got = {r.g: (r["values"], r["mean"]) for r in stats.group_stats(df, "g", ["v"]).collect()}
+    assert got == {"a": (2, 2.0), "b": (0, None)}
+
+
+def test_class_balance_is_largest_first(spark):
+    df = spark.createDataFrame([(x,) for x in "abbcccdd"], "k string")
+    assert [r.label for r in stats.class_balance(df, "k").collect()] == ["c", "b", "d", "a"]
+
+
+def test_repeated_ids_keep_a_preferred_row(spark):
+    df = spark.createDataFrame([(1, None), (1, "M"), (2, None)], "id int, label string")
+    assert sorted((r.id, r.label) for r in clean.dedup_by_key(df, "id", F.col("label").isNotNull()).collect()) == [(1, "M"), (2, None)]
+
+
+def test_squared_silhouette_by_hand(spark):
+    """Squared distances: 0 and 2 are 4 apart; to 10 they are 100 and 64."""
+    from strata.operators.models import squared_silhouette
+
+    df = spark.createDataFrame([([0.0], 0), ([2.0], 0), ([10.0], 1)], "x array<double>, c int")
+    got = [r.silhouette for r in squared_silhouette(df, "x", "c").orderBy(F.col("x")[0]).collect()]
+    assert got == [pytest.approx(0.96), pytest.approx(1 - 4 / 64), 0.0]
+
+
+def test_snapshot_replaces_a_broken_write(spark, tmp_path):
+    from strata.sources.sinks import write_snapshot
+
+    (tmp_path / "t" / "_temporary").mkdir(parents=True)
+    df = spark.range(3)
+    assert write_snapshot(df, str(tmp_path / "t")) and not write_snapshot(df, str(tmp_path / "t"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3

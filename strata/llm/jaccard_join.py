@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.linked_groups import connected_groups
-from strata.llm.text_batches import mix, slices, split_words, window_hashes, word_hashes
+from strata.llm.text_batches import mix, ragged_ranges, slices, split_words, window_hashes, word_hashes
 from strata.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -36,6 +36,8 @@ COUNTERS = 1 << 20
 COUNTER_SLICE = 1 << 14
 #: Most ids that are broadcast to pick out texts; more ids are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Tokens of the documents of one group that are held in memory at once.
+PART_TOKENS = 1_000_000
 
 
 def lower_latin(texts: pa.Array) -> pa.Array:
@@ -184,50 +186,117 @@ def first_tokens(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
     return rows.select(F.explode("tokens").alias("token"), "id", "size", "group")
 
 
-def pairs_between_groups(tokens: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of different groups that share enough first tokens under every order."""
+def tokens_between_groups(tokens: DataFrame) -> DataFrame:
+    """The rows of those tokens that several groups hold."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 4
+        # rows of the last token wait for the next batch as long as all are of one group
+        held: list[pa.RecordBatch] = []
+        mixed = False
         for batch in batches:
-            columns = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns, strict=True)]
-            end = int(np.searchsorted(columns[0], columns[0][-1]))  # the last token may go on in the next batch
-            yield from pairs([c[:end] for c in columns])
-            held = [c[end:] for c in columns]
-        yield from pairs(held)
-
-    def pairs(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        token, ids, sizes, groups = columns
-        starts = np.flatnonzero(np.diff(token, prepend=token[:1] - 1))
-        if not len(starts):
-            return
-        ends = np.append(starts[1:], len(token))
-        mixed = np.minimum.reduceat(groups, starts) != np.maximum.reduceat(groups, starts)
-        for start, end in zip(starts[mixed], ends[mixed], strict=True):
-            for i in range(start, end - 1):
-                rest = slice(i + 1, end)
-                near = 100 * np.minimum(sizes[i], sizes[rest]) >= THRESHOLD_PERCENT * np.maximum(sizes[i], sizes[rest])
-                other = i + 1 + np.flatnonzero(near & (groups[rest] != groups[i]))
-                if len(other):
-                    found.append((np.minimum(ids[i], ids[other]), np.maximum(ids[i], ids[other]), np.full(len(other), token[i] & 1), np.minimum(sizes[i], sizes[other])))
-                if len(found) >= 5_000:
-                    yield flush()
-        if found:
-            yield flush()
-
-    def flush() -> pa.RecordBatch:
-        batch = pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], names=["a", "b", "order", "size"])
-        found.clear()
-        return batch
-
-    found: list[tuple[np.ndarray, ...]] = []
+            token, group = batch.column("token").to_numpy(), batch.column("group").to_numpy()
+            starts = np.flatnonzero(np.diff(token, prepend=token[0] - 1))
+            ends = np.append(starts[1:], len(token))
+            several = np.minimum.reduceat(group, starts) != np.maximum.reduceat(group, starts)
+            if held and held[0].column("token")[0].as_py() == token[0]:
+                several[0] |= mixed or held[0].column("group")[0].as_py() != group[0]
+                if several[0]:
+                    yield from held
+                    held = []
+                if len(starts) == 1 and not several[0]:
+                    held.append(batch)
+                    continue
+            elif mixed and held == [] and last == token[0]:
+                several[0] = True
+            keep = np.repeat(several, ends - starts)
+            yield batch.filter(pa.array(keep))
+            last, mixed = token[-1], bool(several[-1])
+            held = [] if mixed else [batch.slice(int(starts[-1]))]
+
     dealt = tokens.repartition("token").sortWithinPartitions("token")
-    shared = dealt.mapInArrow(run, "a long, b long, order long, size long")
-    enough = [F.count_if(F.col("order") == order) >= shared_tokens(F.col("size")) for order in range(ORDERS)]
-    kept = enough[0]
-    for condition in enough[1:]:
-        kept = kept & condition
-    return shared.groupBy("a", "b", "size").agg(kept.alias("kept")).where("kept").select("a", "b")
+    return dealt.mapInArrow(run, "token long, id long, size long, group long")
+
+
+def probes(shared: DataFrame, weights: DataFrame, largest_only: bool) -> DataFrame:
+    """Rows ``id``, ``group``: documents to compare with another group, which is never a lighter one than their own.
+
+    They must share enough first tokens with the group under every order. A
+    linked document has at least the threshold's part of the other's size.
+    """
+    rows = shared.join(weights, "group").select("token", "id", "size", F.struct("weight", "group").alias("own"))
+    held = rows.groupBy("token").agg(F.max("own").alias("other")) if largest_only else rows.select("token", F.col("own").alias("other")).distinct()
+    least = F.floor(F.col("size") * THRESHOLD_PERCENT / 100)
+    enough = F.lit(True)
+    for order in range(ORDERS):
+        enough = enough & (F.count_if(F.col("token").bitwiseAND(F.lit(1)) == order) >= shared_tokens(least))
+    met = rows.join(held, "token").where("own < other").groupBy("id", "size", "other.group").agg(enough.alias("enough"))
+    return met.where("enough").select("id", "group")
+
+
+def confirm_groups(asked: DataFrame, heads: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` from the asked documents to a member of the group that each is compared with.
+
+    The members of a heavy group are dealt into parts of bounded size, and the
+    documents that ask for it are sent to every part. Whole texts are compared.
+    """
+    weight = heads.groupBy("group").agg(F.ceil(F.sum("size") / PART_TOKENS).cast("int").alias("parts"))
+    asked = materialize(asked.join(weight, "group"), "asked")
+    members = heads.join(asked.select("group", "parts").distinct(), "group").select("id", "group", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(0).alias("asks"))
+    sent = asked.select("id", "group", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(1).alias("asks"))
+    places = materialize(members.union(sent), "places")
+    chosen = materialize(pick_texts(docs, places.select("id").distinct()), "texts")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, ids, sets, index = None, [], [], None
+        for batch in slices(batches):
+            found: list[tuple[int, int]] = []
+            rows = zip(*(batch.column(c).to_pylist() for c in ("group", "part", "asks", "id")), shingle_sets(batch.column("text")), strict=True)
+            for group, part, asks, own, tokens in rows:
+                if (group, part) != now:
+                    now, ids, sets, index = (group, part), [], [], None
+                if not asks:
+                    ids.append(own)
+                    sets.append(tokens)
+                    continue
+                if not sets:
+                    continue
+                if index is None:
+                    every, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+                    order = np.argsort(every, kind="stable")
+                    index = every[order], owner[order], np.array([len(s) for s in sets])
+                first, last = (np.searchsorted(index[0], tokens, side) for side in ("left", "right"))
+                common = np.bincount(index[1][ragged_ranges(first, last - first)], minlength=len(sets))
+                linked = np.flatnonzero((common > 0) & (100 * common >= THRESHOLD_PERCENT * (len(tokens) + index[2] - common)))
+                if len(linked):
+                    found.append((own, ids[linked[0]]))
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    dealt = places.join(chosen, "id").repartition("group", "part").sortWithinPartitions("group", "part", "asks")
+    return dealt.select("group", "part", "asks", "id", "text").mapInArrow(run, "a long, b long")
+
+
+def join_groups(heads: DataFrame, links: DataFrame) -> DataFrame:
+    """``heads`` with the groups that all links together make."""
+    groups = materialize(connected_groups(links), "groups")
+    return materialize(heads.drop("group").join(groups, "id", "left").select("id", "size", F.coalesce("group", "id").alias("group")), "heads")
+
+
+def links_between_groups(heads: DataFrame, early: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join groups of ``heads`` further; with the early ones they connect all that is linked.
+
+    Documents are compared with the heaviest group they share tokens with
+    first, which leaves few groups for the complete search that follows.
+    """
+    tokens = first_tokens(pick_texts(texts, heads), token_frequencies(texts))
+    shared = materialize(tokens_between_groups(tokens).drop("group"), "shared")
+    links = early
+    for largest_only in (True, False):
+        weights = heads.groupBy("group").agg(F.count("*").alias("weight"))
+        now = shared.join(heads.select("id", "group"), "id")
+        found = confirm_groups(probes(now, weights, largest_only), heads, texts)
+        links = materialize(links.union(found), "links")
+        heads = join_groups(heads, links) if largest_only else heads
+    return links
 
 
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -248,17 +317,13 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = texts.where("id is not null")
     folds = early_pairs(classes.select(F.col("class").alias("id"), "size", "leaders"))
     early = materialize(confirm(materialize(folds, "pairs"), texts), "links")
-    groups = materialize(connected_groups(early), "groups")
-    heads = materialize(
-        classes.select(F.col("class").alias("id"), "size").join(groups, "id", "left").select("id", "size", F.coalesce("group", "id").alias("group")), "heads"
-    )
-    chosen = pick_texts(texts, heads)
-    late = confirm(materialize(pairs_between_groups(first_tokens(chosen, token_frequencies(texts))), "pairs"), texts)
+    heads = join_groups(classes.select(F.col("class").alias("id"), "size"), early)
+    links = links_between_groups(heads, early, texts)
     member = sets.join(classes.drop("leaders"), same, "left").select("id", "size", F.coalesce("class", "id").alias("class"))
     member = materialize(member, "members")
     repeated = member.groupBy("id").agg(F.min("class").alias("a"), F.max("class").alias("z")).where("a != z").select("id")
     shared_ids = member.join(repeated, "id").select(F.col("id").alias("a"), F.col("class").alias("b"))
-    groups = connected_groups(early.union(late).union(shared_ids)).withColumnRenamed("id", "class")
+    groups = connected_groups(links.union(shared_ids)).withColumnRenamed("id", "class")
     return member.join(groups, "class", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("group", "class")).alias("component_id")
     )

@@ -9,7 +9,7 @@ scores as its most toxic window.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,16 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.language_id import training_sample
-from strata.llm.text_batches import ragged_ranges, slices, spell, split_words, substrings, word_hashes
+from strata.llm.text_batches import slices, spell, split_words, substrings, word_hashes
 from strata.session import ship_package
 
 #: Most training documents of each class.
-TRAINING_DOCUMENTS = 1_200
+TRAINING_DOCUMENTS = 1_000
 WINDOW = 64
 STRIDE = 48
 HIDDEN = 8
 SHORTEST_GROUP, LONGEST_GROUP = 3, 6
 FILTER_SLOTS = 1 << 22
+LEAST_HELD = 4
 STEPS = 300
 #: Most of the clean training documents that may count as toxic.
 CLEAN_REJECTED = 0.002
@@ -59,16 +60,20 @@ class Odds:
     slots: np.ndarray
 
     @staticmethod
-    def of(held: list[np.ndarray], toxic: np.ndarray) -> Odds:
-        """``held`` has the distinct hashes of each document.
+    def of(held: Callable[[int], Iterator[np.ndarray]], sizes: np.ndarray) -> Odds:
+        """``held`` gives the distinct hashes of each document of a class; ``sizes`` counts both classes.
 
-        Two standard errors are taken off, so that rare hashes say nothing by chance.
+        Two standard errors are taken off, so that rare hashes say nothing by
+        chance. Hashes of few toxic documents would say nothing and are left out first.
         """
-        keys, place = np.unique(np.concatenate(held), return_inverse=True)
-        labels = np.repeat(toxic, np.fromiter(map(len, held), np.int64, len(held)))
-        clean, bad = np.bincount(toxic, minlength=2) + 1
-        c, b = (np.bincount(place[labels == y], minlength=len(keys)) + 0.5 for y in (0, 1))
-        odds = np.log(b / bad) - np.log(c / clean) - 2 * np.sqrt(1 / b + 1 / c)
+        keys, toxic = np.unique(np.concatenate([np.zeros(0, np.uint64), *held(1)]), return_counts=True)
+        keys, toxic = keys[toxic >= LEAST_HELD], toxic[toxic >= LEAST_HELD]
+        clean = np.zeros(len(keys))
+        for own in held(0) if len(keys) else ():
+            place = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
+            clean[place[keys[place] == own]] += 1
+        b, c = toxic + 0.5, clean + 0.5
+        odds = np.log(b / (sizes[1] + 1)) - np.log(c / (sizes[0] + 1)) - 2 * np.sqrt(1 / b + 1 / c)
         keys, odds = keys[odds > 0], odds[odds > 0]
         slots = np.zeros(FILTER_SLOTS, bool)
         slots[keys >> np.uint64(42)] = True
@@ -77,7 +82,7 @@ class Odds:
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         found = np.zeros(len(hashes), np.float32)
         likely = np.flatnonzero(self.slots[hashes >> np.uint64(42)])
-        if len(likely):
+        if len(likely) and len(self.keys):
             place = np.minimum(np.searchsorted(self.keys, hashes[likely]), len(self.keys) - 1)
             found[likely] = np.where(self.keys[place] == hashes[likely], self.values[place], 0)
         return found
@@ -92,24 +97,27 @@ class Evidence:
 
     @staticmethod
     def of(texts: pa.Array, toxic: np.ndarray) -> Evidence:
-        bounds, codes, vocabulary = split_words(texts)
-        groups, owner, _ = character_groups([w.lower() for w in vocabulary.to_pylist()])
-        order = np.argsort(owner, kind="stable")
-        ends = np.searchsorted(owner[order], np.arange(len(vocabulary) + 1))
-        hashes = word_hashes(vocabulary, 1)
-        own = [np.unique(codes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        held = [np.unique(groups[order[ragged_ranges(ends[w], ends[w + 1] - ends[w])]]) for w in own]
-        return Evidence(Odds.of(held, toxic), Odds.of([hashes[w] for w in own], toxic))
-
-    def inputs(self, vocabulary: pa.Array) -> np.ndarray:
+        def vocabularies(label: int) -> Iterator[pa.Array]:
+            for i in np.flatnonzero(toxic == label):
+                yield split_words(texts.slice(int(i), 1))[2]
+
+        sizes = np.bincount(toxic, minlength=2)
+        groups = Odds.of(lambda y: (np.unique(character_groups([w.lower() for w in v.to_pylist()])[0]) for v in vocabularies(y)), sizes)
+        return Evidence(groups, Odds.of(lambda y: (word_hashes(v, 1) for v in vocabularies(y)), sizes))
+
+    def inputs(self, vocabulary: pa.Array, chunk: int = 50_000) -> np.ndarray:
         """Four numbers for each word: its strongest opening, its mean character group, the whole word, and 1."""
-        words = vocabulary.to_pylist()
-        groups, owner, opens = character_groups([w.lower() for w in words])
-        weight = self.groups.look_up(groups)
-        most = np.zeros(len(words), np.float32)
-        np.maximum.at(most, owner[opens], weight[opens])
-        mean = np.bincount(owner, weight, len(words)) / np.maximum(1, np.bincount(owner, minlength=len(words)))
-        return np.stack([most, 2 * mean, self.words.look_up(word_hashes(vocabulary, 1)), np.ones(len(words))], axis=1).astype(np.float32)
+        found = [np.zeros((0, 4), np.float32)]
+        for i in range(0, len(vocabulary), chunk):
+            part = vocabulary.slice(i, chunk)
+            groups, owner, opens = character_groups([w.lower() for w in part.to_pylist()])
+            weight = self.groups.look_up(groups)
+            most = np.zeros(len(part), np.float32)
+            np.maximum.at(most, owner[opens], weight[opens])
+            mean = np.bincount(owner, weight, len(part)) / np.maximum(1, np.bincount(owner, minlength=len(part)))
+            whole = self.words.look_up(word_hashes(part, 1))
+            found.append(np.stack([most, 2 * mean, whole, np.ones(len(part))], axis=1).astype(np.float32))
+        return np.concatenate(found)
 
 
 def window_places(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

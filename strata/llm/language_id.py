@@ -26,7 +26,7 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 UNKNOWN = "und"
 #: Most training documents of each language.
-TRAINING_DOCUMENTS = 300
+TRAINING_DOCUMENTS = 200
 ROUNDS = 4
 #: Runs of characters beyond this length are scored in stretches, which keeps products within floating point range.
 STRETCH = 40
@@ -119,10 +119,12 @@ class LanguageModel:
     table: PieceTable
     chance: np.ndarray
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """Logarithm of each word's probability in each language."""
-        if not words:
-            return np.zeros((0, len(self.languages)))
+    def word_scores(self, words: list[str], chunk: int = 30_000) -> np.ndarray:
+        """Logarithm of each word's probability in each language. Lattices of ``chunk`` words are held at once."""
+        parts = [self._scores(words[i : i + chunk]) for i in range(0, len(words), chunk)]
+        return np.concatenate([np.zeros((0, len(self.languages))), *parts])
+
+    def _scores(self, words: list[str]) -> np.ndarray:
         own, count = stretches(words)
         lattice = Lattice(own, self.table)
         score = np.log(np.maximum(lattice.forward(self.chance)[lattice.last], 1e-300))

@@ -4,18 +4,25 @@ Texts are cut into units, each a run of spaces and what follows up to the next
 space, because no piece reaches across that border. Distinct units are encoded
 once: all their substrings of piece length are joined with the piece table,
 which gives the lattice of possible pieces, and a fold over each unit's lattice
-in the order of scores applies the merges. The units' ids are then joined back
-to the texts.
+in the order of scores applies the merges. The units' ids are then written in
+place of the texts.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strata.session import materialize
+from strata.llm.text_batches import ragged_ranges, slices
+from strata.session import materialize, ship_package
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -23,6 +30,8 @@ SPACE = "▁"
 MOST_SPACES, MOST_OTHERS = 16, 45
 #: Most pieces that are broadcast; the table's size is fixed by the vocabulary.
 MOST_PIECES = 1_000_000
+#: Units that make up more than this part of all units are broadcast with their ids; there are fewer than this many.
+COMMON_UNITS = 500_000
 
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
@@ -98,31 +107,78 @@ def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
     return kept.withColumn("found", found).select("unit", F.flatten(F.transform(whole, lambda x: x["ids"])).alias("ids"))
 
 
+@dataclass
+class CommonUnits:
+    """Ids of frequent units in a row. One more entry than units, a single id, stands for every other unit."""
+
+    units: pa.Array
+    starts: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+
+    @staticmethod
+    def of(table: pa.Table) -> CommonUnits:
+        lists = table.column("ids").to_pylist()
+        lengths = np.array([*map(len, lists), 1], np.int64)
+        ids = np.array([i for own in lists for i in own] + [0], np.int32)
+        return CommonUnits(pa.array(table.column("unit").to_pylist(), pa.string()), np.cumsum(lengths) - lengths, lengths, ids)
+
+    def write(self, lists: pa.ListArray) -> tuple[pa.Array, pa.Array]:
+        """Ids of every list of units, and its other units. The k-th of these stands as -1 - k among the ids."""
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        coded = lists.flatten().dictionary_encode()
+        known = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.units), len(self.units)).to_numpy()
+        number = known[coded.indices.to_numpy()] if len(known) else np.zeros(0, np.int64)
+        lengths = self.lengths[number]
+        ids = self.ids[ragged_ranges(self.starts[number], lengths)]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        other = np.flatnonzero(number == len(self.units))
+        first = np.searchsorted(other, bounds)
+        ids[ends[other]] = np.repeat(first[:-1], np.diff(first)) - np.arange(len(other)) - 1
+        rest = coded.take(pa.array(other)).dictionary_decode()
+        return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), rest)
+
+
 def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text") -> DataFrame:
-    """Every row and column of ``docs`` with ``ids`` added (an existing column of that name is replaced).
+    """Every row of ``docs`` with its text replaced by ``ids`` (an existing column of that name is replaced).
 
-    NULL and empty texts have no ids. Repeated rows are kept. Read the input
-    from files or a written table, so that a repeated task numbers rows alike.
+    NULL and empty texts have no ids. Repeated rows and all other columns are
+    kept. Frequent units are sent to the texts; only the others are joined by a
+    shuffle, which keeps it small.
     """
-    columns = [c for c in docs.columns if c != "ids"]
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*columns).alias("doc"), units_of(F.coalesce(text_column, F.lit(""))).alias("units"))
-    words = rows.select("row", F.posexplode("units").alias("place", "unit"))
-    encoded = materialize(encode_units(words.select("unit").distinct(), pieces), "units")
-    ids = (
-        words.join(encoded, "unit")
+    ship_package(docs.sparkSession)
+    others = [c for c in docs.columns if c not in ("ids", text_column)]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("doc"), units_of(F.coalesce(text_column, F.lit(""))).alias("units"))
+    uses = materialize(rows.select(F.explode("units").alias("unit")).groupBy("unit").agg(F.count("*").alias("uses")), "uses")
+    encoded = materialize(encode_units(uses.select("unit"), pieces), "units")
+    least = (uses.agg(F.sum("uses")).first()[0] or 0) / COMMON_UNITS
+    common = docs.sparkSession.sparkContext.broadcast(CommonUnits.of(encoded.join(uses.where(F.col("uses") > least), "unit").select("unit", "ids").toArrow()))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "units", 1 << 20):
+            ids, rest = common.value.write(batch.column("units"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), ids, rest], names=["doc", "ids", "rest"])
+
+    schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("rest", T.ArrayType(T.StringType()))])
+    written = materialize(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "written")
+    rest = (
+        written.select("row", F.posexplode("rest").alias("place", "unit"))
+        .join(encoded.withColumnRenamed("ids", "own"), "unit")
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-        .select("row", F.flatten(F.transform("parts", lambda x: x["ids"])).alias("ids"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "own"))).alias("found"))
     )
-    return rows.drop("units").join(ids, "row", "left").select("doc.*", F.coalesce("ids", F.array().cast("array<int>")).alias("ids"))
+    whole = F.flatten(F.transform("ids", lambda i: F.when(i < 0, F.get("found", -1 - i)["own"]).otherwise(F.array(i))))
+    ids = F.when(F.col("found").isNull(), F.col("ids")).otherwise(whole)
+    return written.drop("rest").join(rest, "row", "left").select(*[F.col("doc")[c].alias(c) for c in others], ids.alias("ids"))
 
 
 def decode_ids(encoded: DataFrame, pieces: DataFrame, name: str = "text") -> DataFrame:
     """Replace ``ids`` by the text they stand for, in the column ``name``. Ids outside the vocabulary are skipped."""
     size = pieces.agg(F.max("id")).first()[0] + 1
     written = F.when(F.col("byte").isNull(), F.hex(F.encode(F.replace("piece", F.lit(SPACE), F.lit(" ")), "utf-8"))).otherwise(F.lpad(F.hex("byte"), 2, "0"))
-    known = pieces.agg(F.map_from_entries(F.collect_list(F.struct("id", written.alias("hex")))).alias("known"))
-    table = known.select(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("known")[i], F.lit(""))).alias("table"))
+    every = encoded.sparkSession.range(size).join(pieces.select("id", written.alias("hex")), "id", "left")
+    entries = every.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("hex", F.lit("")).alias("hex")))).alias("entries"))
+    table = entries.select(F.col("entries.hex").alias("table"))
     joined = encoded.crossJoin(F.broadcast(table))  # one row
     text = F.decode(F.unhex(F.array_join(F.transform("ids", lambda i: F.coalesce(F.get("table", i), F.lit(""))), "")), "utf-8")
     return joined.withColumn(name, F.substring(text, 2, 2**31 - 1)).drop("ids", "table")

@@ -17,9 +17,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches by rows into slices of about ``limit`` text bytes, so that memory stays bounded."""
+    """Cut batches by rows into slices of about ``limit`` text bytes or list entries, so that memory stays bounded."""
     for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        size = np.cumsum(pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < batch.num_rows:
             before = size[at - 1] if at else 0

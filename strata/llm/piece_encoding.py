@@ -67,13 +67,15 @@ def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
     """
     real = F.broadcast(pieces.where("byte is null").select("id", "piece", "score"))
     longest = pieces.where("byte is null").agg(F.max(F.length("piece"))).first()[0]
-    start = units.select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
+    # edges are made and gathered where their unit lies, so only units are shuffled
+    start = units.repartition("unit").select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
     ends = F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("unit")))
     spans = start.select("unit", "start", F.explode(ends).alias("end"))
     piece = F.substring(F.col("unit"), F.col("start") + 1, F.col("end") - F.col("start"))
-    edge = F.struct((-F.col("score")).alias("rank"), "start", "end", "id")
-    lattice = spans.withColumn("piece", piece).join(real, "piece").groupBy("unit").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    lattice = units.join(lattice, "unit", "left").withColumn("edges", F.coalesce("edges", F.array()))
+    edge = F.when(F.col("id").isNotNull(), F.struct((-F.col("score")).alias("rank"), "start", "end", "id"))
+    # characters outside the vocabulary stay, so that every unit has a row
+    found = spans.withColumn("piece", piece).join(real, "piece", "left").where("id is not null or end = start + 1")
+    lattice = found.groupBy("unit").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
 
     def bits(below: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), below) - 1

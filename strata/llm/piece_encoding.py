@@ -32,6 +32,8 @@ MOST_SPACES, MOST_OTHERS = 16, 45
 MOST_PIECES = 1_000_000
 #: Units that make up more than this part of all units are broadcast with their ids; there are fewer than this many.
 COMMON_UNITS = 500_000
+#: Units whose lattices one task builds, few enough to hold them in memory.
+UNITS_OF_TASK = 50_000
 
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +70,8 @@ def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
     real = F.broadcast(pieces.where("byte is null").select("id", "piece", "score"))
     longest = pieces.where("byte is null").agg(F.max(F.length("piece"))).first()[0]
     # edges are made and gathered where their unit lies, so only units are shuffled
-    start = units.repartition("unit").select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
+    tasks = units.count() // UNITS_OF_TASK + 1
+    start = units.repartition(tasks, "unit").select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
     ends = F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("unit")))
     spans = start.select("unit", "start", F.explode(ends).alias("end"))
     piece = F.substring(F.col("unit"), F.col("start") + 1, F.col("end") - F.col("start"))

@@ -1,11 +1,12 @@
 """Encoding to and decoding from the pieces of a merge-based SentencePiece vocabulary.
 
 Texts are cut into units, each a run of spaces and what follows up to the next
-space, because no piece reaches across that border. Distinct units are encoded
-once: all their substrings of piece length are joined with the piece table,
-which gives the lattice of possible pieces, and a fold over each unit's lattice
-in the order of scores applies the merges. The units' ids are then written in
-place of the texts.
+space, because no piece reaches across that border. Every task takes the
+distinct units of a stretch of texts, joins their substrings with the piece
+table and groups the matches by unit: the lattice of possible pieces. A fold
+over each unit's lattice in the order of scores applies the merges, and the
+units' ids are written in place of the texts. The rows of a stretch stay in one
+task from start to end, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -21,19 +22,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.text_batches import ragged_ranges, slices
-from strata.session import materialize, ship_package
+from strata.llm.language_id import PieceTable
+from strata.llm.text_batches import ragged_ranges, slices, spell, substrings
+from strata.session import ship_package
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Longest stretches of spaces and of other characters that are encoded at once; borders are kept as bits of a long.
-MOST_SPACES, MOST_OTHERS = 16, 45
+#: Longest run of spaces and longest unit that are encoded at once; the borders in a unit are kept as bits of a long.
+MOST_SPACES, MOST_CHARACTERS = 16, 61
 #: Most pieces that are broadcast; the table's size is fixed by the vocabulary.
 MOST_PIECES = 1_000_000
-#: Units that make up more than this part of all units are broadcast with their ids; there are fewer than this many.
-COMMON_UNITS = 500_000
-#: Units whose lattices one task builds, few enough to hold them in memory.
-UNITS_OF_TASK = 50_000
+#: Units whose lattices are held in memory at once.
+UNITS_AT_ONCE = 30_000
 
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
@@ -51,130 +51,169 @@ def piece_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, byte int")
 
 
-def units_of(text: Column) -> Column:
-    """The units of a text, long ones in stretches. An empty text has none."""
-    marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    pattern = f"{SPACE}{{1,{MOST_SPACES}}}[^{SPACE}]{{0,{MOST_OTHERS}}}|[^{SPACE}]{{1,{MOST_OTHERS}}}"
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
-
-
-def encode_units(units: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Rows ``unit``, ``ids`` for distinct units.
-
-    The lattice has an edge for every substring that is a piece. In the order
-    of scores, the leftmost first, an edge is merged if it joins exactly two
-    neighbouring parts; a second turn takes what late merges make possible.
-    What stays apart at the end are the pieces; characters outside the
-    vocabulary are written as bytes.
-    """
-    real = F.broadcast(pieces.where("byte is null").select("id", "piece", "score"))
-    longest = pieces.where("byte is null").agg(F.max(F.length("piece"))).first()[0]
-    # edges are made and gathered where their unit lies, so only units are shuffled
-    tasks = units.count() // UNITS_OF_TASK + 1
-    start = units.repartition(tasks, "unit").select("unit", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)).alias("start"))
-    ends = F.sequence(F.col("start") + 1, F.least(F.col("start") + longest, F.length("unit")))
-    spans = start.select("unit", "start", F.explode(ends).alias("end"))
-    piece = F.substring(F.col("unit"), F.col("start") + 1, F.col("end") - F.col("start"))
-    edge = F.when(F.col("id").isNotNull(), F.struct((-F.col("score")).alias("rank"), "start", "end", "id"))
-    # characters outside the vocabulary stay, so that every unit has a row
-    found = spans.withColumn("piece", piece).join(real, "piece", "left").where("id is not null or end = start + 1")
-    lattice = found.groupBy("unit").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-
-    def bits(below: Column) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("long"), below) - 1
-
-    def merged(borders: Column, x: Column) -> Column:
-        inner = borders.bitwiseAND(bits(x["end"])).bitwiseAND(F.bitwise_not(bits(x["start"] + 1)))
-        held = F.getbit(borders, x["start"]) + F.getbit(borders, x["end"])
-        return F.when((held == 2) & (F.bit_count(inner) == 1), borders.bitwiseXOR(inner)).otherwise(borders)
-
-    borders = F.aggregate(F.concat("edges", "edges"), bits(F.length("unit") + 1), merged)
-    kept = lattice.withColumn("borders", borders).withColumn(
-        "cuts", F.filter(F.sequence(F.lit(0), F.length("unit")), lambda i: F.getbit(F.col("borders"), i) == 1)
-    )
-    # an edge is a piece of the result if it lies between two neighbouring cuts
-    found = F.filter(
-        "edges",
-        lambda x: (F.getbit(F.col("borders"), x["start"]) + F.getbit(F.col("borders"), x["end"]) == 2)
-        & (F.bit_count(F.col("borders").bitwiseAND(bits(x["end"])).bitwiseAND(F.bitwise_not(bits(x["start"] + 1)))) == 0),
-    )
-    first_byte = pieces.where("byte = 0").select("id").first()
-    zero = first_byte[0] if first_byte else 0
-
-    def as_bytes(i: Column) -> Column:
-        code = F.hex(F.encode(F.substring(F.col("unit"), i + 1, F.lit(1)), "utf-8"))
-        return F.transform(F.sequence(F.lit(1), F.length(code) - 1, F.lit(2)), lambda k: F.conv(F.substring(code, k, F.lit(2)), 16, 10).cast("int") + zero)
-
-    placed = F.transform(found, lambda x: F.struct(x["start"].alias("start"), F.array(x["id"]).alias("ids")))
-    missing = F.filter(F.slice("cuts", F.lit(1), F.size("cuts") - 1), lambda i: ~F.exists("found", lambda x: x["start"] == i))
-    bytes_ = F.transform(missing, lambda i: F.struct(i.alias("start"), as_bytes(i).alias("ids")))
-    whole = F.array_sort(F.concat(placed, bytes_))
-    return kept.withColumn("found", found).select("unit", F.flatten(F.transform(whole, lambda x: x["ids"])).alias("ids"))
+def split_units(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Units of every text: first unit of each text (one more entry than texts), and all units in a row. An empty text has none."""
+    texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
+    texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
+    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
+    data = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
+    place = np.arange(len(data), dtype=np.int32)
+    space = data == ord(" ")
+    first = space & ~np.concatenate([[False], space[:-1]])[: len(data)]
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    begins = space & ((place - np.maximum.accumulate(np.where(first, place, 0))) % MOST_SPACES == 0)
+    whole = (data & 0xC0) != 0x80  # first byte of a character
+    character = np.cumsum(whole, dtype=np.int32)
+    begins = whole & ((character - np.maximum.accumulate(np.where(begins, character, 0))) % MOST_CHARACTERS == 0)
+    starts = np.flatnonzero(begins)
+    offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
+    return np.searchsorted(starts, bounds), pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)])
 
 
 @dataclass
-class CommonUnits:
-    """Ids of frequent units in a row. One more entry than units, a single id, stands for every other unit."""
+class Pieces:
+    """The piece table as arrays. ``ids``, ``ranks`` (0 for the best score) and the table's hashes have one order."""
 
-    units: pa.Array
-    starts: np.ndarray
-    lengths: np.ndarray
+    table: PieceTable
     ids: np.ndarray
+    ranks: np.ndarray
+    lengths_by_rank: np.ndarray
+    byte_ids: np.ndarray
 
     @staticmethod
-    def of(table: pa.Table) -> CommonUnits:
-        lists = table.column("ids").to_pylist()
-        lengths = np.array([*map(len, lists), 1], np.int64)
-        ids = np.array([i for own in lists for i in own] + [0], np.int32)
-        return CommonUnits(pa.array(table.column("unit").to_pylist(), pa.string()), np.cumsum(lengths) - lengths, lengths, ids)
-
-    def write(self, lists: pa.ListArray) -> tuple[pa.Array, pa.Array]:
-        """Ids of every list of units, and its other units. The k-th of these stands as -1 - k among the ids."""
-        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        coded = lists.flatten().dictionary_encode()
-        known = pc.fill_null(pc.index_in(coded.dictionary, value_set=self.units), len(self.units)).to_numpy()
-        number = known[coded.indices.to_numpy()] if len(known) else np.zeros(0, np.int64)
-        lengths = self.lengths[number]
-        ids = self.ids[ragged_ranges(self.starts[number], lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        other = np.flatnonzero(number == len(self.units))
-        first = np.searchsorted(other, bounds)
-        ids[ends[other]] = np.repeat(first[:-1], np.diff(first)) - np.arange(len(other)) - 1
-        rest = coded.take(pa.array(other)).dictionary_decode()
-        return pa.ListArray.from_arrays(pa.array(ends[bounds].astype(np.int32)), pa.array(ids)), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), rest)
+    def of(pieces: DataFrame) -> Pieces:
+        rows = pieces.collect()
+        real = sorted((r for r in rows if r["byte"] is None), key=lambda r: (-r["score"], r["id"]))
+        names = [r["piece"].replace(SPACE, " ") for r in real]
+        table = PieceTable.of(names)
+        chars, bounds = spell(names)
+        ids, ranks = np.zeros((2, len(table.hashes)), np.int64)
+        for length, starts, hashes in substrings(chars, bounds, table.longest):
+            own = np.flatnonzero(np.diff(bounds) == length)
+            at = table.number(hashes[np.searchsorted(starts, bounds[own])])
+            ids[at], ranks[at] = np.array([r["id"] for r in real])[own], own
+        byte_ids = np.zeros(256, np.int32)
+        for r in rows:
+            if r["byte"] is not None:
+                byte_ids[r["byte"]] = r["id"]
+        return Pieces(table, ids, ranks, np.diff(bounds), byte_ids)
+
+    def lattices(self, units: list[str]) -> pa.ListArray:
+        """For every unit, its substrings of two or more characters that are pieces, best score first, then leftmost.
+
+        A substring is given by the bits of its two ends and of the borders between them.
+        """
+        chars, bounds = spell(units)
+        unit = np.repeat(np.arange(len(units)), np.diff(bounds))
+        keys = [np.zeros(0, np.int64)]
+        for length, starts, hashes in substrings(chars, bounds, self.table.longest):
+            number = self.table.number(hashes) if length > 1 else np.zeros(0, np.int64)
+            found = np.flatnonzero(number >= 0)
+            at = starts[found]
+            keys.append(unit[at] << 26 | self.ranks[number[found]] << 6 | at - bounds[unit[at]])
+        key = np.sort(np.concatenate(keys))
+        start = key & 63
+        end = start + self.lengths_by_rank[key >> 6 & (1 << 20) - 1]
+        ends = 1 << start | 1 << end
+        edges = pa.StructArray.from_arrays([pa.array(ends), pa.array((1 << end) - (2 << start))], names=["ends", "between"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(key >> 26, np.arange(len(units) + 1)).astype(np.int32)), edges)
+
+    def write(self, units: list[str], borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units in a row, and how many each unit has. Characters outside the vocabulary are written as bytes."""
+        chars, bounds = spell(units)
+        unit = np.repeat(np.arange(len(units)), np.diff(bounds))
+        at = np.flatnonzero(borders[unit] >> (np.arange(len(chars)) - bounds[unit]) & 1)
+        size = np.diff(at, append=len(chars))
+        number = np.full(len(at), -1)
+        for length, starts, hashes in substrings(chars, bounds, self.table.longest):
+            own = np.flatnonzero(size == length)
+            number[own] = self.table.number(hashes[np.searchsorted(starts, at[own])])
+        missing = np.flatnonzero(number < 0)
+        spelled = [chr(c).encode() for c in chars[at[missing]]]
+        count = np.ones(len(at), np.int64)
+        count[missing] = [len(b) for b in spelled]
+        ids = np.repeat(self.ids[number], count)
+        first = np.cumsum(count) - count
+        ids[ragged_ranges(first[missing], count[missing])] = self.byte_ids[np.frombuffer(b"".join(spelled), np.uint8)]
+        return ids.astype(np.int32), np.bincount(unit[at], count, len(units)).astype(np.int64)
+
+
+def merged_borders(edges: str, length: Column) -> Column:
+    """The borders that are left in a unit, as bits, when merges have been applied in the order of its edges.
+
+    An edge is merged if it joins exactly two neighbouring parts; a second turn
+    takes what late merges make possible.
+    """
+
+    def merge(borders: Column, edge: Column) -> Column:
+        inner = borders.bitwiseAND(edge["between"])
+        joins_two = (F.bit_count(inner) == 1) & (borders.bitwiseAND(edge["ends"]) == edge["ends"])
+        return F.when(joins_two, borders.bitwiseXOR(inner)).otherwise(borders)
+
+    every = F.call_function("shiftleft", F.lit(1).cast("long"), length + 1) - 1
+    return F.aggregate(F.concat(edges, edges), every, merge)
 
 
 def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text") -> DataFrame:
     """Every row of ``docs`` with its text replaced by ``ids`` (an existing column of that name is replaced).
 
     NULL and empty texts have no ids. Repeated rows and all other columns are
-    kept. Frequent units are sent to the texts; only the others are joined by a
-    shuffle, which keeps it small.
+    kept; an empty table gives no rows. Units of over 61 characters and runs of
+    over 16 spaces are encoded in stretches.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
+    table = spark.sparkContext.broadcast(Pieces.of(pieces))
     others = [c for c in docs.columns if c not in ("ids", text_column)]
-    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("doc"), units_of(F.coalesce(text_column, F.lit(""))).alias("units"))
-    uses = materialize(rows.select(F.explode("units").alias("unit")).groupBy("unit").agg(F.count("*").alias("uses")), "uses")
-    encoded = materialize(encode_units(uses.select("unit"), pieces), "units")
-    least = (uses.agg(F.sum("uses")).first()[0] or 0) / COMMON_UNITS
-    common = docs.sparkSession.sparkContext.broadcast(CommonUnits.of(encoded.join(uses.where(F.col("uses") > least), "unit").select("unit", "ids").toArrow()))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "units", 1 << 20):
-            ids, rest = common.value.write(batch.column("units"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), ids, rest], names=["doc", "ids", "rest"])
-
-    schema = T.StructType([rows.schema["doc"], T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("rest", T.ArrayType(T.StringType()))])
-    written = materialize(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "written")
-    rest = (
-        written.select("row", F.posexplode("rest").alias("place", "unit"))
-        .join(encoded.withColumnRenamed("ids", "own"), "unit")
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("place", "own"))).alias("found"))
-    )
-    whole = F.flatten(F.transform("ids", lambda i: F.when(i < 0, F.get("found", -1 - i)["own"]).otherwise(F.array(i))))
-    ids = F.when(F.col("found").isNull(), F.col("ids")).otherwise(whole)
-    return written.drop("rest").join(rest, "row", "left").select(*[F.col("doc")[c].alias(c) for c in others], ids.alias("ids"))
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("doc"), F.col(text_column).alias("text"))
+    doc = rows.schema["doc"]
+
+    def units_then_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # the distinct units of a slice come first, then its texts as lists of unit numbers
+        names = ["doc", "codes", "unit", "edges"]
+        for batch in slices(batches):
+            bounds, units = split_units(batch.column("text"))
+            coded = units.dictionary_encode()
+            for at in range(0, len(coded.dictionary), UNITS_AT_ONCE):
+                unit = coded.dictionary.slice(at, UNITS_AT_ONCE)
+                empty = [pa.nulls(len(unit), t) for t in (batch.column("doc").type, pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays([*empty, unit, table.value.lattices(unit.to_pylist())], names=names)
+            codes = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), coded.indices)
+            empty = [pa.nulls(len(codes), t) for t in (pa.string(), pa.list_(pa.struct({"ends": pa.int64(), "between": pa.int64()})))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), codes, *empty], names=names)
+
+    def texts_as_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: list[tuple[np.ndarray, np.ndarray]] = []
+        ids = lengths = starts = None
+        for batch in batches:
+            is_text = batch.column("codes").is_valid().to_numpy(zero_copy_only=False)
+            turns = np.flatnonzero(np.diff(is_text, prepend=not is_text[0])) if len(is_text) else []
+            for start, end in zip(turns, [*turns[1:], batch.num_rows], strict=True):
+                part = batch.slice(start, end - start)
+                if not is_text[start]:
+                    if ids is not None:
+                        known, ids = [], None
+                    known.append(table.value.write(part.column("unit").to_pylist(), part.column("borders").to_numpy()))
+                    continue
+                if ids is None:
+                    ids, lengths = (np.concatenate([k[i] for k in known] or [np.zeros(0, np.int32)]) for i in (0, 1))
+                    starts = np.cumsum(lengths) - lengths
+                for texts in slices([part], "codes", 1 << 20):
+                    codes = texts.column("codes")
+                    bounds = codes.offsets.to_numpy() - codes.offsets[0].as_py()
+                    unit = codes.flatten().to_numpy()
+                    ends = np.concatenate([[0], np.cumsum(lengths[unit])])[bounds]
+                    own = ids[ragged_ranges(starts[unit], lengths[unit])]
+                    yield pa.RecordBatch.from_arrays([texts.column("doc"), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own))], names=["doc", "ids"])
+
+    def schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+        return T.StructType([T.StructField("doc", doc.dataType), *(T.StructField(*f) for f in fields)])
+
+    numbers = T.ArrayType(T.IntegerType())
+    edges = T.ArrayType(T.StructType([T.StructField("ends", T.LongType()), T.StructField("between", T.LongType())]))
+    lattices = rows.mapInArrow(units_then_texts, schema(("codes", numbers), ("unit", T.StringType()), ("edges", edges)))
+    folded = lattices.select("doc", "codes", "unit", merged_borders("edges", F.length("unit")).alias("borders"))
+    return folded.mapInArrow(texts_as_ids, schema(("ids", numbers))).select(*[F.col("doc")[c].alias(c) for c in others], "ids")
 
 
 def decode_ids(encoded: DataFrame, pieces: DataFrame, name: str = "text") -> DataFrame:

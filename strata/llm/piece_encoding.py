@@ -72,12 +72,16 @@ def split_units(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 @dataclass
 class Pieces:
-    """The piece table as arrays. ``ids``, ``ranks`` (0 for the best score) and the table's hashes have one order."""
+    """The piece table as arrays. ``ids``, ``ranks`` (0 for the best score) and the table's hashes have one order.
+
+    ``late`` marks, by rank, pieces that may be joined from a part with a worse score than their own.
+    """
 
     table: PieceTable
     ids: np.ndarray
     ranks: np.ndarray
     lengths_by_rank: np.ndarray
+    late: np.ndarray
     byte_ids: np.ndarray
 
     @staticmethod
@@ -92,16 +96,22 @@ class Pieces:
             own = np.flatnonzero(np.diff(bounds) == length)
             at = table.number(hashes[np.searchsorted(starts, bounds[own])])
             ids[at], ranks[at] = np.array([r["id"] for r in real])[own], own
+        made = {name: rank if len(name) > 1 else -1 for rank, name in enumerate(names)}
+        late = [
+            any(name[:i] in made and name[i:] in made and max(made[name[:i]], made[name[i:]]) > rank for i in range(1, len(name)))
+            for rank, name in enumerate(names)
+        ]
         byte_ids = np.zeros(256, np.int32)
         for r in rows:
             if r["byte"] is not None:
                 byte_ids[r["byte"]] = r["id"]
-        return Pieces(table, ids, ranks, np.diff(bounds), byte_ids)
+        return Pieces(table, ids, ranks, np.diff(bounds), np.array(late), byte_ids)
 
     def lattices(self, units: list[str]) -> pa.ListArray:
         """For every unit, its substrings of two or more characters that are pieces, best score first, then leftmost.
 
-        A substring is given by the bits of its two ends and of the borders between them.
+        A substring is given by the bits of its two ends and of the borders between them. From the first late piece
+        on, they follow a second time, for merges that only a later one makes possible.
         """
         chars, bounds = spell(units)
         unit = np.repeat(np.arange(len(units)), np.diff(bounds))
@@ -110,13 +120,17 @@ class Pieces:
             number = self.table.number(hashes) if length > 1 else np.zeros(0, np.int64)
             found = np.flatnonzero(number >= 0)
             at = starts[found]
-            keys.append(unit[at] << 26 | self.ranks[number[found]] << 6 | at - bounds[unit[at]])
+            keys.append(unit[at] << 27 | self.ranks[number[found]] << 6 | at - bounds[unit[at]])
         key = np.sort(np.concatenate(keys))
+        late = np.flatnonzero(self.late[key >> 6 & (1 << 20) - 1])
+        first = np.full(len(units), len(key))
+        np.minimum.at(first, key[late] >> 27, late)
+        key = np.sort(np.concatenate([key, key[np.arange(len(key)) >= first[key >> 27]] | 1 << 26]))
         start = key & 63
         end = start + self.lengths_by_rank[key >> 6 & (1 << 20) - 1]
         ends = 1 << start | 1 << end
         edges = pa.StructArray.from_arrays([pa.array(ends), pa.array((1 << end) - (2 << start))], names=["ends", "between"])
-        return pa.ListArray.from_arrays(pa.array(np.searchsorted(key >> 26, np.arange(len(units) + 1)).astype(np.int32)), edges)
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(key >> 27, np.arange(len(units) + 1)).astype(np.int32)), edges)
 
     def write(self, units: list[str], borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units in a row, and how many each unit has. Characters outside the vocabulary are written as bytes."""
@@ -141,17 +155,17 @@ class Pieces:
 def merged_borders(edges: str, length: Column) -> Column:
     """The borders that are left in a unit, as bits, when merges have been applied in the order of its edges.
 
-    An edge is merged if it joins exactly two neighbouring parts; a second turn
-    takes what late merges make possible.
+    An edge is merged if it joins exactly two neighbouring parts.
     """
 
     def merge(borders: Column, edge: Column) -> Column:
         inner = borders.bitwiseAND(edge["between"])
-        joins_two = (F.bit_count(inner) == 1) & (borders.bitwiseAND(edge["ends"]) == edge["ends"])
+        # most edges have lost an end to an earlier merge, so the ends are looked at first
+        joins_two = (borders.bitwiseAND(edge["ends"]) == edge["ends"]) & (F.bit_count(inner) == 1)
         return F.when(joins_two, borders.bitwiseXOR(inner)).otherwise(borders)
 
     every = F.call_function("shiftleft", F.lit(1).cast("long"), length + 1) - 1
-    return F.aggregate(F.concat(edges, edges), every, merge)
+    return F.aggregate(edges, every, merge)
 
 
 def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text") -> DataFrame:

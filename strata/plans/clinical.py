@@ -34,7 +34,7 @@ from strata.operators.clean import (
 from strata.operators.profile import distinct_values, null_profile
 from strata.operators.ranking import roc_auc, roc_curve
 from strata.session import lake_path, materialize
-from strata.sources.sinks import layer_is_current, write_layer, write_report_rows
+from strata.sources.sinks import layer_is_current, records_failure, write_layer, write_report_rows
 from strata.sources.tables import read_table, table_path
 
 TABLE = "biopsy_measures"
@@ -269,6 +269,7 @@ def cleanse_labelled(
     return out, report
 
 
+@records_failure(JOB_CLEANSE, "cleanse", "clinical")
 def cleanse_clinical(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Cleanse the biopsy table and publish it partitioned by diagnosis.
 

@@ -47,8 +47,15 @@ from strata.operators.profile import duplicate_row_count, null_profile, range_vi
 from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
 from strata.session import lake_path, materialize
-from strata.sources.sinks import append_run_summary, layer_is_current, write_json_document, write_layer, write_report_rows
-from strata.sources.tables import read_merged, read_salvaged, read_table, table_path
+from strata.sources.sinks import (
+    append_run_summary,
+    layer_is_current,
+    records_failure,
+    write_json_document,
+    write_layer,
+    write_report_rows,
+)
+from strata.sources.tables import read_merged, read_salvaged, table_path
 
 TABLE = "cohort_profiles"
 ID = "sample_id"
@@ -82,7 +89,8 @@ JOB_VALIDATE = "validate_cohort_parquet"
 
 
 def read_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TABLE)
+    """The cohort table with the columns of all its deliveries; later ones may add some."""
+    return read_merged(spark, table_path(root, TABLE))
 
 
 def features_of(df: DataFrame) -> list[str]:
@@ -185,6 +193,7 @@ def validate_cohort(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return checks.unionByName(viol).unionByName(dup).unionByName(nulls), conformed
 
 
+@records_failure(JOB_VALIDATE, "validate", "cohort")
 def validate_cohort_parquet(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate the raw cohort delivery without writing data.
 
@@ -233,6 +242,7 @@ def cleanse_wide(df: DataFrame, job: str = JOB_CLEANSE, ts: str | None = None, r
     return out, report
 
 
+@records_failure(JOB_CLEANSE, "cleanse", "cohort")
 def cleanse_cohort(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Cleanse the cohort table and publish it partitioned by molecular subtype."""
     target = target or lake_path(spark, root, "cleanse", "cohort")

@@ -37,7 +37,14 @@ from strata.operators.clean import (
     run_timestamp,
 )
 from strata.session import lake_path, materialize, ship_package
-from strata.sources.sinks import append_run_summary, write_json_document, write_layer, write_report_rows, write_snapshot
+from strata.sources.sinks import (
+    append_run_summary,
+    records_failure,
+    write_json_document,
+    write_layer,
+    write_report_rows,
+    write_snapshot,
+)
 from strata.sources.tables import read_table
 
 FILES = "image_files"
@@ -208,6 +215,7 @@ def ingest_images(files: DataFrame, target: str, force: bool = False, root: str
     return summary
 
 
+@records_failure(JOB_INGEST, "raw", "images")
 def ingest_image_files(spark: SparkSession, root: str, target: str | None = None, force: bool = False) -> DataFrame:
     """Scan landed files, extract header metadata and hashes, audit, publish write-once.
 
@@ -350,6 +358,7 @@ def cleanse_catalog(df: DataFrame, job: str = JOB_CLEANSE, ts: str | None = None
     return add_audit_columns(out, job, ts or run_timestamp()), report
 
 
+@records_failure(JOB_CLEANSE, "cleanse", "images")
 def cleanse_image_catalog(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Cleanse the catalog and publish it partitioned by category (nothing written when empty)."""
     target = target or lake_path(spark, root, "cleanse", "images")

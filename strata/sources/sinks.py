@@ -13,7 +13,9 @@
 
 from __future__ import annotations
 
+import functools
 import json
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from strata.functions.columns import col
+from strata.session import lake_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -105,6 +108,27 @@ def append_run_summary(
     ).write.mode("append").parquet(path)
 
 
+def records_failure(job: str, *parts: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Make a job ``(spark, root, target=None, ...)`` append a FAILED row to its runs table when it raises.
+
+    ``parts`` name the job's default output folder. The error is raised again.
+    """
+
+    def wrap(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(run)
+        def recorded(spark: SparkSession, root: str, target: str | None = None, **options) -> DataFrame:
+            try:
+                return run(spark, root, target, **options)
+            except Exception as error:
+                runs = (target or lake_path(spark, root, *parts)) + "/runs"
+                append_run_summary(spark, runs, job, "FAILED", None, None, f"{type(error).__name__}: {error}"[:1000])
+                raise
+
+        return recorded
+
+    return wrap
+
+
 def modification_time(spark: SparkSession, path: str) -> int | None:
     """Latest modification time (ms) of a file or of the files under a folder; None if absent."""
     jvm = spark.sparkContext._jvm

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.csv_fields import fields
-from strata.plans import clinical_csv, images
+from strata.plans import clinical_csv, cohort, images
 from strata.sources import sinks, tables
 
 
@@ -276,3 +276,15 @@ def test_layer_is_current_follows_source_changes(spark, scratch):
     time.sleep(1.1)
     spark.range(4).write.mode("overwrite").parquet(src)
     assert sinks.layer_is_current(spark, layer, src) is False
+
+
+def test_late_cohort_columns_survive_and_failures_are_recorded(spark, small, scratch):
+    table = os.path.join(scratch, "in", os.path.basename(tables.table_path("", cohort.TABLE)))
+    first = spark.read.parquet(tables.table_path(small, cohort.TABLE)).limit(40)
+    first.write.parquet(table + "/delivery=1")
+    first.withColumn("late_marker", F.lit(1.5)).write.parquet(table + "/delivery=2")
+    found = cohort.cleanse_cohort(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"))
+    assert found.where("late_marker = 1.5").count() > 0
+    with pytest.raises(Exception):
+        cohort.cleanse_cohort(spark, os.path.join(scratch, "absent"), os.path.join(scratch, "failed"))
+    assert [r.status for r in spark.read.parquet(os.path.join(scratch, "failed", "runs")).collect()] == ["FAILED"]

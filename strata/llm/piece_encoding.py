@@ -236,10 +236,9 @@ def decode_ids(encoded: DataFrame, pieces: DataFrame, name: str = "text") -> Dat
     written = F.when(F.col("byte").isNull(), F.hex(F.encode(F.replace("piece", F.lit(SPACE), F.lit(" ")), "utf-8"))).otherwise(F.lpad(F.hex("byte"), 2, "0"))
     every = encoded.sparkSession.range(size).join(pieces.select("id", written.alias("hex")), "id", "left")
     entries = every.agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("hex", F.lit("")).alias("hex")))).alias("entries"))
-    table = entries.select(F.col("entries.hex").alias("table"))
-    joined = encoded.crossJoin(F.broadcast(table))  # one row
-    text = F.decode(F.unhex(F.array_join(F.transform("ids", lambda i: F.coalesce(F.get("table", i), F.lit(""))), "")), "utf-8")
-    return joined.withColumn(name, F.substring(text, 2, 2**31 - 1)).drop("ids", "table")
+    held = encoded.withColumn("__hex", entries.select("entries.hex").scalar())
+    text = F.decode(F.unhex(F.array_join(F.transform("ids", lambda i: F.coalesce(F.get("__hex", i), F.lit(""))), "")), "utf-8")
+    return held.withColumn(name, F.substring(text, 2, 2**31 - 1)).drop("ids", "__hex")
 
 
 def document_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -38,8 +38,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: What separates the lines of a key: line breaks, also spelled out as \n, and the quotes or marks around quoted lines.
+KEY_GAP = r"(?:\\[nrt]|[^A-Za-z0-9+/=-]){1,12}+"
+KEY_LINE = r"[A-Za-z0-9+/=]{20,}+"
+KEY_HEADER = rf"{KEY_GAP}(?:Proc-Type|DEK-Info):\x20?[^\x09-\x0D\x20]++"
+#: A key reaches from its BEGIN to its END marker. Where one marker is missing, it is the other with the key lines next
+#: to it, and a short last line without spaces. The empty group is set by BEGIN only, so nothing is looked for after an END.
+PRIVATE_KEY = (
+    rf"(?:-----BEGIN()\x20|(?<![A-Za-z0-9+/=])(?<![A-Za-z0-9+/=]{{20}}[\x09-\x0D\x20])(?:{KEY_LINE}{KEY_GAP})++(?:[A-Za-z0-9+/=]++{KEY_GAP})?+-----END\x20)"
+    r"[A-Z\x20]*PRIVATE\x20KEY-----"
+    r"(?:\1(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+    rf"|(?:{KEY_HEADER})*+(?:{KEY_GAP}{KEY_LINE})++(?:{KEY_GAP}[A-Za-z0-9+/]++(?:=++|(?![^\r\n\x22\x27\\])))?))?"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[opsu]_[A-Za-z0-9]{30,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment", r"[rs]k_live_[A-Za-z0-9]{16,}"),

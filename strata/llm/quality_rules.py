@@ -2,8 +2,8 @@
 
 Lines that many documents of one host share are boilerplate: menus, notices,
 templates. Normalised lines are hashed, the distinct documents holding each are
-counted per host, lines above the limits are removed, and a document that loses
-most of its words this way is rejected. Rules that need one text only (too few
+counted per host, lines above a fixed number are removed, however large the host
+is, and a document that loses most of its words this way is rejected. Rules that need one text only (too few
 words, too much repetition) are applied first.
 """
 
@@ -27,9 +27,8 @@ SYMBOLS = re.compile(r"[#*$%&|<>]")
 SEPARATORS = re.compile(r"[\x20\x09-\x0D]")
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-#: A line is boilerplate above both limits: documents of a host, and their share.
+#: A line is boilerplate if more documents of a host hold it.
 LINE_DOCUMENTS = 20
-LINE_SHARE = 0.02
 MAX_REMOVED = 0.5
 
 
@@ -107,7 +106,6 @@ def judge_documents(
     text_column: str = "text",
     host_column: str = "source",
     line_documents: int = LINE_DOCUMENTS,
-    line_share: float = LINE_SHARE,
 ) -> DataFrame:
     """One row per document: counts, ``base_failed``, ``n_removed_words`` and ``kept``.
 
@@ -117,16 +115,8 @@ def judge_documents(
     """
     figures = text_figures(docs, id_column, text_column, host_column).withColumn("row", F.monotonically_increasing_id())
     figures = materialize(figures.withColumn("host", F.coalesce("host", F.lit(""))), "text-figures")
-    hosts = figures.groupBy("host").agg(F.count("*").alias("documents"))
     lines = figures.select("row", "host", F.explode("lines").alias("line", "words"))
-    common = (
-        lines.groupBy("host", "line")
-        .agg(F.count("*").alias("holders"))
-        .where(F.col("holders") > line_documents)
-        .join(hosts, "host")
-        .where(F.col("holders") > line_share * F.col("documents"))
-        .select("host", "line")
-    )
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents).select("host", "line")
     removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_removed_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (

@@ -123,6 +123,12 @@ def test_boilerplate_lines_reject_documents(spark):
     assert found[0].n_removed_words == 60 and found[98].n_removed_words == 0
 
 
+def test_a_large_host_does_not_hide_boilerplate(spark):
+    rows = [(d, "a" if d % 2 else None, f"own{d}\nnotice of all" if d < 42 else f"own{d}\nnotice of {d % 120}") for d in range(2400)]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed_words} == set(range(42))
+
+
 def test_kept_text_checksum_is_stable(docs):
     kept = substring_dedup.without_repeats(docs).where("doc_id = 0").first().kept_text
     assert len(hashlib.sha256(kept.encode()).hexdigest()) == 64 and kept

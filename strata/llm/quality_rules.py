@@ -30,6 +30,8 @@ MAX_REPEATED = 0.5
 #: A line is boilerplate if more documents of a host hold it.
 LINE_DOCUMENTS = 20
 MAX_REMOVED = 0.5
+#: Most removed lines that are broadcast to the texts; more are joined by a shuffle.
+BROADCAST_LINES = 2_000_000
 
 
 def repeated_words(bounds: np.ndarray, codes: np.ndarray, window: int = 3) -> np.ndarray:
@@ -47,24 +49,70 @@ def repeated_words(bounds: np.ndarray, codes: np.ndarray, window: int = 3) -> np
     return np.bincount(owner[covered], minlength=docs)
 
 
-def line_figures(text: str) -> tuple[int, dict[int, int]]:
-    """Lines equal to an earlier one, and the words of each distinct normalised line by its hash."""
-    seen: set[str] = set()
-    repeated, words = 0, {}
+def text_lines(text: str) -> Iterator[tuple[str, int | None, int]]:
+    """Every line with its hash, which neither case nor spacing changes, and its number of words. A line without words has no hash."""
     for line in text.split("\n"):
         own = [w for w in SEPARATORS.split(line) if w]
-        if not own:
-            continue
-        repeated += line in seen
-        seen.add(line)
-        key = xxhash.xxh3_64_intdigest(" ".join(own).lower()) - (1 << 63)
-        words[key] = words.get(key, 0) + len(own)
-    return repeated, words
+        yield line, xxhash.xxh3_64_intdigest(" ".join(own).lower()) - (1 << 63) if own else None, len(own)
+
+
+def without_lines(text: str, removed: set[int]) -> tuple[str, int, int]:
+    """The text without the lines whose hash is in ``removed``, the words in those, and how many lines equal an earlier one."""
+    seen: set[str] = set()
+    kept, gone, repeated = [], 0, 0
+    for line, key, words in text_lines(text):
+        if key is not None:
+            repeated += line in seen
+            seen.add(line)
+        if key in removed:
+            gone += words
+        else:
+            kept.append(line)
+    return "\n".join(kept), gone, repeated
+
+
+def boilerplate(texts: DataFrame, line_documents: int) -> DataFrame:
+    """Rows ``key``, ``removed``: the hashes of a text's lines that more than ``line_documents`` texts of its host hold."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            own = [list({key for _, key, _ in text_lines(t or "")} - {None}) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("host"), pa.array(own, pa.list_(pa.int64()))], names=["key", "host", "lines"])
 
+    held = materialize(texts.mapInArrow(run, "key long, host string, lines array<long>"), "text-lines")
+    lines = held.select("key", "host", F.explode("lines").alias("line"))
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents).select("host", "line")
+    return lines.join(common, ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("removed"))
+
+
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+
+
+def clean_documents(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    host_column: str = "source",
+    line_documents: int = LINE_DOCUMENTS,
+) -> DataFrame:
+    """Every row and column of ``docs``, with counts, ``base_failed``, ``n_removed_words``, ``clean_text`` and ``kept`` added.
 
-def text_figures(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
-    """Counts of every text and the hashes of its lines, without the text."""
+    ``clean_text`` is the text without boilerplate lines; the counts are those
+    of the whole text. Existing columns of these names are replaced. A NULL or
+    empty text has no words, fails and is clean as it is. Documents without a
+    host form a host of their own. Repeated rows count as documents of their
+    own and an empty table gives no rows.
+    """
     ship_package(docs.sparkSession)
+    added = [*COUNTS, "n_removed_words", "clean_text"]
+    columns = [c for c in docs.columns if c not in (*added, "base_failed", "kept")]
+    host = F.coalesce(F.col(host_column).cast("string"), F.lit(""))
+    # equal keys are equal rows, which have the same lines removed
+    key = F.xxhash64(F.col(id_column), host, F.col(text_column)).alias("key")
+    text = F.col(text_column).alias("text")
+    removed = materialize(boilerplate(docs.select(key, host.alias("host"), text), line_documents), "boilerplate")
+    few = (removed.agg(F.sum(F.size("removed") + 1)).first()[0] or 0) <= BROADCAST_LINES
+    rows = docs.select(key, text, F.struct(*columns).alias("row")).join(F.broadcast(removed) if few else removed, "key", "left")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -73,60 +121,35 @@ def text_figures(docs: DataFrame, id_column: str, text_column: str, host_column:
             chars = pc.utf8_length(vocabulary).to_numpy(zero_copy_only=False)[codes]
             upto = np.concatenate([[0], np.cumsum(chars)])[bounds]
             every = texts.to_pylist()
-            lines = [line_figures(t) for t in every]
+            clean = [without_lines(t, set(gone or ())) for t, gone in zip(every, batch.column("removed").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("id"),
-                    batch.column("host"),
+                    batch.column("row"),
                     pa.array(np.diff(bounds)),
                     pa.array(np.diff(upto).astype(np.int64)),
                     pa.array([len(SYMBOLS.findall(t)) for t in every], pa.int64()),
-                    pa.array([n for n, _ in lines], pa.int64()),
+                    pa.array([repeated for _, _, repeated in clean], pa.int64()),
                     pa.array(repeated_words(bounds, codes)),
-                    pa.array([list(w.items()) for _, w in lines], pa.map_(pa.int64(), pa.int64())),
+                    pa.array([gone for _, gone, _ in clean], pa.int64()),
+                    pc.if_else(batch.column("text").is_valid(), pa.array([t for t, _, _ in clean], pa.string()), None),
                 ],
-                names=["id", "host", *COUNTS, "lines"],
+                names=["row", *added],
             )
 
     schema = T.StructType(
-        [T.StructField("id", docs.schema[id_column].dataType), T.StructField("host", T.StringType())]
-        + [T.StructField(c, T.LongType()) for c in COUNTS]
-        + [T.StructField("lines", T.MapType(T.LongType(), T.LongType()))]
+        [rows.schema["row"], *(T.StructField(c, T.LongType()) for c in added[:-1]), T.StructField("clean_text", T.StringType())]
     )
-    rows = docs.select(F.col(id_column).alias("id"), F.col(host_column).cast("string").alias("host"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, schema)
-
-
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
-
-def judge_documents(
-    docs: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    host_column: str = "source",
-    line_documents: int = LINE_DOCUMENTS,
-) -> DataFrame:
-    """One row per document: counts, ``base_failed``, ``n_removed_words`` and ``kept``.
-
-    A NULL or empty text has no words and fails. Documents without a host form
-    a host of their own. Repeated rows count as documents of their own, other
-    columns are left out and an empty table gives no rows.
-    """
-    figures = text_figures(docs, id_column, text_column, host_column).withColumn("row", F.monotonically_increasing_id())
-    figures = materialize(figures.withColumn("host", F.coalesce("host", F.lit(""))), "text-figures")
-    lines = figures.select("row", "host", F.explode("lines").alias("line", "words"))
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") > line_documents).select("host", "line")
-    removed = lines.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_removed_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     return (
-        figures.join(removed, "row", "left")
-        .withColumns({"base_failed": failed, "n_removed_words": F.coalesce("n_removed_words", F.lit(0))})
+        rows.select("row", "text", "removed")
+        .mapInArrow(run, schema)
+        .select("row.*", *COUNTS, failed.alias("base_failed"), "n_removed_words", "clean_text")
         .withColumn("kept", ~F.col("base_failed") & (F.col("n_removed_words") <= MAX_REMOVED * F.col("n_words")))
-        .select(F.col("id").alias(id_column), *COUNTS, "base_failed", "n_removed_words", "kept")
     )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the ``documents`` table, taking each document's source as its host."""
-    return judge_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Judge the ``documents`` table, taking each document's source as its host; the clean text appears as its SHA-256."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
+    found = clean_documents(docs)
+    return found.select("doc_id", *COUNTS, "base_failed", "n_removed_words", "kept", F.sha2("clean_text", 256).alias("clean_sha256"))

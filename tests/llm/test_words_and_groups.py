@@ -99,7 +99,7 @@ def test_repeats_of_odd_rows(spark):
 
 
 def test_quality_counts_equal_plain_python(spark, docs, texts):
-    found = {r.doc_id: r for r in quality_rules.judge_documents(docs, host_column="id").collect()}
+    found = {r.doc_id: r for r in quality_rules.clean_documents(docs, host_column="id").collect()}
     for i, text in enumerate(texts):
         text, row = text or "", found[i * 3]
         words = WORD.findall(text)
@@ -118,14 +118,22 @@ def test_boilerplate_lines_reject_documents(spark):
     notice = " ".join(f"notice{i}" for i in range(60))
     own = [" ".join(f"d{d}w{i}" for i in range(70)) for d in range(40)]
     rows = [(d, "a", f"{own[d]}\n{notice}") for d in range(30)] + [(99, "a", notice.upper()), (98, "b", notice), (97, None, notice)]
-    found = {r.doc_id: r for r in quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    found = {r.doc_id: r for r in quality_rules.clean_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
     assert [d for d, r in found.items() if not r.kept] == [99]
     assert found[0].n_removed_words == 60 and found[98].n_removed_words == 0
 
 
+def test_boilerplate_lines_leave_the_text(spark):
+    rows = [(d, "a", f"own {d}\n\n All  rights reserved\nend {d}\nall rights RESERVED") for d in range(21)] + [(50, "b", "all rights reserved"), (51, "a", None)]
+    found = quality_rules.clean_documents(spark.createDataFrame(rows + rows[:1], "doc_id long, source string, text string"))
+    assert found.columns[:3] == ["doc_id", "source", "text"]
+    wanted = [(d, f"own {d}\n\nend {d}", 6) for d in (0, *range(21))] + [(50, "all rights reserved", 0), (51, None, 0)]
+    assert sorted((r.doc_id, r.clean_text, r.n_removed_words) for r in found.collect()) == wanted
+
+
 def test_a_large_host_does_not_hide_boilerplate(spark):
     rows = [(d, "a" if d % 2 else None, f"own{d}\nnotice of all" if d < 42 else f"own{d}\nnotice of {d % 120}") for d in range(2400)]
-    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    found = quality_rules.clean_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
     assert {r.doc_id for r in found if r.n_removed_words} == set(range(42))
 
 

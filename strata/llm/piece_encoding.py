@@ -1,11 +1,13 @@
 """Encoding to and decoding from the pieces of a merge-based SentencePiece vocabulary.
 
 Texts are cut into units, each a run of spaces and what follows up to the next
-space, because no piece reaches across that border. Every task takes the
+space, because no piece reaches across that border. Long units are also cut
+between characters that are neighbours in no piece. Every task takes the
 distinct units of a stretch of texts, joins their substrings with the piece
 table and groups the matches by unit: the lattice of possible pieces. A fold
 over each unit's lattice in the order of scores applies the merges, and the
-units' ids are written in place of the texts. The rows of a stretch stay in one
+units' ids are written in place of the texts. The few units that are still too
+long for that fold are merged one by one over a list of borders. The rows of a stretch stay in one
 task from start to end, so nothing is shuffled.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,8 @@ from strata.session import ship_package
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Longest run of spaces and longest unit that are encoded at once; the borders in a unit are kept as bits of a long.
-MOST_SPACES, MOST_CHARACTERS = 16, 61
+#: Longest unit that the fold takes; it keeps the borders in a unit as bits of a long.
+MOST_CHARACTERS = 61
 #: Most pieces that are broadcast; the table's size is fixed by the vocabulary.
 MOST_PIECES = 1_000_000
 #: Units whose lattices are held in memory at once.
@@ -51,20 +54,29 @@ def piece_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "id int, piece string, score double, byte int")
 
 
-def split_units(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Units of every text: first unit of each text (one more entry than texts), and all units in a row. An empty text has none."""
+def neighbours(chars: np.ndarray) -> np.ndarray:
+    """A number for each character, but the first, and the one before it."""
+    return chars[:-1].astype(np.int64) << 21 | chars[1:]
+
+
+def split_units(texts: pa.Array, pairs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Units of every text: first unit of each text (one more entry than texts), and all units in a row. An empty text has none.
+
+    ``pairs`` are the neighbours that occur in pieces.
+    """
     texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
     texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
     bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
-    data = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
-    place = np.arange(len(data), dtype=np.int32)
+    joined = "".join(texts.to_pylist())
+    data = np.frombuffer(joined.encode(), np.uint8)
     space = data == ord(" ")
-    first = space & ~np.concatenate([[False], space[:-1]])[: len(data)]
-    first[bounds[:-1][np.diff(bounds) > 0]] = True
-    begins = space & ((place - np.maximum.accumulate(np.where(first, place, 0))) % MOST_SPACES == 0)
-    whole = (data & 0xC0) != 0x80  # first byte of a character
-    character = np.cumsum(whole, dtype=np.int32)
-    begins = whole & ((character - np.maximum.accumulate(np.where(begins, character, 0))) % MOST_CHARACTERS == 0)
+    begins = space & ~np.concatenate([[False], space[:-1]])[: len(data)]
+    begins[bounds[:-1][np.diff(bounds) > 0]] = True
+    character = np.flatnonzero((data & 0xC0) != 0x80)  # first byte of each
+    size = np.diff(np.flatnonzero(begins[character]), append=len(character))
+    if size.max(initial=0) > MOST_CHARACTERS:
+        apart = ~np.isin(neighbours(np.frombuffer(joined.encode("utf-32-le"), np.uint32)), pairs)
+        begins[character[1:][apart & np.repeat(size > MOST_CHARACTERS, size)[1:]]] = True
     starts = np.flatnonzero(begins)
     offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
     return np.searchsorted(starts, bounds), pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)])
@@ -75,6 +87,7 @@ class Pieces:
     """The piece table as arrays. ``ids``, ``ranks`` (0 for the best score) and the table's hashes have one order.
 
     ``late`` marks, by rank, pieces that may be joined from a part with a worse score than their own.
+    ``pairs`` are the neighbours that occur in pieces.
     """
 
     table: PieceTable
@@ -83,6 +96,8 @@ class Pieces:
     lengths_by_rank: np.ndarray
     late: np.ndarray
     byte_ids: np.ndarray
+    pairs: np.ndarray
+    rank_of: dict[str, int]
 
     @staticmethod
     def of(pieces: DataFrame) -> Pieces:
@@ -105,15 +120,18 @@ class Pieces:
         for r in rows:
             if r["byte"] is not None:
                 byte_ids[r["byte"]] = r["id"]
-        return Pieces(table, ids, ranks, np.diff(bounds), np.array(late), byte_ids)
+        inside = np.delete(np.arange(1, len(chars)), bounds[1:-1] - 1)
+        pairs = np.unique(neighbours(chars)[inside - 1])
+        return Pieces(table, ids, ranks, np.diff(bounds), np.array(late), byte_ids, pairs, {name: rank for rank, name in enumerate(names)})
 
     def lattices(self, units: list[str]) -> pa.ListArray:
         """For every unit, its substrings of two or more characters that are pieces, best score first, then leftmost.
 
         A substring is given by the bits of its two ends and of the borders between them. From the first late piece
-        on, they follow a second time, for merges that only a later one makes possible.
+        on, they follow a second time, for merges that only a later one makes possible. Units that are too long for
+        the fold have none.
         """
-        chars, bounds = spell(units)
+        chars, bounds = spell([u if len(u) <= MOST_CHARACTERS else "" for u in units])
         unit = np.repeat(np.arange(len(units)), np.diff(bounds))
         keys = [np.zeros(0, np.int64)]
         for length, starts, hashes in substrings(chars, bounds, self.table.longest):
@@ -132,11 +150,35 @@ class Pieces:
         edges = pa.StructArray.from_arrays([pa.array(ends), pa.array((1 << end) - (2 << start))], names=["ends", "between"])
         return pa.ListArray.from_arrays(pa.array(np.searchsorted(key >> 27, np.arange(len(units) + 1)).astype(np.int32)), edges)
 
+    def merged_parts(self, unit: str) -> np.ndarray:
+        """A mask of the characters that start a part when all merges have been applied, best score first, then leftmost."""
+        ends = list(range(1, len(unit) + 1))  # by first character of a part; 0 where no part starts
+        before = list(range(-1, len(unit)))
+        merges: list[tuple[int, int, int, int]] = []
+
+        def offer(left: int, right: int) -> None:
+            if left >= 0 and right < len(unit) and (rank := self.rank_of.get(unit[left : ends[right]])) is not None:
+                heappush(merges, (rank, left, right, ends[right]))
+
+        for i in range(len(unit) - 1):
+            offer(i, i + 1)
+        while merges:
+            _, left, right, end = heappop(merges)
+            if ends[left] != right or ends[right] != end:
+                continue  # a part has been merged otherwise
+            ends[left], ends[right], before[end] = end, 0, left
+            offer(before[left], left)
+            offer(left, end)
+        return np.array(ends) > 0
+
     def write(self, units: list[str], borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units in a row, and how many each unit has. Characters outside the vocabulary are written as bytes."""
         chars, bounds = spell(units)
         unit = np.repeat(np.arange(len(units)), np.diff(bounds))
-        at = np.flatnonzero(borders[unit] >> (np.arange(len(chars)) - bounds[unit]) & 1)
+        opens = (borders[unit] >> np.minimum(np.arange(len(chars)) - bounds[unit], 63) & 1).astype(bool)
+        for i in np.flatnonzero(np.diff(bounds) > MOST_CHARACTERS):
+            opens[bounds[i] : bounds[i + 1]] = self.merged_parts(units[i])
+        at = np.flatnonzero(opens)
         size = np.diff(at, append=len(chars))
         number = np.full(len(at), -1)
         for length, starts, hashes in substrings(chars, bounds, self.table.longest):
@@ -164,7 +206,7 @@ def merged_borders(edges: str, length: Column) -> Column:
         joins_two = (borders.bitwiseAND(edge["ends"]) == edge["ends"]) & (F.bit_count(inner) == 1)
         return F.when(joins_two, borders.bitwiseXOR(inner)).otherwise(borders)
 
-    every = F.call_function("shiftleft", F.lit(1).cast("long"), length + 1) - 1
+    every = F.call_function("shiftleft", F.lit(1).cast("long"), F.least(length, F.lit(MOST_CHARACTERS)) + 1) - 1
     return F.aggregate(edges, every, merge)
 
 
@@ -172,8 +214,7 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text")
     """Every row of ``docs`` with its text replaced by ``ids`` (an existing column of that name is replaced).
 
     NULL and empty texts have no ids. Repeated rows and all other columns are
-    kept; an empty table gives no rows. Units of over 61 characters and runs of
-    over 16 spaces are encoded in stretches.
+    kept; an empty table gives no rows.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -186,7 +227,7 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text")
         # the distinct units of a slice come first, then its texts as lists of unit numbers
         names = ["doc", "codes", "unit", "edges"]
         for batch in slices(batches):
-            bounds, units = split_units(batch.column("text"))
+            bounds, units = split_units(batch.column("text"), table.value.pairs)
             coded = units.dictionary_encode()
             for at in range(0, len(coded.dictionary), UNITS_AT_ONCE):
                 unit = coded.dictionary.slice(at, UNITS_AT_ONCE)

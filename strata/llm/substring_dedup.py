@@ -59,8 +59,8 @@ def marked(bounds: np.ndarray, starts: pa.Array, stops: pa.Array) -> np.ndarray:
 def pieces(texts: DataFrame, length: int, window: int) -> DataFrame:
     """Pieces of the windows that are still candidates.
 
-    Rows ``hash``, ``check``, ``id``, ``start``, ``stop``, ``seen``: the windows
-    that start from ``start`` to before ``stop`` share the piece. Whole windows
+    Rows ``hash``, ``check``, ``id``, ``key``, ``start``, ``stop``, ``seen``: the windows
+    of the text ``key`` that start from ``start`` to before ``stop`` share the piece. Whole windows
     that occur earlier in the same slice of texts are marked as seen and spread
     over all tasks, so a passage with very many copies sends few rows to one.
     """
@@ -84,56 +84,56 @@ def pieces(texts: DataFrame, length: int, window: int) -> DataFrame:
             last = np.append(first[1:], len(place)) - 1
             start, stop = place[first], place[last] + 1
             doc = owner[start]
-            ids = batch.column("id").to_numpy()[doc]
+            ids, keys = (batch.column(c).to_numpy()[doc] for c in ("id", "key"))
             found = hashes[piece[start]]
             check = np.zeros(len(start), np.int32)
             seen = np.zeros(len(start), bool)
             if length == window:
                 check = (window_hashes(mix(words + np.uint64(1)), window)[start] >> np.uint64(33)).astype(np.int32)
                 at = start - bounds[doc]
-                order = np.lexsort((at, ids, check, found))
+                order = np.lexsort((at, keys, ids, check, found))
                 same = (np.diff(found[order]) == 0) & (np.diff(check[order]) == 0)
                 # copies of one row tie for the first place
                 head = np.maximum.accumulate(np.where(np.append(True, ~same), np.arange(len(order)), 0))
-                tied = (ids[order] == ids[order[head]]) & (at[order] == at[order[head]])
+                tied = (keys[order] == keys[order[head]]) & (at[order] == at[order[head]])
                 seen[order[1:]] = same & ~tied[1:]
                 found = np.where(seen, mix(found + start.astype(np.uint64)), found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), pa.array(check), pa.array(ids), pa.array(start - bounds[doc]), pa.array(stop - bounds[doc]), pa.array(seen)],
-                names=["hash", "check", "id", "start", "stop", "seen"],
+                [pa.array(found.view(np.int64)), pa.array(check), pa.array(ids), pa.array(keys), pa.array(start - bounds[doc]), pa.array(stop - bounds[doc]), pa.array(seen)],
+                names=["hash", "check", "id", "key", "start", "stop", "seen"],
             )
 
-    return texts.mapInArrow(run, "hash long, check int, id long, start long, stop long, seen boolean")
+    return texts.mapInArrow(run, "hash long, check int, id long, key long, start long, stop long, seen boolean")
 
 
 def repeated(found: DataFrame, all_copies: bool) -> DataFrame:
-    """Rows ``id``, ``start``, ``stop`` of pieces that occur twice or more: all copies, or those after the first."""
+    """Rows ``key``, ``start``, ``stop`` of pieces that occur twice or more: all copies, or those after the first."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # one row stands for all earlier rows of a key that goes on in the next batch
         carried, sent = [], False
         for batch in batches:
             rows = pa.Table.from_batches([*carried, batch]).combine_chunks().to_batches()[0]
-            keys, check, ids, start = (rows.column(c).to_numpy() for c in ("hash", "check", "id", "start"))
-            fresh = np.append(True, (np.diff(keys) != 0) | (np.diff(check) != 0))
+            hashes, check, keys, start = (rows.column(c).to_numpy() for c in ("hash", "check", "key", "start"))
+            fresh = np.append(True, (np.diff(hashes) != 0) | (np.diff(check) != 0))
             head = np.maximum.accumulate(np.where(fresh, np.arange(len(keys)), 0))
             if all_copies:
                 kept = ~fresh | np.append(~fresh[1:], False)
             else:
-                kept = (ids != ids[head]) | (start != start[head]) | rows.column("seen").to_numpy(zero_copy_only=False)
+                kept = (keys != keys[head]) | (start != start[head]) | rows.column("seen").to_numpy(zero_copy_only=False)
             at = len(keys) - 1 if all_copies else int(head[-1])
             sent_before, sent = sent, bool(kept[at]) or (sent and at == 0)
             if sent_before:
                 kept[0] = False
             carried = [rows.slice(at, 1)]
-            yield rows.select(["id", "start", "stop"]).filter(pa.array(kept))
+            yield rows.select(["key", "start", "stop"]).filter(pa.array(kept))
 
-    dealt = found.repartition("hash").sortWithinPartitions("hash", "check", "id", "start")
-    return dealt.mapInArrow(run, "id long, start long, stop long")
+    dealt = found.repartition("hash").sortWithinPartitions("hash", "check", "id", "key", "start")
+    return dealt.mapInArrow(run, "key long, start long, stop long")
 
 
 def joined_runs(rows: DataFrame, reach: int) -> DataFrame:
-    """Per ``id`` the stretches that the rows cover, each row ``reach`` places longer: arrays ``starts`` and ``stops``."""
+    """Per ``key`` the stretches that the rows cover, each row ``reach`` places longer: arrays ``starts`` and ``stops``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,21 +145,21 @@ def joined_runs(rows: DataFrame, reach: int) -> DataFrame:
                 starts.append(start[new])
                 stops.append(stop[np.append(new[1:], True)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(starts, pa.list_(pa.int64())), pa.array(stops, pa.list_(pa.int64()))], names=["id", "starts", "stops"]
+                [batch.column("key"), pa.array(starts, pa.list_(pa.int64())), pa.array(stops, pa.list_(pa.int64()))], names=["key", "starts", "stops"]
             )
 
-    spans = rows.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return spans.mapInArrow(run, "id long, starts array<long>, stops array<long>")
+    spans = rows.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    return spans.mapInArrow(run, "key long, starts array<long>, stops array<long>")
 
 
 def with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
     """Join texts with their runs. Few runs travel to the texts; many are met by a shuffle."""
     few = (runs.agg(F.sum(F.size("starts"))).first()[0] or 0) <= BROADCAST_RUNS
-    return texts.join(F.broadcast(runs) if few else runs, "id", how)
+    return texts.join(F.broadcast(runs) if few else runs, "key", how)
 
 
 def repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Per ``id`` the words that lie in windows which start earlier elsewhere: arrays ``starts`` and ``stops``."""
+    """Per ``key`` the words that lie in windows which start earlier elsewhere: arrays ``starts`` and ``stops``."""
     left = texts
     for length in piece_lengths(window):
         whole = length == window
@@ -174,17 +174,18 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str
 
     A word is removed if it lies in a window of ``window`` words that also
     starts earlier: in a document with a smaller id, or before in the same one.
+    Different texts that share an id, or have none, come in the order of a hash.
     ``kept_text`` joins the kept words by single spaces. NULL texts have no
     words, and a NULL id comes before all others. Rows that repeat an id and
-    text are one document; texts that share an id lose the same places. An
-    empty table gives no rows. Ids are integers.
+    text are one document. An empty table gives no rows. Ids are integers.
     """
     ship_package(docs.sparkSession)
-    key = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
-    runs = repeated_passages(docs.select(key.alias("id"), F.coalesce(text_column, F.lit("")).alias("text")), window)
+    order = F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63)))
+    key = F.xxhash64(order, text_column).alias("key")
+    runs = repeated_passages(docs.select(order.alias("id"), key, F.coalesce(text_column, F.lit("")).alias("text")), window)
     added = ["n_words", "n_removed", "kept_text"]
     columns = [c for c in docs.columns if c not in added]
-    rows = docs.select(key.alias("id"), F.col(text_column).alias("text"), F.struct(*columns).alias("row"))
+    rows = docs.select(key, F.col(text_column).alias("text"), F.struct(*columns).alias("row"))
     schema = with_runs(rows, runs, "left").select("text", "starts", "stops", "row")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -98,6 +98,19 @@ def test_repeats_of_odd_rows(spark):
     assert substring_dedup.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_texts_that_share_an_id_lose_only_their_own_repeats(spark, shared):
+    passage = [f"p{i}" for i in range(25)]
+    texts = [[f"a{i}" for i in range(40)] + passage, [f"b{i}" for i in range(90)]]
+    rows = [(-9, " ".join(passage))] * (shared is not None) + [(shared, " ".join(t)) for t in texts] + [(8, " ".join(passage))]
+    found = {r.kept_text: r.n_removed for r in substring_dedup.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[" ".join(texts[1])] == 0 and found[""] == 25
+    assert found[" ".join(texts[0][: 65 if shared is None else 40])] == (0 if shared is None else 25)
+    twice = [(shared, " ".join(passage + t[:40])) for t in texts]
+    found = substring_dedup.without_repeats(spark.createDataFrame(twice, "doc_id long, text string")).collect()
+    assert sorted(r.n_removed for r in found) == [0, 25]
+
+
 def test_quality_counts_equal_plain_python(spark, docs, texts):
     found = {r.doc_id: r for r in quality_rules.clean_documents(docs, host_column="id").collect()}
     for i, text in enumerate(texts):

@@ -25,11 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of similar ones. Documents without an id stay."""
-    groups = jaccard_join.similar_groups(docs)
-    others = materialize(groups.where("doc_id != component_id").select("doc_id").distinct(), "similar")
-    few = others.count() <= jaccard_join.BROADCAST_IDS
-    return docs.join(F.broadcast(others) if few else others, "doc_id", "left_anti")
+    """One row of each group of similar documents: that with the least id, or any if none has an id."""
+    # ids may be missing or repeated, so rows are numbered; the numbers are written because another read may deal them differently
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    groups = jaccard_join.similar_groups(rows, "__row").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = materialize(groups.groupBy("component_id").agg(first.alias("__row")).select("__row"), "kept")
+    few = kept.count() <= jaccard_join.BROADCAST_IDS
+    return rows.join(F.broadcast(kept) if few else kept, "__row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from strata.llm import jaccard_join, quality_rules, substring_dedup
 from strata.llm.linked_groups import connected_groups
 
@@ -67,6 +68,14 @@ def test_similar_groups_of_odd_rows(spark):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_one_row_of_each_similar_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(5, a), (5, b), (3, b), (5, a), (None, c), (None, c), (None, b), (9, None)]
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(5, a), (3, b), (None, c), (9, None)], key=str)
+
+
 def test_connected_groups_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (129, 90)]
     found = {r["id"]: r["group"] for r in connected_groups(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -260,5 +260,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", names[x["kind"]], x["start"], x["end"])), ",")
 
-    counts = [F.size(F.filter(plain, lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
-    return found.select("doc_id", *counts, F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    def of_kind(i: int) -> Column:
+        return F.size(F.filter(plain, lambda x: x["kind"] == i)).cast("long").alias(f"n_{KINDS[i]}")
+
+    return found.select("doc_id", *map(of_kind, range(len(KINDS))), F.sha2(written(plain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

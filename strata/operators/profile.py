@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import col
@@ -54,6 +54,12 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     )
 
 
+def out_of_range(c: Column, lo: float, hi: float) -> Column:
+    """Whether a value lies outside inclusive ``[lo, hi]``; NaN does, NULL doesn't."""
+    v = c.cast("double")
+    return v.isNotNull() & (F.isnan(v) | (v < lo) | (v > hi))
+
+
 def range_violations(df: DataFrame, rules: Mapping[str, tuple[float, float]]) -> DataFrame:
     """``(column_name, value)``: non-NULL values outside inclusive ``[lo, hi]`` per rule.
 
@@ -65,11 +71,7 @@ def range_violations(df: DataFrame, rules: Mapping[str, tuple[float, float]]) ->
     if not present:
         return spark.createDataFrame([], "column_name string, value bigint")
 
-    def bad(c, lo, hi):
-        v = col(c).cast("double")
-        return v.isNotNull() & (F.isnan(v) | (v < lo) | (v > hi))
-
-    agg = df.agg(*[F.count(F.when(bad(c, lo, hi), F.lit(1))).alias(f"__r{i}") for i, (c, lo, hi) in enumerate(present)])
+    agg = df.agg(*[F.count(F.when(out_of_range(col(c), lo, hi), F.lit(1))).alias(f"__r{i}") for i, (c, lo, hi) in enumerate(present)])
     return agg.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__r{i}").cast("long").alias("value")) for i, (c, _, _) in enumerate(present)])

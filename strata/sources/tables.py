@@ -46,11 +46,13 @@ def _norm_uri(c):
 
 
 def read_salvaged(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read every readable Parquet file under ``path``, skipping corrupt ones.
+    """Read every whole Parquet file under ``path``, leaving out damaged ones.
 
-    Returns ``(data, unread)`` where ``unread`` lists files that gave no rows
-    (corrupt, or empty). Files whose names start with ``_`` or ``.`` are
-    ignored, as Hadoop does. One scan; no per-file driver loop.
+    Returns ``(data, unread)`` where ``unread`` lists the paths of files that
+    gave no rows or fewer than their footer promises. Spark would keep the rows
+    that come before the damage, so each file's values are decoded and its rows
+    compared with the footer's count first. Files whose names start with ``_``
+    or ``.`` are ignored, as Hadoop does.
     """
     data = (
         spark.read.option("mergeSchema", "true")
@@ -59,7 +61,12 @@ def read_salvaged(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
         .option("recursiveFileLookup", "true")
         .parquet(path)
     )
-    listed = spark.createDataFrame([(p,) for p in data.inputFiles()], "file string")
-    seen = data.select(_norm_uri(F.col("_metadata.file_path")).alias("file")).distinct()
-    unread = listed.select(_norm_uri(F.col("file")).alias("file")).join(seen, "file", "left_anti")
-    return data, unread
+    file = _norm_uri(F.col("_metadata.file_path"))
+    # a checksum needs every value, while a count alone reads footers only
+    rows = data.select(file.alias("file"), F.xxhash64(*data.columns).alias("row"))
+    decoded = rows.groupBy("file").agg(F.count(F.lit(1)).alias("decoded"), F.bit_xor("row").alias("checksum"))
+    promised = data.select(file.alias("file")).groupBy("file").agg(F.count(F.lit(1)).alias("promised"))
+    whole = promised.join(decoded, "file").where("promised = decoded and checksum is not null").select("file")
+    listed = spark.createDataFrame([(p,) for p in data.inputFiles()], "file string").select(_norm_uri(F.col("file")).alias("file"))
+    kept = data.withColumn("__file", file).join(whole.withColumnRenamed("file", "__file"), "__file", "left_semi").drop("__file")
+    return kept, listed.join(whole, "file", "left_anti")

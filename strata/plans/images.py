@@ -1,8 +1,8 @@
 """Jobs over the two image sources.
 
 ``image_files`` is a landed folder tree with one row per file (path,
-modification time, length, bytes) - the same shape Spark's ``binaryFile``
-source produces, so ``scan_files`` can read a real folder into it. The ingest
+modification time, length, bytes); ``scan_files`` reads a real folder into the
+same shape. The ingest
 jobs decode headers, hash contents, audit bad files, report duplicate content
 and publish a write-once metadata table.
 
@@ -13,6 +13,8 @@ publish a cleansed catalog partitioned by category.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,8 +39,10 @@ from strata.operators.clean import (
     run_timestamp,
 )
 from strata.session import lake_path, materialize, ship_package
+from strata.sources.folders import list_files, with_content
 from strata.sources.sinks import (
     append_run_summary,
+    path_exists,
     records_failure,
     write_json_document,
     write_layer,
@@ -54,6 +58,7 @@ KNOWN_CATEGORIES = ["benign", "malignant", "normal"]
 METADATA_COLUMNS = ["name", "path", "category", "width", "height", "channels", "mode", "format", "size_bytes", "file_hash"]
 
 JOB_INGEST = "ingest_image_files"
+JOB_FOLDER = "ingest_image_folder"
 JOB_CLEANSE = "cleanse_image_catalog"
 
 
@@ -61,18 +66,11 @@ JOB_CLEANSE = "cleanse_image_catalog"
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Recursive listing of a folder as (path, modification_time, length, content).
+    """Every file under a folder as (path, modification_time, length, content), empty and hidden ones included.
 
-    Spark's ``binaryFile`` source skips 0-byte files and names starting with
-    ``_`` or ``.``; extensions are filtered later, case-insensitively.
+    Paths are relative to ``folder``. Only image files are read; others have no content.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "modificationTime", "length", "content")
-        .withColumnRenamed("modificationTime", "modification_time")
-    )
+    return with_content(list_files(spark, folder), folder, extension(F.col("path")).isin(IMAGE_EXTENSIONS))
 
 
 def describe_files(files: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
@@ -189,9 +187,24 @@ def image_dimension_profile(spark: SparkSession, root: str) -> DataFrame:
     return dimension_profile(image_metadata(read_files(spark, root)))
 
 
+def source_manifest(files: DataFrame) -> dict:
+    """Number of files, and a checksum of their paths, times and sizes; contents are not read."""
+    key = F.xxhash64("path", "modification_time", "length")
+    found = files.agg(F.count(F.lit(1)).alias("files"), F.bit_xor(key).alias("checksum")).first()
+    return found.asDict()
+
+
+def read_manifest(spark: SparkSession, path: str) -> dict | None:
+    """The manifest written with the last snapshot, if there is one."""
+    return json.loads(spark.read.text(path).first()[0]) if path_exists(spark, path + "/_SUCCESS") else None
+
+
 def ingest_images(files: DataFrame, target: str, force: bool = False, root: str = LANDING_ROOT) -> dict:
-    """Decode, audit and publish: writes the metadata table once (unless forced) and the reports.
+    """Decode, audit and publish: writes the reports, and the metadata table once for each state of the source.
 
+    The manifest beside the table names the files it was made from. While they
+    are the same the table stays as it is (unless forced); after files have
+    landed, changed or gone it is written anew.
     Nothing is written to the table path when no image is valid. Returns a
     small summary dict.
     """
@@ -201,6 +214,8 @@ def ingest_images(files: DataFrame, target: str, force: bool = False, root: str
     audit = file_audit(described).cache()
     valid = described.filter(F.col("status") == "valid").count()
     summary = {"job": JOB_INGEST, "files": described.count(), "valid": valid}
+    manifest = source_manifest(files)
+    current = manifest == read_manifest(spark, target + "/manifest")
     write_report_rows(audit, target + "/audit")
     write_report_rows(dimension_profile(meta), target + "/dimension_profile")
     write_report_rows(duplicate_pairs(meta, "file_hash", "path"), target + "/duplicate_pairs")
@@ -208,7 +223,9 @@ def ingest_images(files: DataFrame, target: str, force: bool = False, root: str
         summary["status"] = "SKIPPED"
         summary["written"] = False
     else:
-        summary["written"] = write_snapshot(meta, target + "/table", force=force)
+        summary["written"] = write_snapshot(meta, target + "/table", force=force or not current)
+        if summary["written"]:
+            write_json_document(spark, manifest, target + "/manifest")
         summary["status"] = "SUCCESS" if summary["written"] else "SKIPPED"
     append_run_summary(spark, target + "/runs", JOB_INGEST, summary["status"], summary["files"], valid)
     described.unpersist()
@@ -230,6 +247,23 @@ def ingest_image_files(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(target + "/table").select(*METADATA_COLUMNS)
 
 
+@records_failure(JOB_FOLDER, "raw", "image_folder")
+def ingest_image_folder(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Ingest a folder of files: one row for each, with its status, so that empty and corrupt ones can be requested again.
+
+    ``path`` is relative to ``folder``. Size and hash are given for valid images only.
+    """
+    target = target or lake_path(spark, folder, "raw", "image_folder")
+    found = describe_files(scan_files(spark, folder))
+    valid = F.col("status") == "valid"
+    columns = [F.when(valid, F.col(c)).alias(c) for c in ("width", "height", "file_hash")]
+    write_layer(found.select("path", "category", "status", "size_bytes", *columns), target + "/table")
+    table = spark.read.parquet(target + "/table")
+    count = table.agg(F.count(F.lit(1)).alias("files"), F.count_if(valid).alias("valid")).first()
+    append_run_summary(spark, target + "/runs", JOB_FOLDER, "SUCCESS", count["files"], count["valid"])
+    return table
+
+
 # ---------------------------------------------------------------- catalog
 
 

@@ -162,6 +162,17 @@ def dedup_keep_first(df: DataFrame, key: str, order_by: str) -> DataFrame:
     return picked.select(*[col(c) for c in df.columns]).unionByName(df.filter(col(key).isNull()))
 
 
+def dedup_keep_latest(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per non-NULL ``key``: that with the greatest ``order`` columns, which are then dropped.
+    Rows with a NULL key lose only exact repeats.
+    """
+    rest = [c for c in df.columns if c != key and c not in order]
+    newest = F.max(F.struct(*[col(c) for c in [*order, *rest]])).alias("__r")
+    picked = df.filter(col(key).isNotNull()).groupBy(col(key)).agg(newest).select(col(key), *[F.col("__r")[c].alias(c) for c in rest])
+    nulls = df.filter(col(key).isNull()).select(col(key), *[col(c) for c in rest]).dropDuplicates()
+    return picked.unionByName(nulls)
+
+
 def duplicate_pairs(df: DataFrame, key: str, id_col: str) -> DataFrame:
     """``(duplicate, original, key)``: every non-smallest ``id_col`` of a key group
     paired with the group's smallest; NULL keys are ignored; nothing is removed.

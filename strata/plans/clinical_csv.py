@@ -8,6 +8,7 @@ values, so every record is read against its own file's header.
 * ``quarantine_clinical_csv`` lists malformed records (wrong field count, or a
   feature field that is not empty, NaN or a decimal number) so they can be set
   aside instead of loaded.
+* ``load_csv_exports`` reads the exports from their files and reconciles each.
 * ``clinical_csv_schema_report`` lists, per file, missing and unexpected
   columns and expected feature columns holding non-numeric values.
 """
@@ -16,9 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from strata.functions.csv_fields import fields, numeric_or_empty
+from strata.operators.clean import dedup_keep_latest
+from strata.operators.profile import distinct_values, null_profile
 from strata.plans.clinical import MEASURES, SUFFIXES
+from strata.session import lake_path, materialize
+from strata.sources.csv_records import read_csv_records
+from strata.sources.sinks import append_run_summary, records_failure, write_layer, write_report_rows, write_snapshot
 from strata.sources.tables import read_table
 
 TABLE = "biopsy_csv_records"
@@ -98,14 +105,15 @@ def _value_of(name: str):
     return F.try_element_at(F.filter(z, lambda p: p["n"] == F.lit(name)), F.lit(1))["v"]
 
 
-def typed_records(records: DataFrame, features: list[str] = CSV_FEATURES) -> tuple[DataFrame, DataFrame]:
+def typed_records(records: DataFrame, features: list[str] = CSV_FEATURES, origin: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """``(typed, malformed)``: well-formed records as a typed labelled table, and the rest.
 
     Each record is read against its own file's header, so column order and
     extra columns may differ per file. Expected columns come first (absent ones
     as NULL), then other header columns sorted by name. Feature values become
     doubles (empty and NaN as NULL), ids bigints; feature names use ``_`` for
-    spaces, as in the typed table.
+    spaces, as in the typed table. ``origin`` names columns of the records to
+    carry along, such as the landing time.
     """
     c = _checked(records, features).cache()
     ok = c.filter(F.col("__count_ok") & (F.size("__bad") == 0))
@@ -124,6 +132,7 @@ def typed_records(records: DataFrame, features: list[str] = CSV_FEATURES) -> tup
         _value_of("diagnosis").alias("diagnosis"),
         *[as_double(_value_of(f)).alias(typed_name[f]) for f in features],
         *[_value_of(e).alias(e) for e in extras],
+        *origin,
     ]
     return ok.select(*cols), bad
 
@@ -131,26 +140,23 @@ def typed_records(records: DataFrame, features: list[str] = CSV_FEATURES) -> tup
 JOB_INGEST = "ingest_clinical_csv"
 
 
+@records_failure(JOB_INGEST, "raw", "clinical_csv")
 def ingest_clinical_csv(spark: SparkSession, root: str, target: str | None = None, force: bool = True) -> DataFrame:
     """Raw CSV exports to a typed, deduplicated labelled table.
 
     Quarantines malformed records, reads the rest against their file's header,
-    conforms and types the columns, keeps one row per id (rows without an id
+    conforms and types the columns, keeps the latest row per id (rows without an id
     lose only exact repeats), writes the NULL profile, the raw label values,
     the schema issues and the quarantined records as reports, publishes the
     table write-once (``force`` rewrites it) and appends a run summary.
     """
-    from strata.operators.clean import dedup_by_key
-    from strata.operators.profile import distinct_values, null_profile
-    from strata.session import lake_path, materialize
-    from strata.sources.sinks import append_run_summary, write_report_rows, write_snapshot
-
     target = target or lake_path(spark, root, "raw", "clinical_csv")
     records = read_records(spark, root)
-    typed, bad = typed_records(records)
+    arrival = ("landed_at", "file_name", "record_no")
+    typed, bad = typed_records(records, origin=arrival)
     write_report_rows(bad, target + "/quarantine")
     write_report_rows(csv_schema_report(records), target + "/schema_report")
-    deduped = materialize(dedup_by_key(typed, "id"), "csv-typed")
+    deduped = materialize(dedup_keep_latest(typed, "id", arrival), "csv-typed")
     write_report_rows(null_profile(deduped), target + "/null_profile")
     write_report_rows(distinct_values(deduped, "diagnosis"), target + "/diagnosis_values")
     written = write_snapshot(deduped, target + "/table", force=force)
@@ -160,6 +166,37 @@ def ingest_clinical_csv(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.parquet(target + "/table")
 
 
+JOB_LOAD = "load_csv_exports"
+
+
+@records_failure(JOB_LOAD, "raw", "csv_exports")
+def load_csv_exports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Read CSV exports from their files and reconcile each landed copy: records, malformed records, distinct specimens.
+
+    Copies lie in ``<folder>/file_name=<name>/landed_at=<time>/``. Each record
+    is read against its own file's header. Malformed records are set aside in
+    ``quarantine``. Specimens are the whole numbers in the ``id`` column of
+    well-formed records.
+    """
+    target = target or lake_path(spark, folder, "raw", "csv_exports")
+    copy = StructType([StructField("file_name", StringType()), StructField("landed_at", TimestampNTZType())])
+    records = materialize(read_csv_records(spark, folder, copy), "csv-records")
+    well_formed = F.col("__count_ok") & (F.size("__bad") == 0)
+    identifier = F.trim(_value_of("id"))
+    specimen = F.when(well_formed & identifier.rlike(r"^[+-]?[0-9]+\z"), identifier.try_cast("decimal(38,0)"))
+    checked = materialize(_checked(records, CSV_FEATURES).select(*COPY, "record_no", "record_text", well_formed.alias("good"), specimen.alias("specimen")), "csv-checked")
+    write_report_rows(checked.where("not good").select(*COPY, "record_no", "record_text"), target + "/quarantine")
+    counts = checked.groupBy(*COPY).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(~F.col("good")).alias("malformed"), F.count_distinct("specimen").alias("specimens")
+    )
+    found = records.where("record_no = 1").select(*COPY).join(counts, COPY, "left").fillna(0, ["records", "malformed", "specimens"])
+    write_layer(found, target + "/files")
+    files = spark.read.parquet(target + "/files")
+    total = files.agg(F.sum("records").alias("read"), F.sum(F.col("records") - F.col("malformed")).alias("good")).first()
+    append_run_summary(spark, target + "/runs", JOB_LOAD, "SUCCESS", total["read"] or 0, total["good"] or 0)
+    return files
+
+
 # ---------------------------------------------------------------- SQL statements
 # DuckDB SQL over the records (a view named biopsy_csv_records) stating what the
 # jobs above return; the test suite compares each job with its statement.

@@ -101,8 +101,12 @@ def fit_kmeans(df: DataFrame, arr: str, k: int, seed: int = 42, max_iter: int =
 
 
 def assign_clusters(model, df: DataFrame, arr: str, out: str = "cluster_id") -> DataFrame:
-    """Nearest-centre cluster id for each row (a projection with the centres as literals)."""
-    centres = [np.asarray(c, dtype=float) for c in model.clusterCenters()]
+    """Cluster id of each row by a fitted k-means model."""
+    return nearest_centre(df, arr, model.clusterCenters(), out)
+
+
+def nearest_centre(df: DataFrame, arr: str, centres: Sequence[np.ndarray], out: str = "cluster_id") -> DataFrame:
+    """Number of the nearest centre for each row (a projection with the centres as literals)."""
     a = F.col(arr)
     dists = []
     for j, c in enumerate(centres):

@@ -42,10 +42,11 @@ from strata.operators.features import (
     project,
     standardized_array,
 )
-from strata.operators.models import assign_clusters, fit_kmeans, kmeans_sweep, silhouette_sample, squared_silhouette
+from strata.operators.models import assign_clusters, fit_kmeans, kmeans_sweep, nearest_centre, silhouette_sample, squared_silhouette
 from strata.operators.profile import duplicate_row_count, null_profile, range_violations, schema_rows
 from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
+from strata.operators.restarts import fit_restarts
 from strata.session import lake_path, materialize
 from strata.sources.sinks import (
     append_run_summary,
@@ -447,19 +448,32 @@ def cluster_country_crosstab(spark: SparkSession, root: str, k: int = 3) -> Data
 # ---------------------------------------------------------------- isolation forest
 
 
-def iforest_input(df: DataFrame) -> DataFrame:
-    """Zero-filled features standardised with the population deviation, projected on 5 components."""
-    feats = features_of(df)
+def filled_scores(df: DataFrame, feats: list[str], k: int) -> DataFrame:
+    """Zero-filled features standardised with the population deviation, projected on ``k`` components."""
     filled = df.select(ID, *[F.coalesce(nan_to_null(col(f)), F.lit(0.0)).alias(f) for f in feats])
     z = standardize(filled, [ID], feats, ddof=0)
-    scores, _ = principal_scores(z, 5)
+    scores, _ = principal_scores(z, k)
     return scores
 
 
+def cohort_kmeans_restarts(spark: SparkSession, root: str, target: str | None = None, k: int = 3, starts: int = 10, seed: int = 42) -> DataFrame:
+    """Inertia of k-means from ten random starts, the best one marked; its clusters are kept as a table.
+
+    Rows are clustered by two principal components of their clinical and expression features.
+    """
+    target = target or lake_path(spark, root, "curated", "cohort_kmeans_best")
+    df = dedup_exact(read_cohort(spark, root))
+    points = materialize(filled_scores(df, [f for f in features_of(df) if f not in IMPUTED], 2), "cohort-pca2")
+    found = fit_restarts(points, "pcs", ID, k, starts, seed)
+    write_layer(nearest_centre(points, "pcs", found.centres[found.best]), target)
+    rows = [(i + 1, float(x), i == found.best) for i, x in enumerate(found.inertia)]
+    return spark.createDataFrame(rows, "start int, inertia double, is_best boolean")
+
+
 def cohort_isolation_forest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Isolation-forest anomaly flags on five principal components at 1% contamination."""
     df = dedup_exact(read_cohort(spark, root))
-    scored = isolation_forest(iforest_input(df), ID, "pcs", trees=100, max_samples=256, contamination=0.01, seed=seed)
+    scored = isolation_forest(filled_scores(df, features_of(df), 5), ID, "pcs", trees=100, max_samples=256, contamination=0.01, seed=seed)
     return scored.select(ID, "decision_score", "is_anomaly")
 
 

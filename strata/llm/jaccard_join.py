@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.linked_groups import connected_groups
-from strata.llm.text_batches import mix, ragged_ranges, slices, split_words, window_hashes, word_hashes
+from strata.llm.text_batches import mix, ragged_ranges, releasing, slices, split_words, window_hashes, word_hashes
 from strata.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -86,7 +86,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
                 names=["id", "size", "first", "second", "leaders"],
             )
 
-    return docs.mapInArrow(run, "id long, size long, first long, second long, leaders array<long>")
+    return docs.mapInArrow(releasing(run), "id long, size long, first long, second long, leaders array<long>")
 
 
 def token_frequencies(docs: DataFrame) -> np.ndarray:
@@ -112,7 +112,7 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "counts": pa.array([data], pa.binary())})
 
     schema = "part long, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    summed = docs.select("text").mapInArrow(releasing(count), schema).repartition("part").mapInArrow(releasing(add), schema).collect()
     return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(summed, key=lambda r: r["part"])] or [np.zeros(COUNTERS, np.uint32)])
 
 
@@ -140,7 +140,7 @@ def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                     linked.append(100 * common >= THRESHOLD_PERCENT * (len(one) + len(others[code]) - common) > 0)
                 yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(releasing(run), "a long, b long")
 
 
 def early_pairs(sets: DataFrame) -> DataFrame:
@@ -182,7 +182,7 @@ def first_tokens(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
                 names=["id", "size", "group", "tokens"],
             )
 
-    rows = docs.select("id", "size", "group", "text").mapInArrow(run, "id long, size long, group long, tokens array<long>")
+    rows = docs.select("id", "size", "group", "text").mapInArrow(releasing(run), "id long, size long, group long, tokens array<long>")
     return rows.select(F.explode("tokens").alias("token"), "id", "size", "group")
 
 
@@ -214,7 +214,7 @@ def tokens_between_groups(tokens: DataFrame) -> DataFrame:
             held = [] if mixed else [batch.slice(int(starts[-1]))]
 
     dealt = tokens.repartition("token").sortWithinPartitions("token")
-    return dealt.mapInArrow(run, "token long, id long, size long, group long")
+    return dealt.mapInArrow(releasing(run), "token long, id long, size long, group long")
 
 
 def probes(shared: DataFrame, weights: DataFrame, largest_only: bool) -> DataFrame:
@@ -272,7 +272,7 @@ def confirm_groups(asked: DataFrame, heads: DataFrame, docs: DataFrame) -> DataF
             yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     dealt = places.join(chosen, "id").repartition("group", "part").sortWithinPartitions("group", "part", "asks")
-    return dealt.select("group", "part", "asks", "id", "text").mapInArrow(run, "a long, b long")
+    return dealt.select("group", "part", "asks", "id", "text").mapInArrow(releasing(run), "a long, b long")
 
 
 def join_groups(heads: DataFrame, links: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.text_batches import ragged_ranges, slices, split_words
+from strata.llm.text_batches import ragged_ranges, releasing, slices, split_words
 from strata.session import ship_package
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -157,7 +157,7 @@ def pack_documents(
         ]
     )
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(pieces, schema).withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return rows.mapInArrow(releasing(pieces), schema).withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ windows mostly share it and equal windows always choose equal pieces.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -18,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.text_batches import mix, ragged_ranges, slices, split_words, window_hashes, word_hashes
+from strata.llm.text_batches import mix, ragged_ranges, release_memory, releasing, slices, split_words, window_hashes, word_hashes
 from strata.session import materialize, ship_package
 
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WINDOW_WORDS = 20
 SHORTEST_PIECE = 5
 #: Most passages that are broadcast to the texts; more are joined by a shuffle.
@@ -103,7 +105,7 @@ def pieces(texts: DataFrame, length: int, window: int) -> DataFrame:
                 names=["hash", "check", "id", "key", "start", "stop", "seen"],
             )
 
-    return texts.mapInArrow(run, "hash long, check int, id long, key long, start long, stop long, seen boolean")
+    return texts.mapInArrow(releasing(run), "hash long, check int, id long, key long, start long, stop long, seen boolean")
 
 
 def repeated(found: DataFrame, all_copies: bool) -> DataFrame:
@@ -129,7 +131,7 @@ def repeated(found: DataFrame, all_copies: bool) -> DataFrame:
             yield rows.select(["key", "start", "stop"]).filter(pa.array(kept))
 
     dealt = found.repartition("hash").sortWithinPartitions("hash", "check", "id", "key", "start")
-    return dealt.mapInArrow(run, "key long, start long, stop long")
+    return dealt.mapInArrow(releasing(run), "key long, start long, stop long")
 
 
 def joined_runs(rows: DataFrame, reach: int) -> DataFrame:
@@ -149,7 +151,7 @@ def joined_runs(rows: DataFrame, reach: int) -> DataFrame:
             )
 
     spans = rows.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return spans.mapInArrow(run, "key long, starts array<long>, stops array<long>")
+    return spans.mapInArrow(releasing(run), "key long, starts array<long>, stops array<long>")
 
 
 def with_runs(texts: DataFrame, runs: DataFrame, how: str) -> DataFrame:
@@ -169,13 +171,40 @@ def repeated_passages(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame
         left = with_runs(texts, runs, "inner")
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+KEPT = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string())])
+
+
+def text_around(text: str, kept: np.ndarray) -> str:
+    """The text without the words that are not kept and the white space after them."""
+    words = [m.start() for m in WORD.finditer(text)] + [len(text)]
+    edges = np.flatnonzero(np.diff(kept, prepend=False, append=False))
+    stretches = [text[words[a] : words[b]] for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    return "".join(stretches) if not kept[0] else text[: words[0]] + "".join(stretches)
+
+
+def kept_words(batch: pa.RecordBatch, as_written: bool = False) -> pa.Array:
+    """Number of words, number of words in runs, and the other words, of every text."""
+    bounds, codes, vocabulary = split_words(batch.column("text"))
+    kept = ~marked(bounds, batch.column("starts"), batch.column("stops"))
+    upto = np.concatenate([[0], np.cumsum(kept)])[bounds]
+    words = pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), vocabulary.take(pa.array(codes[kept])))
+    count = np.diff(bounds)
+    removed = count - np.diff(upto)
+    left = pc.binary_join(words, " ").cast(pa.string())
+    if as_written:
+        texts = zip(batch.column("text"), removed, bounds, bounds[1:], strict=False)
+        left = pa.array([text_around(t.as_py(), kept[a:b]) if n else t.as_py() for t, n, a, b in texts], pa.string())
+    return pa.StructArray.from_arrays([pa.array(count), pa.array(removed), left], fields=list(KEPT))
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str = "doc_id", text_column: str = "text", as_written: bool = False) -> DataFrame:
     """Every row and column of ``docs``, with ``n_words``, ``n_removed`` and ``kept_text`` added.
 
     A word is removed if it lies in a window of ``window`` words that also
     starts earlier: in a document with a smaller id, or before in the same one.
     Different texts that share an id, or have none, come in the order of a hash.
-    ``kept_text`` joins the kept words by single spaces. NULL texts have no
+    ``kept_text`` joins the kept words by single spaces or, with
+    ``as_written``, is the text with its own white space. NULL texts have no
     words, and a NULL id comes before all others. Rows that repeat an id and
     text are one document. An empty table gives no rows. Ids are integers.
     """
@@ -184,23 +213,17 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, id_column: str
     key = F.xxhash64(order, text_column).alias("key")
     runs = repeated_passages(docs.select(order.alias("id"), key, F.coalesce(text_column, F.lit("")).alias("text")), window)
     added = ["n_words", "n_removed", "kept_text"]
-    columns = [c for c in docs.columns if c not in added]
-    rows = docs.select(key, F.col(text_column).alias("text"), F.struct(*columns).alias("row"))
-    schema = with_runs(rows, runs, "left").select("text", "starts", "stops", "row")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            bounds, codes, vocabulary = split_words(batch.column("text"))
-            kept = ~marked(bounds, batch.column("starts"), batch.column("stops"))
-            upto = np.concatenate([[0], np.cumsum(kept)])[bounds]
-            words = pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), vocabulary.take(pa.array(codes[kept])))
-            count = np.diff(bounds)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(count), pa.array(count - np.diff(upto)), pc.binary_join(words, " ")], names=["row", *added]
-            )
+    # only the text and its runs go to Python, not the other columns
+    @F.arrow_udf("n_words long, n_removed long, kept_text string")
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, starts, stops in columns:
+            parts = [kept_words(b, as_written) for b in slices([pa.RecordBatch.from_arrays([texts, starts, stops], names=["text", "starts", "stops"])])]
+            yield pa.concat_arrays(parts) if parts else pa.array([], KEPT)
+        release_memory()
 
-    kind = docs.select(*columns).schema.simpleString()
-    return schema.mapInArrow(run, f"row {kind}, n_words long, n_removed long, kept_text string").select("row.*", *added)
+    rows = docs.select(key, F.col(text_column).alias("text"), F.struct(*[F.col(c) for c in docs.columns if c not in added]).alias("row"))
+    return with_runs(rows, runs, "left").select("row", cut("text", "starts", "stops").alias("cut")).select("row.*", "cut.*")
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:

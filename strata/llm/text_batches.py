@@ -6,7 +6,9 @@ form feed and carriage return, taken unchanged. NULL texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,25 @@ import xxhash
 SLICE_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Give back what this process no longer uses. Spark keeps Python workers for later tasks, next to the executor's own heap."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """A task function that gives back its memory when it ends."""
+
+    def wrapped(batches: Iterable) -> Iterator:
+        yield from run(batches)
+        release_memory()
+
+    return wrapped
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by rows into slices of about ``limit`` text bytes or list entries, so that memory stays bounded."""
     for batch in batches:

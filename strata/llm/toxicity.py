@@ -9,17 +9,16 @@ scores as its most toxic window.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.llm.language_id import training_sample
-from strata.llm.text_batches import slices, spell, split_words, substrings, word_hashes
+from strata.llm.text_batches import release_memory, slices, spell, split_words, substrings, word_hashes
 from strata.session import ship_package
 
 #: Most training documents of each class.
@@ -284,16 +283,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in docs.columns if c != name]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            scores = shared.value.score_texts(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores)], names=["row", "score"])
+    # only the text goes to Python and only the score comes back
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            parts = slices([pa.RecordBatch.from_arrays([batch], names=["text"])])
+            yield pa.array(np.concatenate([np.zeros(0), *[shared.value.score_texts(p.column("text")) for p in parts]]))
+        release_memory()
 
-    schema = T.StructType([T.StructField("row", docs.select(*columns).schema), T.StructField("score", T.DoubleType())])
-    rows = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("text")).mapInArrow(run, schema)
-    return rows.select("row.*", F.col("score").alias(name))
+    return docs.select(*[F.col(c) for c in docs.columns if c != name], score(F.col(text_column)).alias(name))
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> ToxicityModel:

@@ -17,11 +17,26 @@ from strata.llm import jaccard_join, packing, secret_scan, substring_dedup, toxi
 from strata.session import materialize
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Id and text as columns, all others within ``__other``, where no operator's own columns can replace them."""
+    others = [F.col(c) for c in docs.columns if c != "text"]
+    return docs.select("doc_id", "text", F.struct(*others).alias("__other"))
+
+
+def put_back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with the text as it is now and ``n_chars``, where there is one, as its length."""
+    columns = {c: F.col("text") if c == "text" else F.col("__other")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[c.alias(name) for name, c in columns.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a network trained on the ``labels`` table does not find toxic."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
-    return toxicity.score_toxicity(docs, toxicity.fit_on_labels(docs, labels)).where("toxicity < 0.5").drop("toxicity")
+    model = toxicity.fit_on_labels(docs.select("doc_id", "text"), labels)
+    return put_back(toxicity.score_toxicity(set_aside(docs), model).where("toxicity < 0.5"), docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +51,14 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their repeated passages; those of which nothing is left go."""
-    found = substring_dedup.without_repeats(docs)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    kept = found.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
-    return with_length(kept).select(*docs.columns)
+    """Documents without their repeated passages, else as written; those of which nothing is left go."""
+    found = substring_dedup.without_repeats(set_aside(docs), as_written=True)
+    return put_back(found.where("n_removed = 0 or n_removed < n_words").withColumn("text", F.col("kept_text")), docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with every secret replaced by a marker."""
-    return with_length(secret_scan.mask_secrets(secret_scan.find_secrets(docs))).select(*docs.columns)
+    return put_back(secret_scan.mask_secrets(secret_scan.find_secrets(set_aside(docs))), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,13 +66,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
 
 
-def with_length(docs: DataFrame) -> DataFrame:
-    """Set ``n_chars``, where there is one, to the text's present length."""
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("similar documents", keep_one_of_similar),

@@ -100,16 +100,29 @@ def release_scratch(spark: SparkSession) -> int:
 
 
 _SHIPPED: set[str] = set()
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound what a task exchanges with its Python worker at once to 8 MB, unless the session sets its own bound.
+
+    Spark's own bound is several times larger and counts in the executor and in
+    the worker, for each of the tasks that run side by side.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per Spark application).
+    """Make this package importable in Python workers (once per Spark application), and bound their batches.
 
     Operators that run Python inside tasks (Arrow-batched UDFs, grouped and
     per-partition pandas functions) refer to functions of this package. The
     package is zipped into the shared checkpoint folder and registered with
     ``addPyFile``, so every executor receives it.
     """
+    bound_batches(spark)
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:

@@ -24,6 +24,8 @@ BUCKETS = 256
 #: Mean difference of two independent quartiles, at which the likeness is 0.
 UNRELATED = 1.25
 LENGTH_STEP = 1.25
+#: Stands for a missing id, which comes before all others.
+NO_ID = -(2**63)
 
 
 def digests(texts: list[bytes]) -> np.ndarray:
@@ -81,7 +83,7 @@ def with_next_document(docs: DataFrame, blocks: int) -> DataFrame:
     before; the very first one goes to the end of the last block. Every text
     is shuffled once and no block holds more than its range.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     shares = [i / blocks for i in range(1, blocks)] or [0.5]
     cut = rows.agg(F.min("key").alias("least"), F.percentile_approx("key", shares, 10_000).alias("cuts")).first()
     if cut["least"] is None:
@@ -103,7 +105,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The edit replaces a text's last quarter by the start of the next document
     in id order. Likeness to the edited text and to the next document shows how
-    well the digests tell a revision from an unrelated text.
+    well the digests tell a revision from an unrelated text. A missing id comes
+    first and stays missing; rows that share an id are ordered by their text.
+    NULL texts count as empty, and an empty table gives no rows.
     """
     ship_package(spark)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -125,7 +129,7 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
                 after[i] = digests([b[2].encode()])[0]
         return pa.RecordBatch.from_pydict(
             {
-                "doc_id": pa.array([a[1] for a, _ in pairs], pa.int64()),
+                "doc_id": pa.array([None if a[1] == NO_ID else a[1] for a, _ in pairs], pa.int64()),
                 "n_chars": pa.array([len(t) for t in texts], pa.int64()),
                 "edited_sha256": pa.array([hashlib.sha256(t).hexdigest() for t in edited], pa.string()),
                 "fingerprint": pa.array([d.tobytes().hex() for d in own], pa.string()),

@@ -1,8 +1,7 @@
-"""Feature vectors, standardisation and principal components on Spark MLlib.
+"""Feature vectors, standardisation and principal components.
 
-Fits are distributed aggregations (column moments; the covariance matrix via
-``RowMatrix``) whose results are sized by the number of features, never by
-rows. Scores are applied with one projection per row. Fitted parameters come
+Fits are distributed aggregations (column moments and the covariance matrix)
+whose results are sized by the number of features, never by rows. Scores are applied with one projection per row. Fitted parameters come
 back as small NumPy arrays so callers can report them.
 """
 
@@ -12,12 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import col, nan_to_null
+from strata.operators.moments import fit_moments
 
 
 def assemble(df: DataFrame, features: Sequence[str], out: str = "vec", invalid: str = "skip") -> DataFrame:
@@ -68,56 +68,57 @@ def fit_standardizer(df: DataFrame, vec: str, center: bool = True, ddof: int = 1
     return Standardizer(mean, std, center, ddof)
 
 
+def scaled_array(arr: Column, mean: np.ndarray, std: np.ndarray) -> Column:
+    """An array's values less their means, over their deviations; NULL where the deviation is 0."""
+    means = F.array(*[F.lit(float(m)) for m in mean])
+    stds = F.array(*[F.lit(float(s)) for s in std])
+    return F.transform(arr, lambda x, i: F.when(stds[i] > 0, (x - means[i]) / stds[i]))
+
+
 def standardized_array(vec: Column, st: Standardizer) -> Column:
     """Standardised values as ``array<double>``; a constant feature gives NULL."""
-    arr = vector_to_array(vec)
-    means = F.array(*[F.lit(float(m)) for m in st.mean])
-    stds = F.array(*[F.lit(float(s)) for s in st.std])
-    centre = st.center
-    return F.transform(
-        arr,
-        lambda x, i: F.when(
-            stds[i] > 0, ((x - means[i]) if centre else x) / stds[i]
-        ),
-    )
+    return scaled_array(vector_to_array(vec), st.mean if st.center else st.mean * 0, st.std)
 
 
 @dataclass
 class Components:
-    """Principal axes (columns of ``loadings``) and the covariance eigenvalues."""
+    """Principal axes (columns of ``loadings``), the covariance eigenvalues and the features' means."""
 
     loadings: np.ndarray
     eigenvalues: np.ndarray
     total_variance: float
+    mean: np.ndarray
 
     @property
     def explained(self) -> np.ndarray:
         return self.eigenvalues / self.total_variance if self.total_variance > 0 else self.eigenvalues * 0
 
 
+def principal_axes(covariance: np.ndarray, k: int, mean: np.ndarray) -> Components:
+    """Top-``k`` eigenvectors of a covariance matrix.
+
+    Signs are fixed so each axis's largest-magnitude loading is positive.
+    """
+    values, vectors = np.linalg.eigh(covariance)
+    values, vectors = values[::-1][:k], vectors[:, ::-1][:, :k]
+    if vectors.size:
+        largest = np.abs(vectors).argmax(axis=0)
+        vectors = vectors * np.where(vectors[largest, np.arange(vectors.shape[1])] < 0, -1.0, 1.0)
+    return Components(vectors, np.maximum(values, 0.0), float(np.trace(covariance)), mean)
+
+
 def fit_pca(df: DataFrame, arr: str, k: int) -> Components:
-    """Top-``k`` eigenvectors of the covariance of an ``array<double>`` column.
+    """Top-``k`` principal axes of an ``array<double>`` column, from one pass over the rows.
 
-    The covariance is aggregated across the cluster by MLlib; the eigen
-    decomposition runs on the small ``p x p`` matrix. Signs are fixed so each
-    axis's largest-magnitude loading is positive. Rows must have no NULL entry.
+    Only the covariance matrix, sized by the number of features, reaches the
+    driver. Rows must have no NULL entry.
     """
-    vecs = df.select(array_to_vector(F.col(arr)).alias("__v"))
-    p = len(df.select(arr).first()[0]) if k else 0
-    kk = min(k, p)
-    model = PCA(k=kk, inputCol="__v", outputCol="__pc").fit(vecs)
-    pc = np.array(model.pc.toArray())
-    ev = np.array(model.explainedVariance.toArray())
-    # total variance = trace of the covariance: sum of the column variances
-    variances = vecs.select(vector_to_array("__v").alias("a")).select(
-        *[F.var_samp(F.col("a")[i]).alias(f"v{i}") for i in range(p)]
-    ).first()
-    total = float(sum(v for v in variances if v is not None))
-    for j in range(pc.shape[1]):
-        i = int(np.argmax(np.abs(pc[:, j])))
-        if pc[i, j] < 0:
-            pc[:, j] = -pc[:, j]
-    return Components(pc, ev * total, total)
+    first = df.select(F.size(arr)).first()
+    p = first[0] if first else 0
+    if p == 0:
+        return principal_axes(np.zeros((0, 0)), k, np.zeros(0))
+    found = fit_moments(df.select(*[F.col(arr)[i].alias(f"v{i}") for i in range(p)]))
+    return principal_axes(found.covariance(), k, np.diag(found.mean))
 
 
 def project(arr: Column, comps: Components, k: int | None = None, center: np.ndarray | None = None) -> list[Column]:
@@ -135,11 +136,6 @@ def project(arr: Column, comps: Components, k: int | None = None, center: np.nda
     return out
 
 
-def column_means(df: DataFrame, arr: str, p: int) -> np.ndarray:
-    row = df.select(*[F.avg(F.col(arr)[i]).alias(f"m{i}") for i in range(p)]).first()
-    return np.array([row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(p)])
-
-
 def explained_variance(spark, comps: Components) -> DataFrame:
     """``(component, eigenvalue, pct, cumulative_pct)`` of fitted components."""
     ev = comps.eigenvalues

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import col, nan_to_null
 from strata.operators.joins import join_keys
+from strata.operators.moments import fit_moments
 from strata.operators.quantiles import exact_quantiles
 from strata.operators.reshape import unpivot_features
 
@@ -115,58 +117,21 @@ def fisher_ratio(
     )
 
 
-def _pair_moments(vals: DataFrame, p: int) -> DataFrame:
-    """Per-pair n and co-moments by expanding each row into its unordered pairs."""
-    ii = [i for i in range(p) for j in range(i, p)]
-    jj = [j for i in range(p) for j in range(i, p)]
-    # one array per row and a generated row per pair keep the generated code small
-    arr = vals.select(F.array(*[F.col(f"v{i}") for i in range(p)]).alias("__a"))
-    pair = F.explode(F.sequence(F.lit(0), F.lit(len(ii) - 1))).alias("__k")
-    ia = F.array(*[F.lit(i) for i in ii])
-    ja = F.array(*[F.lit(j) for j in jj])
-    long = (
-        arr.select("__a", pair)
-        .select(F.element_at(ia, F.col("__k") + 1).alias("i"), F.element_at(ja, F.col("__k") + 1).alias("j"), "__a")
-        .select("i", "j", F.element_at("__a", F.col("i") + 1).alias("x"), F.element_at("__a", F.col("j") + 1).alias("y"))
-    )
-    mom = long.where("x is not null and y is not null").groupBy("i", "j").agg(
-        F.count(F.lit(1)).cast("double").alias("n"),
-        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"),
-        F.regr_sxy("y", "x").alias("cxy"),
-        F.regr_sxx("y", "x").alias("vx"),
-        F.regr_syy("y", "x").alias("vy"),
-    )
-    return mom
-
-
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair (diagonal included), on pairwise-complete rows.
 
-    Each row is expanded into its unordered pairs, whose co-moments are
-    aggregated before the shuffle. r is NULL when fewer than 2 complete rows
-    exist or either side has a single value on them.
+    The rows are read once; the result has one row per pair of features. r is
+    NULL when fewer than 2 complete rows exist or either side has a single
+    value on them.
     """
-    features = list(features)
-    p = len(features)
-    spark = df.sparkSession
-    mom = _pair_moments(df.select(*[nan_to_null(col(f)).alias(f"v{i}") for i, f in enumerate(features)]), p)
-    n = F.col("n")
-    raw = F.when(F.col("varies") & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
-    # clamp rounding overshoot; greatest/least would turn a NULL r into a bound
-    r = F.when((n >= 2) & raw.isNotNull(), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
-    names = F.array(*[F.lit(f) for f in features])
-    pairs = spark.createDataFrame([(i, j) for i in range(p) for j in range(i, p)], "i int, j int")
-    # every pair is listed, also when no row has both values
-    upper = pairs.join(mom, ["i", "j"], "left").select(
-        "i", "j", r.alias("r"), F.coalesce(n, F.lit(0.0)).cast("long").alias("n")
-    )
-    lower = upper.filter(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r", "n")
-    return upper.unionByName(lower).select(
-        F.element_at(names, F.col("i") + 1).alias("feature_a"),
-        F.element_at(names, F.col("j") + 1).alias("feature_b"),
-        "r",
-        "n",
-    )
+    found = fit_moments(df.select(*[col(f) for f in features]))
+    r = found.correlation()
+    pairs = [
+        (a, b, None if np.isnan(r[i, j]) else float(r[i, j]), int(found.rows[i, j]))
+        for i, a in enumerate(features)
+        for j, b in enumerate(features)
+    ]
+    return df.sparkSession.createDataFrame(pairs, "feature_a string, feature_b string, r double, n long")
 
 
 def correlated_pairs(df: DataFrame, features: Sequence[str], threshold: float = 0.9) -> DataFrame:

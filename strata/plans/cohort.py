@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,16 +34,9 @@ from strata.operators.clean import (
     run_timestamp,
     select_features,
 )
-from strata.operators.features import (
-    Components,
-    assemble,
-    explained_variance,
-    fit_pca,
-    fit_standardizer,
-    project,
-    standardized_array,
-)
+from strata.operators.features import Components, complete_rows, explained_variance, principal_axes, project, scaled_array
 from strata.operators.models import assign_clusters, fit_kmeans, kmeans_sweep, nearest_centre, silhouette_sample, squared_silhouette
+from strata.operators.moments import fit_moments
 from strata.operators.profile import duplicate_row_count, null_profile, range_violations, schema_rows
 from strata.operators.quantiles import approx_quantiles, exact_quantile_table
 from strata.operators.reshape import unpivot_features
@@ -264,19 +258,24 @@ def cleanse_cohort(spark: SparkSession, root: str, target: str | None = None) ->
 class Standardized:
     table: DataFrame  # keys + "features" array<double> (NULL at constant positions)
     features: list[str]
-    constant: list[int]
+    covariance: np.ndarray  # of the standardised features that vary
 
 
 def standardize(df: DataFrame, keys: list[str], features: list[str], ddof: int = 1) -> Standardized:
     """Drop rows with a NULL or NaN feature, centre and scale every feature.
 
-    The result is written to a shared scratch table: several fits read it.
+    The complete rows are written to a shared scratch table, read once to fit
+    and once for whatever is made of the result.
     """
-    v = assemble(df.select(*[col(k) for k in keys], *[col(f) for f in features]), features, "__vec", "skip")
-    v = materialize(v.select(*[col(k) for k in keys], "__vec"), "cohort-vectors")
-    st = fit_standardizer(v, "__vec", center=True, ddof=ddof)
-    z = v.select(*[col(k) for k in keys], standardized_array(F.col("__vec"), st).alias("features"))
-    return Standardized(z, features, st.constant())
+    values = F.array(*[col(f).cast("double") for f in features])
+    v = materialize(complete_rows(df, features).select(*[col(k) for k in keys], values.alias("__vec")), "cohort-vectors")
+    found = fit_moments(v.select(*[F.col("__vec")[i].alias(f"v{i}") for i in range(len(features))]))
+    rows = found.rows[0, 0]
+    varies = np.diag(found.least) < np.diag(found.most)
+    std = np.where(varies, np.sqrt(np.diag(found.spread) / max(rows - ddof, 1)), 0.0)
+    scale = np.outer(std[varies], std[varies])
+    z = v.select(*[col(k) for k in keys], scaled_array(F.col("__vec"), np.diag(found.mean), std).alias("features"))
+    return Standardized(z, features, found.covariance()[np.ix_(varies, varies)] / scale)
 
 
 def dense(arr_col: str = "features"):
@@ -284,14 +283,16 @@ def dense(arr_col: str = "features"):
     return F.filter(F.col(arr_col), lambda x: x.isNotNull())
 
 
+def principal_axes_of(z: Standardized, k: int) -> Components:
+    return principal_axes(z.covariance, k, np.zeros(len(z.covariance)))
+
+
 def principal_scores(z: Standardized, k: int) -> tuple[DataFrame, Components]:
     """Scores on the first ``k`` principal components: keys + ``pcs`` array<double>."""
     keys = [c for c in z.table.columns if c != "features"]
     d = z.table.select(*[col(c) for c in keys], dense().alias("__z"))
-    comps = fit_pca(d, "__z", k)
-    kk = min(k, comps.loadings.shape[1])
-    pcs = project(F.col("__z"), comps, kk)
-    return d.select(*[col(c) for c in keys], F.array(*pcs).alias("pcs")), comps
+    comps = principal_axes_of(z, k)
+    return d.select(*[col(c) for c in keys], F.array(*project(F.col("__z"), comps)).cast("array<double>").alias("pcs")), comps
 
 
 def standardize_cohort_features(spark: SparkSession, root: str) -> DataFrame:
@@ -311,8 +312,7 @@ def cohort_explained_variance(spark: SparkSession, root: str, k: int = 10) -> Da
     """Eigenvalue, percent and cumulative percent of variance for the first ten components."""
     df = dedup_exact(read_cohort(spark, root))
     z = standardize(df, [ID], features_of(df))
-    d = z.table.select(dense().alias("__z"))
-    return explained_variance(spark, fit_pca(d, "__z", k))
+    return explained_variance(spark, principal_axes_of(z, k))
 
 
 # ---------------------------------------------------------------- anomaly score (norm of 5 PCs)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col
 from strata.operators import stats
 from strata.operators.clean import encode_label
-from strata.operators.features import assemble, column_means, fit_pca, project
+from strata.operators.features import assemble, fit_pca, project
 from strata.operators.models import feature_importance, fit_forest
 from strata.plans import clinical, clinical_models, cohort, images
 from strata.session import lake_path, materialize
@@ -239,11 +239,9 @@ def cohort_export(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     feats = cohort.features_of(df)
     x = df.withColumn("__x", F.array(*[F.coalesce(col(f).cast("double"), F.lit(0.0)) for f in feats]))
     x = materialize(x, "cohort-export")
-    means = column_means(x, "__x", len(feats))
-    c = x.withColumn("__c", F.transform("__x", lambda v, i: v - F.array(*[F.lit(float(m)) for m in means])[i]))
-    comps = fit_pca(c, "__c", 3)
-    pcs = project(F.col("__c"), comps, 3)
-    scored = materialize(c.select(*[col(n) for n in df.columns], *[p.alias(f"PC{j + 1}") for j, p in enumerate(pcs)]), "cohort-pcs")
+    comps = fit_pca(x, "__x", 3)
+    pcs = project(F.col("__x"), comps, 3, comps.mean)
+    scored = materialize(x.select(*[col(n) for n in df.columns], *[p.alias(f"PC{j + 1}") for j, p in enumerate(pcs)]), "cohort-pcs")
     from strata.operators.models import assign_clusters, fit_kmeans
 
     pts = scored.withColumn("__p", F.array("PC1", "PC2"))

@@ -6,11 +6,8 @@ instead:
 
 1. collapses the input to one row per (key, distinct value) with a
    map-side-combined ``groupBy``;
-2. cuts each key's value range into buckets at sketch quantiles, so buckets
-   hold similar numbers of distinct values;
-3. totals each bucket (a ``keys x buckets`` table) and turns the totals into
-   offsets with a small window;
-4. runs the window only inside each bucket and adds the bucket's offset.
+2. writes these rows in ranges of keys and values, as many as their size asks for;
+3. sums up inside each range, and adds the totals of the ranges before it.
 
 Seeded selection (``hash_unit``) derives a row's random number from a hash of
 the seed and its id, so splits and samples never depend on partitioning or row
@@ -28,17 +25,10 @@ from pyspark.sql import functions as F
 from strata.functions.columns import col
 from strata.operators.joins import join_keys
 from strata.operators.quantiles import exact_quantiles
-
-DEFAULT_BUCKETS = 64
-
+from strata.session import materialize
 
 def cumulative_counts(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    counts: Sequence[str],
-    descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    df: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Per (keys, distinct value): the summed ``counts`` columns and their running sums.
 
@@ -47,34 +37,19 @@ def cumulative_counts(
     ``cum_c`` for each.
     """
     keys = list(keys)
+    order = F.col(value).desc() if descending else F.col(value).asc()
     per_value = df.groupBy(*keys, value).agg(*[F.sum(c).alias(c) for c in counts])
-    fracs = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx(value, F.array(*[F.lit(f) for f in fracs]), 10000).alias("__cuts")
-    v = F.col(value)
-    if keys:
-        cuts = per_value.groupBy(*keys).agg(sketch)
-        with_cuts = join_keys(per_value, cuts, keys)
-    else:
-        # one set of cut points: a handful of numbers, passed as literals
-        row = per_value.agg(sketch).first()
-        found = [float(c) for c in (row["__cuts"] or [])] if row is not None else []
-        with_cuts = per_value.withColumn("__cuts", F.array(*[F.lit(c) for c in found]).cast("array<double>"))
-    bucketed = with_cuts.withColumn("__b", F.size(F.filter(F.col("__cuts"), lambda c: c < v))).drop("__cuts")
-    if descending:
-        bucketed = bucketed.withColumn("__b", F.lit(buckets) - F.col("__b"))
-    totals = bucketed.groupBy(*keys, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in counts])
-    # keys x buckets rows; without keys, one small partition of at most `buckets` rows
-    wt = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("__b").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = totals.select(
-        *keys, "__b", *[F.coalesce(F.sum(f"__t_{c}").over(wt), F.lit(0)).alias(f"__o_{c}") for c in counts]
+    # written, because Spark may draw other range borders when it runs the plan again
+    ranges = materialize(
+        per_value.repartitionByRange(*[F.col(k) for k in keys], order).withColumn("__range", F.spark_partition_id()), "value-ranges"
     )
-    order = v.desc() if descending else v.asc()
-    wv = Window.partitionBy(*keys, "__b").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    within = bucketed.select(*keys, value, "__b", *counts, *[F.sum(c).over(wv).alias(f"__w_{c}") for c in counts])
-    out = join_keys(within, offsets, [*keys, "__b"])
-    return out.select(
+    totals = ranges.groupBy(*keys, "__range").agg(*[F.sum(c).alias(f"__t_{c}") for c in counts])
+    # one row per key and range that holds it
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*keys, "__range", *[F.coalesce(F.sum(f"__t_{c}").over(earlier), F.lit(0)).alias(f"__o_{c}") for c in counts])
+    within = Window.partitionBy(*keys, "__range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = ranges.select("*", *[F.sum(c).over(within).alias(f"__w_{c}") for c in counts])
+    return join_keys(sums, before, [*keys, "__range"]).select(
         *keys, value, *counts, *[(F.col(f"__w_{c}") + F.col(f"__o_{c}")).alias(f"cum_{c}") for c in counts]
     )
 

@@ -221,10 +221,10 @@ def test_cumulative_counts_match_brute_force(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["a", "b", None]), float(rng.randint(0, 300)), rng.randint(0, 3)) for _ in range(2000)]
     df = spark.createDataFrame(rows, "k string, v double, c long")
-    got = {(r.k, r.v): r.cum_c for r in cumulative_counts(df, ["k"], "v", ["c"], buckets=7).collect()}
+    got = {(r.k, r.v): r.cum_c for r in cumulative_counts(df, ["k"], "v", ["c"]).collect()}
     for (k, v), cum in got.items():
         assert cum == sum(c for kk, vv, c in rows if kk == k and vv <= v)
-    down = {(r.k, r.v): r.cum_c for r in cumulative_counts(df, ["k"], "v", ["c"], descending=True, buckets=5).collect()}
+    down = {(r.k, r.v): r.cum_c for r in cumulative_counts(df, ["k"], "v", ["c"], descending=True).collect()}
     for (k, v), cum in down.items():
         assert cum == sum(c for kk, vv, c in rows if kk == k and vv >= v)
 
@@ -389,3 +389,17 @@ def test_snapshot_replaces_a_broken_write(spark, tmp_path):
     df = spark.range(3)
     assert write_snapshot(df, str(tmp_path / "t")) and not write_snapshot(df, str(tmp_path / "t"))
     assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
+def test_running_sums_cross_range_borders(spark):
+    """More values than one task takes, of one frequent key and a rare one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(0, 5000).select(F.when(F.col("id") % 1000 == 0, "b").otherwise("a").alias("k"), "id", F.lit(2).alias("c"))
+        up = cumulative_counts(df, ["k"], "id", ["c"])
+        down = cumulative_counts(df, [], "id", ["c"], descending=True)
+        assert {(r.k, r.id): r.cum_c for r in up.where("k = 'b'").collect()} == {("b", 1000 * i): 2 * (i + 1) for i in range(5)}
+        assert up.where("k = 'a' and cum_c != 2 * (id - floor(id / 1000))").isEmpty()
+        assert down.where("cum_c != 2 * (5000 - id)").isEmpty() and down.count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from strata.plans import clinical, clinical_csv, cohort, images
+from strata.plans import clinical, clinical_csv, cohort, images, survival
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -36,6 +36,8 @@ CASES = [
     (cohort.subtype_country_crosstab, cohort.SUBTYPE_COUNTRY_COUNTS_SQL),
     (cohort.cohort_feature_quantiles, cohort.EXACT_COLUMN_QUANTILES_SQL),
     (cohort.validate_cohort_parquet, cohort.COHORT_VALIDATION_SQL),
+    (survival.survival_by_subtype, survival.SUBTYPE_SURVIVAL_SQL),
+    (survival.country_survival_equity, survival.COUNTRY_EXPECTED_DEATHS_SQL),
     (images.catalog_class_balance, images.CATALOG_CLASS_SHARE_SQL),
     (images.catalog_dimension_stats, images.CATALOG_DIMENSION_SUMMARY_SQL),
     (images.catalog_aspect_ratio_profile, images.CATALOG_ASPECT_RATIO_SQL),

@@ -9,20 +9,22 @@ values, so every record is read against its own file's header.
   feature field that is not empty, NaN or a decimal number) so they can be set
   aside instead of loaded.
 * ``load_csv_exports`` reads the exports from their files and reconciles each.
+* ``specimen_diagnosis_history`` traces corrected diagnoses to their files.
 * ``clinical_csv_schema_report`` lists, per file, missing and unexpected
   columns and expected feature columns holding non-numeric values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
+from strata.functions.columns import normalized_label
 from strata.functions.csv_fields import fields, numeric_or_empty
 from strata.operators.clean import dedup_keep_latest
 from strata.operators.profile import distinct_values, null_profile
-from strata.plans.clinical import MEASURES, SUFFIXES
+from strata.plans.clinical import CLASSES, MEASURES, SUFFIXES
 from strata.session import lake_path, materialize
 from strata.sources.csv_records import read_csv_records
 from strata.sources.sinks import append_run_summary, records_failure, write_layer, write_report_rows, write_snapshot
@@ -197,6 +199,34 @@ def load_csv_exports(spark: SparkSession, folder: str, target: str | None = None
     return files
 
 
+def specimen_diagnosis_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each specimen had one diagnosis, with the file that brought it.
+
+    Only well-formed records with a whole number as id and a valid diagnosis
+    count. A record that a file delivers again brings no news. Of several
+    records that land at once, the last one by file name and position holds.
+    """
+    well_formed = F.col("__count_ok") & (F.size("__bad") == 0)
+    identifier = F.trim(_value_of("id"))
+    stated = _checked(read_records(spark, root), CSV_FEATURES).where(well_formed).select(
+        *COPY,
+        "record_no",
+        "record_text",
+        F.when(identifier.rlike(r"^[+-]?[0-9]+\z"), identifier.try_cast("bigint")).alias("id"),
+        normalized_label(_value_of("diagnosis"), CLASSES).alias("diagnosis"),
+    )
+    # the first landing of each text, at its last position there
+    first = F.min(F.struct("landed_at", (-F.col("record_no")).alias("before"))).alias("first")
+    news = stated.where("id is not null and diagnosis is not null").groupBy("id", "diagnosis", "file_name", "record_text").agg(first)
+    held = news.groupBy("id", F.col("first.landed_at").alias("valid_from")).agg(
+        F.max(F.struct("file_name", (-F.col("first.before")).alias("record_no"), "diagnosis")).alias("last")
+    )
+    # one row per specimen and landing time
+    order = Window.partitionBy("id").orderBy("valid_from")
+    changes = held.withColumn("earlier", F.lag("last.diagnosis").over(order)).where(~F.col("earlier").eqNullSafe(F.col("last.diagnosis")))
+    return changes.select("id", "last.diagnosis", "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "last.file_name")
+
+
 # ---------------------------------------------------------------- SQL statements
 # DuckDB SQL over the records (a view named biopsy_csv_records) stating what the
 # jobs above return; the test suite compares each job with its statement.

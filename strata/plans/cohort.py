@@ -477,6 +477,14 @@ def cohort_isolation_forest(spark: SparkSession, root: str, seed: int = 42) -> D
     return scored.select(ID, "decision_score", "is_anomaly")
 
 
+def isolation_score_histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
+    """Histogram of the isolation-forest scores, and a second one of the anomalous scores, those below 0."""
+    scored = materialize(cohort_isolation_forest(spark, root), "cohort-isolation-scores")
+    series = {"all": scored, "anomaly": scored.where("decision_score < 0")}
+    tables = [histogram(df, "decision_score", bins).select(F.lit(name).alias("series"), "*") for name, df in series.items()]
+    return tables[0].unionByName(tables[1])
+
+
 # ---------------------------------------------------------------- SQL statements
 # DuckDB SQL over the raw table (a view named cohort_profiles) stating what the
 # jobs above return; the test suite compares each job with its statement.

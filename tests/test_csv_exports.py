@@ -85,3 +85,27 @@ def test_a_later_correction_replaces_the_earlier_record(spark, tmp_path):
     table.write.parquet(str(tmp_path / "biopsy_csv_records.parquet"))
     found = clinical_csv.ingest_clinical_csv(spark, str(tmp_path), str(tmp_path / "out"))
     assert {(r.id, r.radius_mean) for r in found.collect()} == {(5, 9.75), (6, 2.5), (None, 3.5)} and found.count() == 3
+
+
+def test_diagnosis_history_of_specimens(spark, tmp_path):
+    day = [dt.datetime(2026, 1, d) for d in range(1, 6)]
+    header = "id,diagnosis,radius_mean"
+    copies = {
+        ("a.csv", day[0]): [header, "1,M,1", "2,b ,1", "3,?,1", "4,M,n/a", " 5 ,M,1", "5,B,1"],
+        ("b.csv", day[1]): ["diagnosis,id,radius_mean", "B,1,1", "B,2,2"],
+        ("a.csv", day[2]): [header, "1,M,1", "2,M,1"],
+        ("c.csv", day[3]): [header, "1,M,1", "2,M,7"],
+        ("b.csv", day[3]): [header, "1,B,9"],
+    }
+    rows = [(name, at, i + 1, text) for (name, at), texts in copies.items() for i, text in enumerate(texts)]
+    records = spark.createDataFrame(rows + rows[:3], "file_name string, landed_at timestamp_ntz, record_no int, record_text string")
+    records.write.parquet(str(tmp_path / "biopsy_csv_records.parquet"))
+    found = clinical_csv.specimen_diagnosis_history(spark, str(tmp_path)).orderBy("id", "valid_from")
+    assert [tuple(r) for r in found.collect()] == [
+        (1, "M", day[0], day[1], "a.csv"),
+        (1, "B", day[1], day[3], "b.csv"),
+        (1, "M", day[3], None, "c.csv"),
+        (2, "B", day[0], day[2], "a.csv"),
+        (2, "M", day[2], None, "a.csv"),
+        (5, "B", day[0], None, "a.csv"),
+    ]

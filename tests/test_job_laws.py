@@ -130,3 +130,14 @@ def test_bi_export_scores(spark, root):
     assert np.abs(s.mean(axis=0)).max() < 1e-6
     cov = np.cov(s, rowvar=False)
     assert np.abs(cov - np.diag(np.diag(cov))).max() < 1e-4 * np.abs(np.diag(cov)).max()
+
+
+def test_isolation_score_series_agree_with_the_forest(spark, root):
+    scored = cohort.cohort_isolation_forest(spark, root)
+    found = cohort.isolation_score_histogram(spark, root).collect()
+    series = {name: sorted((r for r in found if r.series == name), key=lambda r: r.bin) for name in ("all", "anomaly")}
+    assert [r.bin for r in series["all"]] == [r.bin for r in series["anomaly"]] == list(range(50))
+    assert sum(r.rows for r in series["all"]) == scored.count()
+    assert sum(r.rows for r in series["anomaly"]) == scored.where("is_anomaly = -1").count() > 0
+    assert series["all"][0].lower == series["anomaly"][0].lower
+    assert series["anomaly"][-1].upper < 0

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.linked_groups import connected_groups
-from strata.llm.text_batches import mix, ragged_ranges, releasing, slices, split_words, window_hashes, word_hashes
+from strata.llm.text_batches import mix, ragged_ranges, releasing, slices, spelling_hashes, split_words, window_hashes
 from strata.session import materialize, ship_package
 
 SHINGLE_WORDS = 5
@@ -47,18 +47,34 @@ def lower_latin(texts: pa.Array) -> pa.Array:
     return pc.ascii_lower(pc.fill_null(texts, ""))
 
 
-def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
-    """Sorted hashes of each text's distinct shingles; a shorter text has its whole sequence as one."""
+def shingle_rows(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of each text's distinct shingles, one text after another, and where each text's begin (one more entry than texts).
+
+    A text with fewer words has its whole sequence as one shingle.
+    """
     bounds, codes, vocabulary = split_words(lower_latin(texts))
-    hashes = mix(word_hashes(vocabulary)[codes] if len(codes) else np.zeros(0, np.uint64))
+    hashes = spelling_hashes(vocabulary)[codes] if len(codes) else np.zeros(0, np.uint64)
     windows = window_hashes(hashes, words)
-    sets = []
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+    length = np.diff(bounds)
+    places = np.concatenate([[0], np.cumsum(np.where(length >= words, length - words + 1, np.minimum(length, 1)))])
+    tokens = np.empty(places[-1], np.uint64)
+    for start, end, at, to in zip(*(x.tolist() for x in (bounds[:-1], bounds[1:], places[:-1], places[1:])), strict=True):
         if end - start >= words:
-            sets.append(np.unique(windows[start : end - words + 1]))
-        else:
-            sets.append(window_hashes(hashes[start:end], end - start) if end > start else hashes[:0])
-    return sets
+            own = tokens[at:to]
+            own[:] = windows[start : start + to - at]
+            own.sort()
+        elif end > start:
+            tokens[at] = window_hashes(hashes[start:end], end - start)[0]
+    new = np.ones(len(tokens), bool)
+    new[1:] = tokens[1:] != tokens[:-1]
+    new[places[:-1][length > 0]] = True
+    return tokens[new], np.concatenate([[0], np.cumsum(new)])[places]
+
+
+def shingle_sets(texts: pa.Array, words: int = SHINGLE_WORDS) -> list[np.ndarray]:
+    """Sorted hashes of each text's distinct shingles; a shorter text has its whole sequence as one."""
+    tokens, bounds = shingle_rows(texts, words)
+    return [tokens[start:end] for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
 
 
 def shared_tokens(size: int | Column) -> float | Column:
@@ -71,33 +87,38 @@ def prefix_length(size: int) -> int:
     return size - -(-THRESHOLD_PERCENT * size // 100) + int(shared_tokens(size))
 
 
-def describe_sets(docs: DataFrame) -> DataFrame:
-    """Per document ``id``: its set's ``size``, a 128-bit digest of the set, and its least tokens under several hashes."""
+def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Per document ``id``: its set's ``size``, a 128-bit digest of the set, and its least tokens under several hashes.
+
+    The same pass over the texts counts how often tokens occur, in ``COUNTERS``
+    hash buckets: a table of fixed size, summed by the executors.
+    """
     factors = mix(np.arange(1, LEADERS + 1, dtype=np.uint64)) | np.uint64(1)
+    schema = "id long, size long, first long, second long, leaders array<long>, part long, counts binary"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            sets = shingle_sets(batch.column("text"))
-            first = [int(mix(s).sum()) - (1 << 63) for s in sets]
-            second = [int(mix(s ^ factors[0]).sum()) - (1 << 63) for s in sets]
-            leaders = [[int(x) for x in (s[:, None] * factors).min(axis=0) >> np.uint64(1)] if len(s) else [] for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(leaders, pa.list_(pa.int64()))],
-                names=["id", "size", "first", "second", "leaders"],
-            )
-
-    return docs.mapInArrow(releasing(run), "id long, size long, first long, second long, leaders array<long>")
-
-
-def token_frequencies(docs: DataFrame) -> np.ndarray:
-    """How often tokens occur, counted in ``COUNTERS`` hash buckets: a table of fixed size, summed by the executors."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(COUNTERS, np.int64)
         for batch in slices(batches):
-            sets = shingle_sets(batch.column("text"))
-            table += np.bincount((np.concatenate(sets) >> np.uint64(44)).astype(np.int64) if sets else [], minlength=COUNTERS)[:COUNTERS]
-        yield from parts({i: table[i * COUNTER_SLICE : (i + 1) * COUNTER_SLICE] for i in range(COUNTERS // COUNTER_SLICE)})
+            tokens, bounds = shingle_rows(batch.column("text"))
+            table += np.bincount((tokens >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
+            size = np.diff(bounds)
+            filled = np.flatnonzero(size)
+            starts = bounds[:-1][filled]
+            digests = np.zeros((2, len(size)), np.uint64)
+            least = np.zeros((len(filled), LEADERS), np.uint64)
+            if len(filled):
+                digests[0, filled] = np.add.reduceat(mix(tokens), starts)
+                digests[1, filled] = np.add.reduceat(mix(tokens ^ factors[0]), starts)
+                for order, factor in enumerate(factors):
+                    least[:, order] = np.minimum.reduceat(tokens * factor, starts) >> np.uint64(1)
+            offsets = np.concatenate([[0], np.cumsum((size > 0) * LEADERS)]).astype(np.int32)
+            leaders = pa.ListArray.from_arrays(pa.array(offsets), pa.array(least.ravel().view(np.int64)))
+            described = [batch.column("id"), pa.array(size, pa.int64()), *(pa.array(d.view(np.int64)) for d in digests), leaders]
+            yield pa.RecordBatch.from_arrays([*described, pa.nulls(len(size), pa.int64()), pa.nulls(len(size), pa.binary())], names=columns)
+        counted = parts({i: table[i * COUNTER_SLICE : (i + 1) * COUNTER_SLICE] for i in range(COUNTERS // COUNTER_SLICE)})
+        for batch in counted if table.any() else ():
+            empty = [pa.nulls(1, t) for t in (*[pa.int64()] * 4, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*empty, *batch.columns], names=columns)
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -111,15 +132,19 @@ def token_frequencies(docs: DataFrame) -> np.ndarray:
             data = np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes()
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int64()), "counts": pa.array([data], pa.binary())})
 
-    schema = "part long, counts binary"
-    summed = docs.select("text").mapInArrow(releasing(count), schema).repartition("part").mapInArrow(releasing(add), schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in sorted(summed, key=lambda r: r["part"])] or [np.zeros(COUNTERS, np.uint32)])
+    columns = [c.split()[0] for c in schema.split(", ")]
+    rows = materialize(docs.mapInArrow(releasing(run), schema), "sets")
+    counted = rows.where("part is not null").select("part", "counts").repartition("part")
+    frequencies = np.zeros(COUNTERS, np.uint32)
+    for r in counted.mapInArrow(releasing(add), "part long, counts binary").collect():
+        frequencies[r["part"] * COUNTER_SLICE : (r["part"] + 1) * COUNTER_SLICE] = np.frombuffer(r["counts"], np.uint32)
+    return rows.where("part is null").drop("part", "counts"), frequencies
 
 
 def pick_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Join ``docs`` with ``wanted`` on ``id``. Few ids travel to the texts; many are met by a shuffle."""
+    """Join ``docs`` with ``wanted`` on ``id``. Few ids travel to the texts; many are met by a shuffle, which need not sort the texts."""
     small = wanted.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(wanted) if small else wanted, "id")
+    return docs.join(wanted.hint("broadcast" if small else "shuffle_hash"), "id")
 
 
 def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -166,16 +191,14 @@ def first_tokens(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            tokens, bounds = shingle_rows(batch.column("text"))
+            rare = levels.value[(tokens >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)
+            ranks = [(rare | mix(tokens + np.uint64(order)) >> np.uint64(7)) & ~np.uint64(1) | np.uint64(order) for order in range(ORDERS)]
             lists = []
-            for tokens in shingle_sets(batch.column("text")):
-                rare = levels.value[(tokens >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)
-                length = prefix_length(len(tokens))
-                own = []
-                for order in range(ORDERS):
-                    rank = rare | mix(tokens + np.uint64(order)) >> np.uint64(7)
-                    rank = np.partition(rank, length - 1)[:length] if length < len(rank) else rank
-                    own.append(rank & ~np.uint64(1) | np.uint64(order))
-                lists.append(np.concatenate(own).view(np.int64))
+            for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                length = prefix_length(end - start)
+                own = [rank[start:end] for rank in ranks]
+                lists.append(np.concatenate([np.partition(x, length - 1)[:length] if length < len(x) else x for x in own]).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in ("id", "size", "group")] + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists)))],
@@ -281,13 +304,13 @@ def join_groups(heads: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(heads.drop("group").join(groups, "id", "left").select("id", "size", F.coalesce("group", "id").alias("group")), "heads")
 
 
-def links_between_groups(heads: DataFrame, early: DataFrame, texts: DataFrame) -> DataFrame:
+def links_between_groups(heads: DataFrame, early: DataFrame, texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
     """Links that join groups of ``heads`` further; with the early ones they connect all that is linked.
 
     Documents are compared with the heaviest group they share tokens with
     first, which leaves few groups for the complete search that follows.
     """
-    tokens = first_tokens(pick_texts(texts, heads), token_frequencies(texts))
+    tokens = first_tokens(pick_texts(texts, heads), frequencies)
     shared = materialize(tokens_between_groups(tokens).drop("group"), "shared")
     links = early
     for largest_only in (True, False):
@@ -310,7 +333,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sets = materialize(describe_sets(texts), "sets")
+    sets, frequencies = describe_sets(texts)
     same = ["size", "first", "second"]
     classes = sets.where("size > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("class"), F.first("leaders").alias("leaders"))
     classes = materialize(classes, "classes")
@@ -318,7 +341,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     folds = early_pairs(classes.select(F.col("class").alias("id"), "size", "leaders"))
     early = materialize(confirm(materialize(folds, "pairs"), texts), "links")
     heads = join_groups(classes.select(F.col("class").alias("id"), "size"), early)
-    links = links_between_groups(heads, early, texts)
+    links = links_between_groups(heads, early, texts, frequencies)
     member = sets.join(classes.drop("leaders"), same, "left").select("id", "size", F.coalesce("class", "id").alias("class"))
     member = materialize(member, "members")
     repeated = member.groupBy("id").agg(F.min("class").alias("a"), F.max("class").alias("z")).where("a != z").select("id")

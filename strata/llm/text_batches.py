@@ -67,6 +67,18 @@ def word_hashes(vocabulary: pa.Array, seed: int = 0) -> np.ndarray:
     return np.fromiter((digest(w, seed) for w in vocabulary.to_pylist()), np.uint64, len(vocabulary))
 
 
+def spelling_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A 64-bit hash for each (non-empty) word of a vocabulary, from all its bytes and their places at once."""
+    if not len(vocabulary):
+        return np.zeros(0, np.uint64)
+    words = vocabulary.cast(pa.large_binary())
+    bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    letters = np.frombuffer(words.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].astype(np.uint64)
+    starts = bounds[:-1] - bounds[0]
+    places = np.arange(len(letters)) - np.repeat(starts, np.diff(bounds))
+    return mix(np.add.reduceat(mix((places.astype(np.uint64) << np.uint64(8) | letters) + np.uint64(1)), starts))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

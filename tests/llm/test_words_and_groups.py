@@ -68,6 +68,20 @@ def test_similar_groups_of_odd_rows(spark):
     assert jaccard_join.similar_groups(empty).count() == 0
 
 
+def test_texts_without_shared_words_are_read_twice_at_most(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(20))) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").mapInArrow(count, "doc_id long, text string")
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs).collect()} == {(i, 16, i) for i in range(50)}
+    assert read.value <= 2 * len(rows)
+
+
 def test_one_row_of_each_similar_group_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
     rows = [(5, a), (5, b), (3, b), (5, a), (None, c), (None, c), (None, b), (9, None)]

@@ -25,6 +25,10 @@ from strata.session import ship_package
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 REMEMBERED_WORDS = 1_000_000
+#: Words encoded at once. The tokenizer's notes on a text take many times the text's own memory.
+WORDS_AT_ONCE = 10_000
+#: Text packed at once: every token takes several 64-bit positions while it is placed.
+TEXT_BYTES_AT_ONCE = 1 << 20
 #: Characters that the tokenizer's normaliser leaves alone, but for case.
 PLAIN = r"^[!-~¡-ÿ]+$"
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+"
@@ -84,7 +88,8 @@ class WordEncoder:
             self.forget()
         new = [w for w in words if w not in self.index]
         if new:
-            ids, lengths = self.encode(new)
+            parts = [self.encode(new[at : at + WORDS_AT_ONCE]) for at in range(0, len(new), WORDS_AT_ONCE)]
+            ids, lengths = (np.concatenate(found) for found in zip(*parts, strict=True))
             first = len(self.starts)
             self.index.update(zip(new, range(first, first + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
@@ -127,7 +132,7 @@ def pack_documents(
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer.value, end_id)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES_AT_ONCE):
             bounds, codes, vocabulary = split_words(fewer_words(batch.column("text")))
             words = np.insert(encoder.look_up(vocabulary.to_pylist())[codes], bounds[1:], 0)
             lengths = encoder.lengths[words]

@@ -93,6 +93,19 @@ def test_dedup_by_key_keeps_null_key_rows(spark):
     assert got == [(False, 7, 1.0), (False, 8, 2.0), (True, None, 1.0), (True, None, 2.0), (True, None, 3.0)]
 
 
+@pytest.mark.parametrize("most_hashes", [100, 1])
+def test_dedup_of_a_stored_table_moves_only_repeated_rows(spark, tmp_path, monkeypatch, most_hashes):
+    monkeypatch.setattr(clean, "SMALL_TABLE_ROWS", 1)
+    monkeypatch.setattr(clean, "BROADCAST_HASHES", most_hashes)
+    rows = [(i, float(i), "x") for i in range(50)]
+    rows += [(1, 1.0, "x"), (2, 2.0, "y"), (None, float("nan"), None), (None, float("nan"), None), (None, None, "x"), (7, 0.0, "z"), (7, -0.0, "z")]
+    spark.createDataFrame(rows, "id int, value double, kind string").repartition(3).write.parquet(f"{tmp_path}/table")
+    found = clean.dedup_stored(spark.read.parquet(f"{tmp_path}/table"))
+    assert found.count() == 54
+    assert found.exceptAll(found.distinct()).isEmpty() and found.where("id = 1").count() == 1 and found.where("id is null").count() == 2
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_dedup_keep_first_by_hash(spark):
     df = spark.createDataFrame(
         [("malignant/b", "h1"), ("benign/a", "h1"), ("x/c", None), ("y/d", None), ("z/e", "h2")], "path string, hash string"

@@ -3,8 +3,8 @@
 Two documents are linked when their sets of five-word shingles have a Jaccard
 similarity of at least a threshold. Linked sets differ in few tokens, so under
 any fixed order of all tokens the first part of one set must share tokens with
-the first part of the other. The join asks for this under several orders at
-once and only then compares whole texts.
+the first part of the other. The join asks for this under several orders, each
+over what the one before left, and only then compares whole texts.
 
 Copies are folded first: equal sets by a digest, and most near copies by
 comparing each document with the first one that shares its least tokens. What
@@ -15,6 +15,7 @@ A group of any size thus costs about one comparison per member.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -182,8 +183,8 @@ def early_pairs(sets: DataFrame) -> DataFrame:
     )
 
 
-def first_tokens(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """Rows ``token``, ``id``, ``size``, ``group``: the first tokens of every set under each order, rare tokens first.
+def first_tokens(docs: DataFrame, frequencies: np.ndarray, order: int) -> DataFrame:
+    """Rows ``token``, ``id``, ``group``: the first tokens of every set under one of the orders, rare tokens first.
 
     The lowest bit of a token names its order.
     """
@@ -193,20 +194,20 @@ def first_tokens(docs: DataFrame, frequencies: np.ndarray) -> DataFrame:
         for batch in slices(batches):
             tokens, bounds = shingle_rows(batch.column("text"))
             rare = levels.value[(tokens >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)
-            ranks = [(rare | mix(tokens + np.uint64(order)) >> np.uint64(7)) & ~np.uint64(1) | np.uint64(order) for order in range(ORDERS)]
+            ranks = (rare | mix(tokens + np.uint64(order)) >> np.uint64(7)) & ~np.uint64(1) | np.uint64(order)
             lists = []
             for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 length = prefix_length(end - start)
-                own = [rank[start:end] for rank in ranks]
-                lists.append(np.concatenate([np.partition(x, length - 1)[:length] if length < len(x) else x for x in own]).view(np.int64))
+                own = ranks[start:end]
+                lists.append((np.partition(own, length - 1)[:length] if length < len(own) else own).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in lists])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("id", "size", "group")] + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists)))],
-                names=["id", "size", "group", "tokens"],
+                [batch.column(c) for c in ("id", "group")] + [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(lists)))],
+                names=["id", "group", "tokens"],
             )
 
-    rows = docs.select("id", "size", "group", "text").mapInArrow(releasing(run), "id long, size long, group long, tokens array<long>")
-    return rows.select(F.explode("tokens").alias("token"), "id", "size", "group")
+    rows = docs.select("id", "group", "text").mapInArrow(releasing(run), "id long, group long, tokens array<long>")
+    return rows.select(F.explode("tokens").alias("token"), "id", "group")
 
 
 def tokens_between_groups(tokens: DataFrame) -> DataFrame:
@@ -237,23 +238,62 @@ def tokens_between_groups(tokens: DataFrame) -> DataFrame:
             held = [] if mixed else [batch.slice(int(starts[-1]))]
 
     dealt = tokens.repartition("token").sortWithinPartitions("token")
-    return dealt.mapInArrow(releasing(run), "token long, id long, size long, group long")
+    return dealt.mapInArrow(releasing(run), "token long, id long, group long")
 
 
-def probes(shared: DataFrame, weights: DataFrame, largest_only: bool) -> DataFrame:
-    """Rows ``id``, ``group``: documents to compare with another group, which is never a lighter one than their own.
+def with_room(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows ``token``, ``id``, ``size``, ``room`` for the tokens of one order: ``room`` is the largest set to which such a token may lead.
 
-    They must share enough first tokens with the group under every order. A
-    linked document has at least the threshold's part of the other's size.
+    Of two linked sets, one has first tokens that end no later than the other's.
+    It shares only those of them that other groups hold too, and later tokens.
+    If it must share some of them, then one that is not among its last ones: the
+    more frequent a token, the less room it leaves. Texts that have little but a
+    frequent passage in common are thus not compared through it.
     """
-    rows = shared.join(weights, "group").select("token", "id", "size", F.struct("weight", "group").alias("own"))
-    held = rows.groupBy("token").agg(F.max("own").alias("other")) if largest_only else rows.select("token", F.col("own").alias("other")).distinct()
-    least = F.floor(F.col("size") * THRESHOLD_PERCENT / 100)
-    enough = F.lit(True)
+    held = shared.groupBy("id").agg(F.sort_array(F.collect_list("token")).alias("tokens")).join(sets.select("id", "size"), "id")
+    first = F.least(F.col("size"), F.floor(F.col("size") * (100 - THRESHOLD_PERCENT) / 100) + shared_tokens(F.col("size")))
+    rows = held.select("id", "size", (F.col("size") - first + F.size("tokens")).alias("most"), F.posexplode("tokens").alias("place", "token"))
+    # linked sets share at least this part of the sum of their sizes
+    part = THRESHOLD_PERCENT / (100 + THRESHOLD_PERCENT)
+    return rows.select("token", "id", "size", ((F.col("most") - F.col("place")) / part - F.col("size") + 0.001).alias("room"))
+
+
+def may_link(least: str, most_room: str) -> Column:
+    """Whether a row of ``with_room`` or the sets it meets, of ``least`` size and ``most_room``, leave room for a link."""
+    return (F.greatest(F.col(least), F.col("size") * THRESHOLD_PERCENT / 100) <= F.col("room")) | (F.col("size") <= F.col(most_room))
+
+
+def searched_tokens(heads: DataFrame, texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """The rows of ``with_room`` under all orders, for documents that every order leaves room for a link."""
+    found = []
     for order in range(ORDERS):
-        enough = enough & (F.count_if(F.col("token").bitwiseAND(F.lit(1)) == order) >= shared_tokens(least))
-    met = rows.join(held, "token").where("own < other").groupBy("id", "size", "other.group").agg(enough.alias("enough"))
-    return met.where("enough").select("id", "group")
+        tokens = first_tokens(pick_texts(texts, heads), frequencies, order)
+        shared = materialize(tokens_between_groups(tokens).drop("group"), "shared")
+        rows = materialize(with_room(shared, heads), "room")
+        limits = rows.groupBy("token").agg(F.min("size").alias("least"), F.max("room").alias("most_room"))
+        open_ids = rows.join(limits, "token").where(may_link("least", "most_room")).select("id").distinct()
+        heads = materialize(heads.join(open_ids, "id", "left_semi"), "open")
+        found.append(rows)
+    return materialize(reduce(DataFrame.union, found).join(heads.select("id").distinct(), "id", "left_semi"), "searched")
+
+
+def probes(searched: DataFrame, heads: DataFrame, largest_only: bool) -> DataFrame:
+    """Rows ``id``, ``group``: documents to compare with another group, which is never a lighter one than their own.
+
+    Under every order they must share a first token with the group that leaves
+    room for a link. A linked document has at least the threshold's part of the
+    other's size.
+    """
+    weights = heads.groupBy("group").agg(F.count("*").alias("weight"))
+    rows = searched.join(heads.select("id", "group").distinct(), "id").join(weights, "group").withColumn("own", F.struct("weight", "group")).drop("weight", "group")
+    limits = [F.min("size").alias("least"), F.max("size").alias("most"), F.max("room").alias("most_room")]
+    held = rows.groupBy("token", F.col("own").alias("other")).agg(*limits)
+    if largest_only:
+        held = held.groupBy("token").agg(F.max(F.struct("other", "least", "most", "most_room")).alias("held")).select("token", "held.*")
+    alike = (100 * F.col("most") >= THRESHOLD_PERCENT * F.col("size")) & (THRESHOLD_PERCENT * F.col("least") <= 100 * F.col("size"))
+    met = rows.join(held, "token").where((F.col("own") < F.col("other")) & alike & may_link("least", "most_room"))
+    orders = F.count_distinct(F.col("token").bitwiseAND(F.lit(1)))
+    return met.groupBy("id", "other.group").agg(orders.alias("orders")).where(F.col("orders") == ORDERS).select("id", "group")
 
 
 def confirm_groups(asked: DataFrame, heads: DataFrame, docs: DataFrame) -> DataFrame:
@@ -310,13 +350,10 @@ def links_between_groups(heads: DataFrame, early: DataFrame, texts: DataFrame, f
     Documents are compared with the heaviest group they share tokens with
     first, which leaves few groups for the complete search that follows.
     """
-    tokens = first_tokens(pick_texts(texts, heads), frequencies)
-    shared = materialize(tokens_between_groups(tokens).drop("group"), "shared")
+    searched = searched_tokens(heads, texts, frequencies)
     links = early
     for largest_only in (True, False):
-        weights = heads.groupBy("group").agg(F.count("*").alias("weight"))
-        now = shared.join(heads.select("id", "group"), "id")
-        found = confirm_groups(probes(now, weights, largest_only), heads, texts)
+        found = confirm_groups(probes(searched, heads, largest_only), heads, texts)
         links = materialize(links.union(found), "links")
         heads = join_groups(heads, links) if largest_only else heads
     return links

@@ -82,6 +82,29 @@ def test_texts_without_shared_words_are_read_twice_at_most(spark):
     assert read.value <= 2 * len(rows)
 
 
+def test_different_texts_around_one_passage_do_not_ask_for_each_other(spark, monkeypatch):
+    asked = []
+    confirm = jaccard_join.confirm_groups
+
+    def count(rows, *others):
+        asked.append(rows.count())
+        return confirm(rows, *others)
+
+    monkeypatch.setattr(jaccard_join, "confirm_groups", count)
+    draw = random.Random(3)
+    passage = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(80):
+        own = list(passage)
+        for place in draw.sample(range(0, 150, 6), 5):
+            own[place] = f"own{i}"
+        rows.append((i, " ".join(own)))
+    rows.append((100, rows[7][1] + " more words at the end"))
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(80)} | {100: 7}
+    assert sum(asked) <= 2 * len(rows)
+
+
 def test_one_row_of_each_similar_group_stays(spark):
     a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
     rows = [(5, a), (5, b), (3, b), (5, a), (None, c), (None, c), (None, b), (9, None)]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import clinical, clinical_models, cohort
+from strata.plans import clinical, clinical_models, cohort, reports
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +141,13 @@ def test_isolation_score_series_agree_with_the_forest(spark, root):
     assert sum(r.rows for r in series["anomaly"]) == scored.where("is_anomaly = -1").count() > 0
     assert series["all"][0].lower == series["anomaly"][0].lower
     assert series["anomaly"][-1].upper < 0
+
+
+def test_cohort_export_copies_no_wide_rows(spark, small, monkeypatch):
+    written = []
+    write = reports.materialize
+    monkeypatch.setattr(reports, "materialize", lambda df, name: written.append(len(df.columns)) or write(df, name))
+    rows = reports.cohort_export(spark, small)
+    assert {r.cluster for r in rows.select("cluster").collect()} == {"Cluster A", "Cluster B", "Cluster C"}
+    assert rows.count() == cohort.curated_input(spark, small).count()
+    assert written == [1]

@@ -151,3 +151,12 @@ def test_cohort_export_copies_no_wide_rows(spark, small, monkeypatch):
     assert {r.cluster for r in rows.select("cluster").collect()} == {"Cluster A", "Cluster B", "Cluster C"}
     assert rows.count() == cohort.curated_input(spark, small).count()
     assert written == [1]
+
+
+def test_cohort_report_fits_its_clusters_once(spark, small, monkeypatch):
+    fitted = []
+    fit = cohort.fit_kmeans
+    monkeypatch.setattr(cohort, "fit_kmeans", lambda *args: fitted.append(1) or fit(*args))
+    sections = {r.section for r in reports.report_cohort_segments(spark, small).collect()}
+    assert {"cluster_profiles", "anomalies_by_cluster"} <= sections
+    assert len(fitted) == 1

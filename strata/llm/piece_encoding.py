@@ -1,14 +1,14 @@
 """Encoding to and decoding from the pieces of a merge-based SentencePiece vocabulary.
 
-Texts are cut into units, each a run of spaces and what follows up to the next
-space, because no piece reaches across that border. Long units are also cut
-between characters that are neighbours in no piece. Every task takes the
-distinct units of a stretch of texts, joins their substrings with the piece
-table and groups the matches by unit: the lattice of possible pieces. A fold
-over each unit's lattice in the order of scores applies the merges, and the
-units' ids are written in place of the texts. The few units that are still too
-long for that fold are merged one by one over a list of borders. The rows of a stretch stay in one
-task from start to end, so nothing is shuffled.
+Texts are cut into units before each run of spaces and between characters that
+are neighbours in no piece, because no piece reaches across those borders.
+Every task takes the units of a stretch of texts that it has not met yet, joins
+their substrings with the piece table and groups the matches by unit: the
+lattice of possible pieces. A fold over each unit's lattice in the order of
+scores applies the merges, and the units' ids are written in place of the texts.
+The few units that are too long for that fold are merged one by one over a list
+of borders. The rows of a stretch stay in one task from start to end, so nothing
+is shuffled.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ MOST_CHARACTERS = 61
 MOST_PIECES = 1_000_000
 #: Units whose lattices are held in memory at once.
 UNITS_AT_ONCE = 30_000
+#: Units that a task remembers before it starts anew.
+REMEMBERED_UNITS = 400_000
+#: Places in the table of neighbours, which characters share when their hashes agree.
+NEIGHBOUR_BITS = 20
 
 
 def piece_table(spark: SparkSession, path: str) -> DataFrame:
@@ -55,14 +59,15 @@ def piece_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def neighbours(chars: np.ndarray) -> np.ndarray:
-    """A number for each character, but the first, and the one before it."""
-    return chars[:-1].astype(np.int64) << 21 | chars[1:]
+    """A place in the table of neighbours for each character, but the first, and the one before it."""
+    before = chars[:-1] * np.uint32(0x9E3779B1) >> np.uint32(32 - NEIGHBOUR_BITS)
+    return before ^ chars[1:] & np.uint32((1 << NEIGHBOUR_BITS) - 1)
 
 
 def split_units(texts: pa.Array, pairs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Units of every text: first unit of each text (one more entry than texts), and all units in a row. An empty text has none.
 
-    ``pairs`` are the neighbours that occur in pieces.
+    ``pairs`` marks the neighbours that occur in pieces. Others that share their place only leave a unit longer.
     """
     texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
     texts = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise(" ", texts, ""))
@@ -73,10 +78,7 @@ def split_units(texts: pa.Array, pairs: np.ndarray) -> tuple[np.ndarray, pa.Arra
     begins = space & ~np.concatenate([[False], space[:-1]])[: len(data)]
     begins[bounds[:-1][np.diff(bounds) > 0]] = True
     character = np.flatnonzero((data & 0xC0) != 0x80)  # first byte of each
-    size = np.diff(np.flatnonzero(begins[character]), append=len(character))
-    if size.max(initial=0) > MOST_CHARACTERS:
-        apart = ~np.isin(neighbours(np.frombuffer(joined.encode("utf-32-le"), np.uint32)), pairs)
-        begins[character[1:][apart & np.repeat(size > MOST_CHARACTERS, size)[1:]]] = True
+    begins[character[1:][~pairs[neighbours(np.frombuffer(joined.encode("utf-32-le"), np.uint32))]]] = True
     starts = np.flatnonzero(begins)
     offsets = pa.py_buffer(np.append(starts, len(data)).astype(np.int32))
     return np.searchsorted(starts, bounds), pa.Array.from_buffers(pa.string(), len(starts), [None, offsets, pa.py_buffer(data)])
@@ -87,7 +89,7 @@ class Pieces:
     """The piece table as arrays. ``ids``, ``ranks`` (0 for the best score) and the table's hashes have one order.
 
     ``late`` marks, by rank, pieces that may be joined from a part with a worse score than their own.
-    ``pairs`` are the neighbours that occur in pieces.
+    ``pairs`` marks the neighbours that occur in pieces.
     """
 
     table: PieceTable
@@ -121,7 +123,8 @@ class Pieces:
             if r["byte"] is not None:
                 byte_ids[r["byte"]] = r["id"]
         inside = np.delete(np.arange(1, len(chars)), bounds[1:-1] - 1)
-        pairs = np.unique(neighbours(chars)[inside - 1])
+        pairs = np.zeros(1 << NEIGHBOUR_BITS, bool)
+        pairs[neighbours(chars)[inside - 1]] = True
         return Pieces(table, ids, ranks, np.diff(bounds), np.array(late), byte_ids, pairs, {name: rank for rank, name in enumerate(names)})
 
     def lattices(self, units: list[str]) -> pa.ListArray:
@@ -224,17 +227,25 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text")
     doc = rows.schema["doc"]
 
     def units_then_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # the distinct units of a slice come first, then its texts as lists of unit numbers
-        names = ["doc", "codes", "unit", "edges"]
+        # the new units of a slice come first, then its texts as lists of unit numbers; unit 0 starts a new numbering
+        names = ["doc", "codes", "number", "unit", "edges"]
+        numbers: dict[str, int] = {}
         for batch in slices(batches):
             bounds, units = split_units(batch.column("text"), table.value.pairs)
             coded = units.dictionary_encode()
-            for at in range(0, len(coded.dictionary), UNITS_AT_ONCE):
-                unit = coded.dictionary.slice(at, UNITS_AT_ONCE)
+            distinct = coded.dictionary.to_pylist()
+            if len(numbers) + len(distinct) > REMEMBERED_UNITS:
+                numbers = {}
+            new = [u for u in distinct if u not in numbers]
+            for at in range(0, len(new), UNITS_AT_ONCE):
+                unit = new[at : at + UNITS_AT_ONCE]
+                number = range(len(numbers), len(numbers) + len(unit))
+                numbers.update(zip(unit, number, strict=True))
                 empty = [pa.nulls(len(unit), t) for t in (batch.column("doc").type, pa.list_(pa.int32()))]
-                yield pa.RecordBatch.from_arrays([*empty, unit, table.value.lattices(unit.to_pylist())], names=names)
-            codes = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), coded.indices)
-            empty = [pa.nulls(len(codes), t) for t in (pa.string(), pa.list_(pa.struct({"ends": pa.int64(), "between": pa.int64()})))]
+                yield pa.RecordBatch.from_arrays([*empty, pa.array(number, pa.int32()), pa.array(unit), table.value.lattices(unit)], names=names)
+            number = np.fromiter(map(numbers.__getitem__, distinct), np.int32, len(distinct))
+            codes = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(number[coded.indices.to_numpy()]))
+            empty = [pa.nulls(len(codes), t) for t in (pa.int32(), pa.string(), pa.list_(pa.struct({"ends": pa.int64(), "between": pa.int64()})))]
             yield pa.RecordBatch.from_arrays([batch.column("doc"), codes, *empty], names=names)
 
     def texts_as_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,13 +257,14 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text")
             for start, end in zip(turns, [*turns[1:], batch.num_rows], strict=True):
                 part = batch.slice(start, end - start)
                 if not is_text[start]:
-                    if ids is not None:
-                        known, ids = [], None
+                    if part.column("number")[0].as_py() == 0:
+                        known = []
+                    ids = None
                     known.append(table.value.write(part.column("unit").to_pylist(), part.column("borders").to_numpy()))
                     continue
                 if ids is None:
                     ids, lengths = (np.concatenate([k[i] for k in known] or [np.zeros(0, np.int32)]) for i in (0, 1))
-                    starts = np.cumsum(lengths) - lengths
+                    known, starts = [(ids, lengths)], np.cumsum(lengths) - lengths
                 for texts in slices([part], "codes", 1 << 20):
                     codes = texts.column("codes")
                     bounds = codes.offsets.to_numpy() - codes.offsets[0].as_py()
@@ -266,8 +278,8 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, text_column: str = "text")
 
     numbers = T.ArrayType(T.IntegerType())
     edges = T.ArrayType(T.StructType([T.StructField("ends", T.LongType()), T.StructField("between", T.LongType())]))
-    lattices = rows.mapInArrow(units_then_texts, schema(("codes", numbers), ("unit", T.StringType()), ("edges", edges)))
-    folded = lattices.select("doc", "codes", "unit", merged_borders("edges", F.length("unit")).alias("borders"))
+    lattices = rows.mapInArrow(units_then_texts, schema(("codes", numbers), ("number", T.IntegerType()), ("unit", T.StringType()), ("edges", edges)))
+    folded = lattices.select("doc", "codes", "number", "unit", merged_borders("edges", F.length("unit")).alias("borders"))
     return folded.mapInArrow(texts_as_ids, schema(("ids", numbers))).select(*[F.col("doc")[c].alias(c) for c in others], "ids")
 
 

@@ -39,6 +39,8 @@ COUNTER_SLICE = 1 << 14
 BROADCAST_IDS = 2_000_000
 #: Tokens of the documents of one group that are held in memory at once.
 PART_TOKENS = 1_000_000
+#: Text cut into shingles at once: its letters and shingles take many times its own memory while they are hashed.
+TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def lower_latin(texts: pa.Array) -> pa.Array:
@@ -99,7 +101,7 @@ def describe_sets(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(COUNTERS, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES_AT_ONCE):
             tokens, bounds = shingle_rows(batch.column("text"))
             table += np.bincount((tokens >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
             size = np.diff(bounds)
@@ -156,8 +158,8 @@ def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in slices(batches, "text_a", 2 << 20):
-            for batch in slices([whole], "text_b", 2 << 20):
+        for whole in slices(batches, "text_a", TEXT_BYTES_AT_ONCE):
+            for batch in slices([whole], "text_b", TEXT_BYTES_AT_ONCE):
                 linked = []
                 coded = batch.column("text_b").dictionary_encode()
                 others = shingle_sets(coded.dictionary)
@@ -191,7 +193,7 @@ def first_tokens(docs: DataFrame, frequencies: np.ndarray, order: int) -> DataFr
     levels = docs.sparkSession.sparkContext.broadcast(np.log2(frequencies + 1.0).astype(np.uint8))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES_AT_ONCE):
             tokens, bounds = shingle_rows(batch.column("text"))
             rare = levels.value[(tokens >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(57)
             ranks = (rare | mix(tokens + np.uint64(order)) >> np.uint64(7)) & ~np.uint64(1) | np.uint64(order)
@@ -311,7 +313,7 @@ def confirm_groups(asked: DataFrame, heads: DataFrame, docs: DataFrame) -> DataF
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, sets, index = None, [], [], None
-        for batch in slices(batches):
+        for batch in slices(batches, limit=TEXT_BYTES_AT_ONCE):
             found: list[tuple[int, int]] = []
             rows = zip(*(batch.column(c).to_pylist() for c in ("group", "part", "asks", "id")), shingle_sets(batch.column("text")), strict=True)
             for group, part, asks, own, tokens in rows:

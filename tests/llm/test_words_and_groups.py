@@ -82,6 +82,19 @@ def test_texts_without_shared_words_are_read_twice_at_most(spark):
     assert read.value <= 2 * len(rows)
 
 
+def test_texts_are_cut_into_shingles_a_megabyte_at_a_time(spark, monkeypatch):
+    every = jaccard_join.shingle_rows
+
+    def bounded(texts):
+        assert sum(len(t or "") for t in texts.to_pylist()) <= 1 << 20
+        return every(texts)
+
+    monkeypatch.setattr(jaccard_join, "shingle_rows", bounded)
+    rows = spark.range(3_000, numPartitions=1).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 100), i -> hex(xxhash64(id div 2, i)))) text")
+    found = jaccard_join.similar_groups(rows).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(3_000)}
+
+
 def test_different_texts_around_one_passage_do_not_ask_for_each_other(spark, monkeypatch):
     asked = []
     confirm = jaccard_join.confirm_groups

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ TEXT_BYTES_AT_ONCE = 1 << 20
 PLAIN = r"^[!-~¡-ÿ]+$"
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\pL+|\pN|[^\s\pL\pN]+"
 PART_END = "</w>"
+IS_LETTER, IS_MARK = (np.isin(np.arange(256), list(characters)) for characters in (b"abcdefghijklmnopqrstuvwxyz", b".,;:!?"))
 
 
 class WordEncoder:
@@ -67,13 +69,17 @@ class WordEncoder:
         parts tells where a word ends.
         """
         column = pa.array(words, pa.string())
-        special = pc.or_(pc.invert(pc.match_substring_regex(column, PLAIN)), pc.match_substring(column, "<|")).to_numpy(zero_copy_only=False)
+        # most words are letters alone, a single part, which is seen faster than by patterns
+        other = np.flatnonzero(~pc.ascii_is_alpha(column).to_numpy(zero_copy_only=False))
+        odd = column.take(pa.array(other))
+        special, parts = np.zeros(len(words), bool), np.ones(len(words), np.int64)
+        special[other] = pc.or_(pc.invert(pc.match_substring_regex(odd, PLAIN)), pc.match_substring(odd, "<|")).to_numpy(zero_copy_only=False)
+        parts[other] = pc.count_substring_regex(pc.ascii_lower(odd), PARTS).to_numpy()
         ids, lengths = np.zeros(0, np.uint32), np.zeros(len(words), np.int64)
-        plain = column.filter(pa.array(~special))
-        if len(plain):
-            ids = np.array(self.tokenizer.encode(" ".join(plain.to_pylist()), add_special_tokens=False).ids, np.uint32)
-            parts = np.cumsum(pc.count_substring_regex(pc.ascii_lower(plain), PARTS).to_numpy())
-            lengths[~special] = np.diff(np.flatnonzero(self.last[ids])[parts - 1] + 1, prepend=0)
+        if not special.all():
+            text = " ".join(compress(words, ~special))
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            lengths[~special] = np.diff(np.flatnonzero(self.last[ids])[np.cumsum(parts[~special]) - 1] + 1, prepend=0)
         rest = [e.ids for e in self.tokenizer.encode_batch_fast(column.filter(pa.array(special)).to_pylist(), add_special_tokens=False)]
         lengths[special] = [len(x) for x in rest]
         starts = np.zeros(len(words), np.int64)
@@ -98,9 +104,21 @@ class WordEncoder:
         return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
 
 
+def marks_apart(texts: pa.LargeStringArray) -> pa.LargeStringArray:
+    """Texts with a space between each letter a-z and a mark right after it, where the tokenizer ends a part anyway."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    places = np.flatnonzero(IS_LETTER[data[:-1]] & IS_MARK[data[1:]]) + 1
+    spaced = np.insert(data, places, ord(" "))
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(bounds + np.searchsorted(places, bounds)), pa.py_buffer(spaced)])
+
+
 def fewer_words(texts: pa.Array) -> pa.Array:
-    """Texts in lower case, as the tokenizer would have them; those that may name special tokens stay as they are."""
-    return pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+    """Texts in lower case and with marks apart, which gives the same tokens; those that may name special tokens stay as they are."""
+    texts = pc.fill_null(texts, "")
+    apart = marks_apart(pc.ascii_lower(texts).cast(pa.large_string()))
+    return pc.if_else(pc.match_substring(texts, "<|"), texts.cast(pa.large_string()), apart)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
